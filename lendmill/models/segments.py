@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendmill.functions.loans import is_bad, is_good
 from lendmill.functions.numeric import sigmoid
 from lendmill.models.scorecard import Scorecard
-from lendmill.models.training import Key, in_parallel, to_scorecard, train
+from lendmill.models.training import Key, fit, has_both_labels, in_parallel, learn_terms
 from lendmill.operators.metrics import exact_auc
 from lendmill.sources.workspace import pin
 
@@ -17,9 +17,12 @@ MIN_REGION_ROWS = 300
 
 
 def train_segments(loans: DataFrame, segments: Mapping[Key, Column]) -> dict[Key, Scorecard]:
-    """A model for each segment, given by its condition, in which both labels occur. Segments may overlap."""
-    models = in_parallel(loans.sparkSession, lambda key: train(loans.where(segments[key])), segments)
-    return {key: to_scorecard(model) for key, model in models.items() if model is not None}
+    """A model for each segment, given by its condition. Each must hold both labels, and they may overlap.
+
+    All share one list of terms; a term that a segment lacks gets the weight 0 there.
+    """
+    terms = learn_terms(loans)
+    return in_parallel(loans.sparkSession, lambda key: fit(loans.where(segments[key]), terms).scorecard(), segments)
 
 
 def _segment_margin(segment: Column, scorecards: Mapping[Key, Scorecard]) -> Column:
@@ -39,7 +42,8 @@ def score_by_region(training: DataFrame, loans: DataFrame, min_rows: int = MIN_R
     good, bad = F.col("good"), F.col("bad")
     counts = _label_counts(training.dropna(subset=["region"]), "region")
     regions = [row.region for row in counts.where((good > 0) & (bad > 0) & (good + bad >= min_rows)).collect()]
-    scorecards = train_segments(training, {None: F.lit(True)} | {name: F.col("region") == name for name in regions})
+    overall = {None: F.lit(True)} if regions or has_both_labels(training) else {}
+    scorecards = train_segments(training, overall | {name: F.col("region") == name for name in regions})
     return (
         loans.where(F.lit(bool(scorecards)))
         .withColumn("model_region", F.when(F.col("region").isin(regions), F.col("region")))

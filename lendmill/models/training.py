@@ -1,30 +1,27 @@
-"""Fitting classifiers that tell good loans from bad ones.
-
-A model is an MLlib ``PipelineModel`` that includes its term encoding. It is learned once and saved with the
-weights: learning it again from the loans to be scored would swap or lose slots whenever their mix differs.
-"""
+"""Fitting MLlib classifiers that tell good loans from bad ones, and saving and applying them."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
+    ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.functions.loans import is_bad, is_good
-from lendmill.models.scorecard import Scorecard
+from lendmill.models.scorecard import Scorecard, feature_array
 from lendmill.operators.sampling import SEED
 from lendmill.schema import FEATURES, LABEL
 from lendmill.sources.folders import require_absent
@@ -46,13 +43,60 @@ CLASSIFIERS = {
 MAX_TERMS = 10_000
 CONCURRENT_FITS = 8
 
-# MLlib names each one-hot slot after its category and rejects empty names, so terms get a prefix.
-TERM_PREFIX = "term="
-
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
+@dataclass(frozen=True)
+class CreditModel:
+    """A fitted classifier whose inputs are the features and then one indicator for each of ``terms``.
+
+    The terms are learned once and saved with the classifier: learning them again from the loans to be scored
+    would swap or lose slots whenever their mix differs. A null or unseen term sets no indicator.
+    """
+
+    classifier: ProbabilisticClassificationModel
+    terms: Sequence[str]
+
+    def __post_init__(self) -> None:
+        if self.classifier.numFeatures != len(FEATURES) + len(self.terms):
+            raise ValueError(f"a model of {self.classifier.numFeatures} inputs does not fit {len(self.terms)} terms")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CreditModel":
+        """The model that ``save`` wrote to ``path``."""
+        terms = spark.read.json(f"{path}/terms", schema="terms array<string>", mode="FAILFAST").first().terms
+        return cls(DefaultParamsReader.loadParamsInstance(f"{path}/classifier", spark), terms)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new folder with the ``classifier`` in MLlib's format and the ``terms`` as JSON."""
+        require_absent(spark, path)
+        self.classifier.save(f"{path}/classifier")
+        terms = F.lit(list(self.terms)).cast("array<string>").alias("terms")
+        spark.range(1, numPartitions=1).select(terms).write.json(f"{path}/terms")
+
+    def scorecard(self) -> Scorecard:
+        """The numbers of a logistic regression, for serving and review."""
+        weights = self.classifier.coefficients.toArray().tolist()
+        return Scorecard(
+            intercept=self.classifier.intercept,
+            weights=dict(zip(FEATURES, weights, strict=False)),
+            terms=tuple(self.terms),
+            term_weights=tuple(weights[len(FEATURES) :]),
+            threshold=self.classifier.getThreshold(),
+        )
+
+    def score(self, loans: DataFrame) -> DataFrame:
+        """Add the ``probability`` of a good loan and the ``prediction`` (1 or 0) to scorable loans."""
+        if isinstance(self.classifier, LogisticRegressionModel):
+            # The formula gives the same numbers as MLlib without building a vector for each loan.
+            return self.scorecard().score(loans).select(*loans.columns, "probability", "prediction")
+        only_probability = {self.classifier.rawPredictionCol: "", self.classifier.predictionCol: ""}
+        scored = self.classifier.transform(with_features(loans, self.terms), only_probability)
+        good = scored.select(*loans.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+        return good.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Run the Spark jobs of ``work`` for several keys at once, so that one fit uses the pauses of another."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
@@ -69,91 +113,46 @@ def learn_terms(loans: DataFrame) -> list[str]:
     return terms
 
 
+def with_features(loans: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Add a model's inputs as the MLlib vector ``features``."""
+    return loans.withColumn("features", array_to_vector(feature_array(terms)))
+
+
 def has_both_labels(loans: DataFrame) -> bool:
     """Whether there is anything to tell apart. It usually reads only the first rows."""
     return not (loans.where(is_bad()).isEmpty() or loans.where(is_good()).isEmpty())
 
 
-def feature_encoder(loans: DataFrame, terms: Sequence[str]) -> PipelineModel:
-    """The stages that add the ``features`` vector. A null or unseen term sets none of the term slots."""
-    if not terms:
-        return PipelineModel([VectorAssembler(inputCols=list(FEATURES), outputCol="features")])
-    names = [TERM_PREFIX + term for term in terms]
-    stages = [
-        SQLTransformer(statement=f"SELECT *, concat('{TERM_PREFIX}', term) AS term_name FROM __THIS__"),
-        StringIndexerModel.from_labels(names, "term_name", "term_slot", handleInvalid="keep"),
-        OneHotEncoder(inputCol="term_slot", outputCol="term_indicators"),
-        VectorAssembler(inputCols=[*FEATURES, "term_indicators"], outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(loans)
-
-
-def train_classifiers(
-    loans: DataFrame, classifiers: Sequence[str], terms: Sequence[str] | None = None
-) -> dict[str, PipelineModel]:
-    """Fit each of the named ``CLASSIFIERS`` to labelled, scorable loans; none unless both labels occur."""
-    if not has_both_labels(loans):
-        return {}
-    spark = loans.sparkSession
-    shared_folder(spark)
-    encoder = feature_encoder(loans, learn_terms(loans) if terms is None else terms)
-    examples = encoder.transform(loans).select("features", LABEL)
-
-    def fit(classifier: str) -> PipelineModel:
-        model = CLASSIFIERS[classifier](labelCol=LABEL).fit(examples)
-        return PipelineModel([*encoder.stages, _without_summary(spark, model)])
+def fit(loans: DataFrame, terms: Sequence[str], classifier: str = LOGISTIC_REGRESSION) -> CreditModel:
+    """Fit one of the ``CLASSIFIERS`` to labelled, scorable loans among which both labels occur."""
+    # Boosting cuts its growing lineage only if the context has a checkpoint folder.
+    shared_folder(loans.sparkSession)
+    examples = with_features(loans, terms).select("features", LABEL)
+    return CreditModel(CLASSIFIERS[classifier](labelCol=LABEL).fit(examples), terms)
 
-    return in_parallel(spark, fit, classifiers)
 
-
-def train(
-    loans: DataFrame, classifier: str = LOGISTIC_REGRESSION, terms: Sequence[str] | None = None
-) -> PipelineModel | None:
-    """Fit one classifier; None unless both labels occur."""
-    return train_classifiers(loans, [classifier], terms).get(classifier)
+def train_classifiers(loans: DataFrame, classifiers: Sequence[str]) -> dict[str, CreditModel]:
+    """Learn the loans' terms and ``fit`` each of the classifiers; none unless both labels occur."""
+    if not has_both_labels(loans):
+        return {}
+    return in_parallel(loans.sparkSession, partial(fit, loans, learn_terms(loans)), classifiers)
 
 
-def _without_summary(spark: SparkSession, model: Model) -> Model:
-    # A training summary holds the session and would be sent to every scoring task. In Spark 4.1 that fails
-    # once anything in the session has used an Observation.
-    if getattr(model, "hasSummary", False):
-        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return model
+def train(loans: DataFrame, classifier: str = LOGISTIC_REGRESSION) -> CreditModel | None:
+    """Learn the loans' terms and ``fit`` one classifier; None unless both labels occur."""
+    return fit(loans, learn_terms(loans), classifier) if has_both_labels(loans) else None
 
 
-def predict(model: PipelineModel | None, loans: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a good loan and the ``prediction`` to scorable loans; no model, no rows."""
+def predict(model: CreditModel | None, loans: DataFrame) -> DataFrame:
+    """``CreditModel.score`` for whatever ``train`` returned: no model, no rows."""
     if model is None:
-        scored = loans.limit(0).withColumn("probability", F.lit(None).cast("double"))
-    else:
-        scored = model.transform(loans).select(*loans.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
-    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
+        return loans.limit(0).withColumns(dict.fromkeys(["probability", "prediction"], F.lit(None).cast("double")))
+    return model.score(loans)
 
 
-def save_and_reload(spark: SparkSession, model: PipelineModel | None, path: str) -> PipelineModel | None:
+def save_and_reload(spark: SparkSession, model: CreditModel | None, path: str) -> CreditModel | None:
     """Save a model, if there is one, to a new folder and return it as a later job would find it there."""
     if model is None:
         return None
-    require_absent(spark, path)
-    model.save(path)
-    return PipelineModel.load(path)
-
-
-def to_scorecard(model: PipelineModel) -> Scorecard:
-    """The numbers of a logistic regression from ``train``, for serving and review."""
-    names = next((stage.labels for stage in model.stages if isinstance(stage, StringIndexerModel)), [])
-    return regression_to_scorecard(model.stages[-1], [name.removeprefix(TERM_PREFIX) for name in names])
-
-
-def regression_to_scorecard(regression: LogisticRegressionModel, terms: Sequence[str]) -> Scorecard:
-    """The numbers of a bare MLlib regression whose inputs are the features and then a slot for each term."""
-    weights = regression.coefficients.toArray().tolist()
-    if len(weights) != len(FEATURES) + len(terms):
-        raise ValueError(f"a model of {len(weights)} inputs does not fit {len(terms)} terms")
-    return Scorecard(
-        intercept=regression.intercept,
-        weights=dict(zip(FEATURES, weights, strict=False)),
-        terms=tuple(terms),
-        term_weights=tuple(weights[len(FEATURES) :]),
-        threshold=regression.getThreshold(),
-    )
+    model.save(spark, path)
+    return CreditModel.load(spark, path)

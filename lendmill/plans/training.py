@@ -7,7 +7,6 @@ import logging
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,11 +20,12 @@ from lendmill.models.training import (
     CLASSIFIERS,
     DECISION_TREE,
     RANDOM_FOREST,
-    TERM_PREFIX,
+    CreditModel,
+    fit,
+    has_both_labels,
     learn_terms,
     predict,
     save_and_reload,
-    to_scorecard,
     train,
     train_classifiers,
 )
@@ -35,7 +35,7 @@ from lendmill.plans.cleaning import PERIODS, clean_accepted_loans, write_period_
 from lendmill.schema import FEATURES, LABEL, empty_table
 from lendmill.sources.folders import require_absent, write_table
 from lendmill.sources.tables import read_table
-from lendmill.sources.workspace import new_folder, pin
+from lendmill.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def _model_path(spark: SparkSession, output_dir: str | None) -> str:
     return path
 
 
-def saved_scoring_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> PipelineModel | None:
+def saved_scoring_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> CreditModel | None:
     """Fit the scoring model to the train side of the stored loans, save it, and load it from its folder."""
     path = _model_path(spark, output_dir)
     return save_and_reload(spark, train(_modelling_loans(spark, data_dir).where(is_train())), path)
@@ -74,12 +74,12 @@ def train_scoring_model(spark: SparkSession, data_dir: str, output_dir: str | No
     loans = _modelling_loans(spark, data_dir)
     fitted = train(loans.where(is_train()))
     as_fitted = predict(fitted, loans).withColumnRenamed("probability", "as_fitted").drop("prediction")
-    scores = pin(predict(save_and_reload(spark, fitted, path), as_fitted).select(*_SPLIT_SCORES, "as_fitted"))
+    scores = predict(save_and_reload(spark, fitted, path), as_fitted)
     if not scores.where(F.abs(F.col("probability") - F.col("as_fitted")) > 1e-12).isEmpty():
         raise RuntimeError(f"the model in {path} does not score like the one that was fitted")
     test_auc = exact_auc(scores.where(~is_train()), "probability").first().auc
     log.info("area under the ROC curve on test loans: %s", test_auc)
-    return scores.drop("as_fitted")
+    return scores.select(*_SPLIT_SCORES)
 
 
 def score_out_of_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def validate_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loans = _modelling_loans(spark, data_dir)
     later = _later_loans(spark, data_dir).where(is_labelled()).withColumn("data_split", F.lit("later"))
-    scores = pin(predict(train(loans.where(is_train())), loans.unionByName(later)).select(*_SPLIT_SCORES[1:]))
+    scores = predict(train(loans.where(is_train())), loans.unionByName(later))
     areas = exact_auc(scores, "probability", ["data_split"]).select("data_split", "auc")
     return confusion(scores, F.col("prediction") == 1, ["data_split"]).join(areas, "data_split")
 
@@ -143,12 +143,13 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train(loans)
     if model is None:
         return empty_table(spark, StructType.fromDDL(_WEIGHTS))
-    scorecard = to_scorecard(model)
+    scorecard = model.scorecard()
     weights = {"intercept": scorecard.intercept, **scorecard.weights}
-    weights |= {TERM_PREFIX + term: weight for term, weight in scorecard.slots()}
+    weights |= {f"term={term}": weight for term, weight in scorecard.slots()}
     inputs = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-    fit = loans.agg(F.count("*").alias("n_loans"), F.avg(log_loss(scorecard.margin(), F.col(LABEL))).alias("log_loss"))
-    return fit.select(F.explode(inputs).alias("input_name", "weight"), "n_loans", "log_loss")
+    mean_loss = F.avg(log_loss(scorecard.margin(), F.col(LABEL)))
+    quality = loans.agg(F.count("*").alias("n_loans"), mean_loss.alias("log_loss"))
+    return quality.select(F.explode(inputs).alias("input_name", "weight"), "n_loans", "log_loss")
 
 
 def regional_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +202,7 @@ def release_trained_model(
     require_absent(spark, path)
     registry = read_table(spark, data_dir, "saved_models")
     loans = _modelling_loans(spark, data_dir).where(is_train())
-    model = train(loans, terms=learn_terms(loans)[:2])
-    if model is not None:
-        registry = registry.union(next_version(registry, to_scorecard(model), saved_at or datetime.now(UTC)))
+    if has_both_labels(loans):
+        scorecard = fit(loans, learn_terms(loans)[:2]).scorecard()
+        registry = registry.union(next_version(registry, scorecard, saved_at or datetime.now(UTC)))
     return write_table(registry, path).drop("saved_at")

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from lendmill.sources.folders import Folder, write_atomically
-from lendmill.sources.stores import FolderStore
+from lendmill.sources.stores import REPORT_FOLDER, FolderStore
 from lendmill.sources.tables import read_table, table_path
 
 
@@ -17,4 +17,4 @@ def working_store(spark: SparkSession, data_dir: str, output_dir: str, changing:
         paths[changing] = table_path(output_dir, changing)
         if not Folder(spark, paths[changing]).exists():
             write_atomically(read_table(spark, data_dir, changing), paths[changing])
-    return FolderStore(spark, paths["loan_data"], paths["pred_loan_data"], f"{output_dir}/loans_with_predictions")
+    return FolderStore(spark, paths["loan_data"], paths["pred_loan_data"], f"{output_dir}/{REPORT_FOLDER}")

@@ -11,12 +11,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lendmill.operators.loading import next_id
 from lendmill.operators.ordering import number_rows
 from lendmill.operators.predictions import with_latest_prediction
-from lendmill.schema import LOAN_DATA, PREDICTION_LOG, conform
+from lendmill.schema import LOAN_DATA, PREDICTION_LOG, conform, empty_table
 from lendmill.sources.batches import SnapshotTable
+from lendmill.sources.tables import SCHEMAS, table_path
 
 REPORT = StructType(
     [*LOAN_DATA, StructField("prediction_id", LongType()), PREDICTION_LOG["prediction"], PREDICTION_LOG["created_at"]]
 )
+REPORT_FOLDER = "loans_with_predictions"
 REPORT_VIEW = "loan_data_with_predictions_mv"
 
 
@@ -46,6 +48,14 @@ class FolderStore:
         self._log_path = log_path
         self._report = SnapshotTable(spark, report_path, REPORT)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "FolderStore":
+        """The store whose tables all lie in ``folder``. Those that do not exist yet are created empty."""
+        paths = {table: table_path(folder, table) for table in ("loan_data", "pred_loan_data")}
+        for table, path in paths.items():
+            empty_table(spark, SCHEMAS[table]).write.parquet(path, mode="ignore")
+        return cls(spark, paths["loan_data"], paths["pred_loan_data"], f"{folder}/{REPORT_FOLDER}")
+
     def loans(self) -> DataFrame:
         return self._spark.read.schema(LOAN_DATA).parquet(self._loans_path)
 
