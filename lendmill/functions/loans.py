@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendmill.functions.mapping import look_up
 from lendmill.schema import FEATURES, LABEL
 
 # Statuses without an outcome: the loan is still running, or a shifted export line left a month there.
@@ -58,8 +59,7 @@ def label_text() -> Column:
 
 def employment_years() -> Column:
     """``emp_length`` in years; null for text that the export does not normally use."""
-    years_by_text = F.create_map(*[F.lit(item) for pair in EMPLOYMENT_YEARS.items() for item in pair])
-    return F.try_element_at(years_by_text, F.col("emp_length"))
+    return look_up(F.col("emp_length"), EMPLOYMENT_YEARS)
 
 
 def whole_employment_years() -> Column:

@@ -1,12 +1,12 @@
 """Reading numbers and months from the text of the raw export. Unreadable text gives null, never an error."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendmill.functions.numeric import finite_or_null
-from lendmill.functions.sqltext import quoted
+from lendmill.functions.sqltext import array_of, quoted
 
 # Stricter than Spark's cast, which also takes "NaN", "12d" and "0x1p3". Possessive quantifiers keep the
 # match linear on long texts.
@@ -14,6 +14,7 @@ _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *
 
 # The usual spelling of a number. With at most nine leading digits it fits every numeric type.
 _PLAIN_NUMBER = r"[0-9]{1,9}+(?:\.[0-9]*+)?+"
+_PLAIN_INTEGER = r"[0-9]{1,9}+(?:\.0*+)?+"
 
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _MONTH_TEXT = rf"\A(?i:{'|'.join(_MONTHS)})-(?!0000)[0-9]{{4}}\z"
@@ -31,23 +32,31 @@ def parse_number(text: Column, data_type: str = "double") -> Column:
     return F.when(text.rlike(_NUMBER), value)
 
 
+def plain_or_missing(names: Sequence[str], data_type: str) -> Column:
+    """A quick test that ``parse_number`` loses or cuts none of a row's values. Unusual spellings fail it."""
+    joined = F.array_join(array_of(names, "string"), ";", null_replacement="0")
+    return _is_list_of(joined, _PLAIN_INTEGER if data_type == "int" else _PLAIN_NUMBER, len(names))
+
+
 def all_numbers(types: Mapping[str, str]) -> Column:
     """Whether ``parse_number`` would succeed for every column in ``types``, each read as its own type.
 
     One match over the joined values settles almost every row, at a fraction of the cost of one match per
     column. Only rows with an unusual spelling somewhere are checked value by value.
     """
-    joined = F.expr("concat(" + ", ".join(f"{quoted(name)}, ';'" for name in types) + ")")
-    all_plain = joined.rlike(rf"\A(?:{_PLAIN_NUMBER};){{{len(types)}}}\z")
-    all_parse = F.lit(True)
+    joined = F.expr("concat(" + ", ';', ".join(map(quoted, types)) + ")")
+    all_parse = joined.isNotNull()
     for data_type in sorted(set(types.values())):
         all_parse &= _all_parse([name for name in types if types[name] == data_type], data_type)
-    return all_plain.eqNullSafe(True) | all_parse
+    return _is_list_of(joined, _PLAIN_NUMBER, len(types)).eqNullSafe(True) | all_parse
+
+
+def _is_list_of(joined: Column, item: str, length: int) -> Column:
+    return joined.rlike(rf"\A{item}(?:;{item}){{{length - 1}}}\z")
 
 
 def _all_parse(names: list[str], data_type: str) -> Column:
-    texts = F.expr(f"array({', '.join(map(quoted, names))})")
-    return F.forall(texts, lambda text: parse_number(text, data_type).isNotNull())
+    return F.forall(array_of(names, "string"), lambda text: parse_number(text, data_type).isNotNull())
 
 
 def known_number(name: str, data_type: str) -> Column:

@@ -3,6 +3,11 @@
 An expression over a hundred columns reaches the JVM in one call as text, and in thousands as Columns.
 """
 
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def quoted(name: str) -> str:
     """A column name as an SQL identifier."""
@@ -12,3 +17,14 @@ def quoted(name: str) -> str:
 def text_literal(text: str) -> str:
     """A text as an SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """Texts, such as column names, as a constant array."""
+    return F.expr(f"array({', '.join(map(text_literal, texts))})").cast("array<string>")
+
+
+def array_of(columns: Iterable[str], data_type: str) -> Column:
+    """The values of ``columns``, each cast to ``data_type``, as one array."""
+    values = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in columns)
+    return F.expr(f"array({values})").cast(f"array<{data_type}>")

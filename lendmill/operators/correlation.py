@@ -5,43 +5,82 @@ The columns must be free of nulls. A constant column has no correlation, which i
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmill.functions.sqltext import quoted, text_literal
-from lendmill.operators.profiling import summarise_columns
+from lendmill.functions.sqltext import quoted, text_array
+from lendmill.operators.profiling import for_every_column, melt
 
 
-def pearson_sql(x: str, y: str) -> str:
-    """The SQL aggregate for the correlation of two expressions.
+def pearson(x: str, y: str) -> Column:
+    """The aggregate for the correlation of two columns that are null in the same rows.
 
     The built-in ``corr`` fails on a constant in ANSI mode. Constants are recognised by their extremes,
     because merging partial results can leave a trace of variance.
     """
-    return (
-        f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) "
-        f"THEN try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})) END"
-    )
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def target_correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Per ``feature``: its ``correlation`` with ``target`` and the number of rows, ``n_rows``."""
-    measures = f"count(*) AS n_rows, {pearson_sql('{0}', quoted(target))} AS correlation"
-    return summarise_columns(rows, dict.fromkeys(features, measures)).withColumnRenamed("column_name", "feature")
+    """Per ``feature``: its ``correlation`` with ``target`` and the number of rows, ``n_rows``.
+
+    One aggregate over all cells runs several times faster than hundreds of aggregates side by side, and
+    tasks still exchange only one row per feature.
+    """
+    numbers = rows.selectExpr(target, *[f"double({quoted(name)}) AS {quoted(name)}" for name in features])
+    correlations = (
+        melt(numbers, features, keep=[target])
+        .groupBy("column_name")
+        .agg(F.count("*").alias("n_rows"), pearson("value", target).alias("correlation"))
+    )
+    return for_every_column(correlations, features).withColumnRenamed("column_name", "feature")
+
+
+def label_correlations(histogram: DataFrame) -> DataFrame:
+    """Per ``column_name``: its ``correlation`` with the label, from counts instead of loans.
+
+    Each row of ``histogram`` says that ``n_loans`` have a ``value``, and that ``bad_loans`` of them are bad.
+    Values should lie near 0 compared with their spread, since variances come from sums of squares.
+    """
+    value, loans, good = F.col("value"), F.col("n_loans"), F.col("n_loans") - F.col("bad_loans")
+
+    def mean(total: Column) -> Column:
+        return F.sum(total) / F.sum(loans)
+
+    covariance = mean(value * good) - mean(value * loans) * mean(good)
+    variances = (mean(value * value * loans) - mean(value * loans) ** 2) * mean(good) * (1 - mean(good))
+    correlation = F.when((F.min(value) < F.max(value)) & (variances > 0), covariance / F.sqrt(variances))
+    return histogram.groupBy("column_name").agg(correlation.alias("correlation"))
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n_rows`` and ``correlation`` for each cell (``column_a``, ``column_b``) of the symmetric matrix."""
+    """``n_rows`` and ``correlation`` for each cell (``column_a``, ``column_b``) of the symmetric matrix.
+
+    The whole matrix follows from plain sums of products. Values are measured from those of the first row,
+    which keeps the sums free of cancellation and gives a constant column a variance of exactly 0.
+    """
+    slots = range(len(columns))
+    origin = rows.select(*map(quoted, columns)).first() or [0] * len(columns)
+    shifted = rows.selectExpr(*[f"double({quoted(columns[i])}) - {float(origin[i])!r}D AS x{i}" for i in slots])
+    # Spark computes identical aggregates once, so mirrored products are spelled alike.
+    products = ", ".join(f"sum(x{min(i, j)} * x{max(i, j)})" for i in slots for j in slots)
+    totals = shifted.agg(
+        F.count("*").alias("n_rows"),
+        F.array(*[F.sum(name) for name in shifted.columns]).cast("array<double>").alias("sums"),
+        F.expr(f"array({products})").cast("array<double>").alias("products"),
+    )
 
-    def cell(a: str, b: str) -> str:
-        # Spark computes identical aggregates once, so mirrored cells are spelled alike.
-        x, y = sorted((quoted(a), quoted(b)))
-        correlation = f"CASE WHEN min({x}) < max({x}) THEN 1D END" if a == b else pearson_sql(x, y)
-        return f"struct({text_literal(a)}, {text_literal(b)}, count(*), {correlation})"
+    def comoment(i: Column, j: Column) -> Column:
+        return F.get("products", i * len(columns) + j) - F.get("sums", i) * F.get("sums", j) / F.col("n_rows")
 
-    cells = ", ".join(cell(a, b) for a in columns for b in columns)
-    layout = "array<struct<column_a: string, column_b: string, n_rows: bigint, correlation: double>>"
-    return rows.agg(F.expr(f"array({cells})").cast(layout).alias("cells")).select(F.inline("cells"))
+    a, b = F.col("a"), F.col("b")
+    scale = F.when(a == b, comoment(a, a)).otherwise(F.sqrt(comoment(a, a)) * F.sqrt(comoment(b, b)))
+    return (
+        totals.select("*", F.posexplode(text_array(columns)).alias("a", "column_a"))
+        .select("*", F.posexplode(text_array(columns)).alias("b", "column_b"))
+        .select("column_a", "column_b", "n_rows", F.try_divide(comoment(a, b), scale).alias("correlation"))
+    )
 
 
 def select_strongest(correlations: DataFrame, top: int, excluded: Sequence[str] = ()) -> DataFrame:

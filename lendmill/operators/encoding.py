@@ -7,10 +7,11 @@ categories.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.operators.joins import join_lookup
+from lendmill.functions.mapping import look_up
+from lendmill.operators.joins import join_dimension
 from lendmill.operators.profiling import melt, rank_by_count
 from lendmill.sources.workspace import pin
 
@@ -18,15 +19,14 @@ from lendmill.sources.workspace import pin
 SMOOTHING = 0.2
 
 
-def category_counts(rows: DataFrame, columns: Sequence[str], target: Column | None = None) -> DataFrame:
-    """Per column and non-null ``category``: ``n_loans`` and, given a ``target`` condition, ``n_target``."""
-    measures = [F.count("*").alias("n_loans")]
-    if target is None:
-        cells = melt(rows, columns)
-    else:
-        cells = melt(rows.withColumn("_target", target), columns, keep=["_target"])
-        measures.append(F.count_if("_target").alias("n_target"))
-    return cells.dropna(subset=["value"]).groupBy("column_name", F.col("value").alias("category")).agg(*measures)
+def category_counts(rows: DataFrame, columns: Sequence[str], **conditions: Column) -> DataFrame:
+    """Per column and non-null ``category``: ``n_loans``, and how many of them meet each named condition."""
+    return (
+        melt(rows.withColumns(conditions), columns, keep=list(conditions))
+        .dropna(subset=["value"])
+        .groupBy("column_name", F.col("value").alias("category"))
+        .agg(F.count("*").alias("n_loans"), *[F.count_if(name).alias(name) for name in conditions])
+    )
 
 
 def categories_per_column(counts: DataFrame) -> dict[str, int]:
@@ -34,10 +34,16 @@ def categories_per_column(counts: DataFrame) -> dict[str, int]:
     return dict(counts.groupBy("column_name").count().collect())
 
 
-def binary_codes(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For two-valued ``columns``: ``code`` 0 for the commoner category (on a tie the smaller), 1 for the other."""
-    place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n_loans"), "category"))
-    return counts.where(F.col("column_name").isin(list(columns))).withColumn("code", (place - 1).cast("double"))
+def binary_codes(counts: DataFrame) -> DataFrame:
+    """The ``counts`` of two-valued columns, with ``code`` 0 for the commoner category (on a tie the smaller) or 1."""
+    entry = F.struct(-F.col("n_loans"), *counts.columns)
+    return (
+        counts.groupBy("column_name")
+        .agg(F.count("*").alias("size"), F.array(F.min(entry), F.max(entry)).alias("entries"))
+        .where(F.col("size") == 2)
+        .select(F.posexplode("entries").alias("code", "entry"))
+        .select(*[f"entry.{name}" for name in counts.columns], F.col("code").cast("double"))
+    )
 
 
 def smoothed_rate(hits: Column, total: Column, overall: float | None, smoothing: float = SMOOTHING) -> Column:
@@ -49,19 +55,17 @@ def apply_encoding(rows: DataFrame, encoding: DataFrame, value: str, names: Mapp
     """For each column in ``names``, add its category's ``value`` under the new name; null if it has none."""
     for column, name in names.items():
         entries = encoding.where(F.col("column_name") == column)
-        rows = join_lookup(rows, entries.select(F.col("category").alias(column), F.col(value).alias(name)), column)
+        rows = join_dimension(rows, entries.select(F.col("category").alias(column), F.col(value).alias(name)), column)
     return rows
 
 
-def encode_binary(rows: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replace each column X that is two-valued in ``counts`` with its code X_binary; also return the codes."""
-    columns = sorted(name for name, size in categories_per_column(counts).items() if size == 2)
-    codes = pin(binary_codes(counts, columns))
-    code_of = {name: F.lit(None).cast("double") for name in columns}
+def apply_binary_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Replace each column X that ``binary_codes`` found with its code, X_binary."""
+    by_column: dict[str, dict[str, float]] = {}
     for entry in codes.collect():
-        name = entry.column_name
-        code_of[name] = F.when(F.col(name) == entry.category, entry.code).otherwise(code_of[name])
-    return rows.withColumns({f"{name}_binary": code for name, code in code_of.items()}).drop(*columns), codes
+        by_column.setdefault(entry.column_name, {})[entry.category] = entry.code
+    coded = {f"{name}_binary": look_up(F.col(name), by_column[name]) for name in sorted(by_column)}
+    return rows.withColumns(coded).drop(*by_column)
 
 
 def index_by_frequency(rows: DataFrame, training: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -85,6 +89,6 @@ def target_encode(
     counts = pin(training.groupBy(column).agg(F.count_if(target).alias("hits"), F.count("*").alias("total")))
     overall = counts.agg(F.try_divide(F.sum("hits"), F.sum("total"))).first()[0]
     rates = counts.select(column, smoothed_rate(F.col("hits"), F.col("total"), overall, smoothing).alias(name))
-    return join_lookup(rows, rates, column).withColumns(
+    return join_dimension(rows, rates, column).withColumns(
         {"seen": F.col(name).isNotNull(), name: F.coalesce(name, F.lit(overall).cast("double"))}
     )

@@ -1,29 +1,23 @@
 """Filling gaps with what is typical of a row's group. Rows without a group are never filled."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.operators.joins import join_lookup
-from lendmill.sources.workspace import pin
+from lendmill.functions.sqltext import quoted
+from lendmill.operators.joins import join_dimension
 
 
-def with_histogram_median(histogram: DataFrame, group: str, value: str, count: str) -> DataFrame:
-    """To one row per group and value, add the lower ``median`` of the group's non-null values.
+def short_scale_median(column: str) -> Column:
+    """The aggregate for the exact lower median of an integer with few values, such as years employed.
 
-    For values on a short scale, such as years of employment; ``ordering.lower_medians`` takes any values.
+    Tasks exchange one count per distinct value. For arbitrary values there is ``ordering.lower_medians``.
     """
-    whole_group = Window.partitionBy(group)
-    known = F.sum(F.when(F.col(value).isNotNull() & F.col(group).isNotNull(), F.col(count)))
-    past_middle = 2 * known.over(whole_group.orderBy(value)) >= known.over(whole_group)
-    upper_half = histogram.withColumn("median", F.when(past_middle, F.col(value)))
-    return upper_half.withColumn("median", F.min("median").over(whole_group))
+    return F.expr(f"int(percentile_disc(0.5) WITHIN GROUP (ORDER BY {quoted(column)}))")
 
 
 def group_medians(rows: DataFrame, group: str, column: str) -> DataFrame:
-    """One row per group, with the lower median of a short-scaled ``column`` under that column's name."""
-    histogram = rows.dropna(subset=[group]).groupBy(group, column).count()
-    medians = with_histogram_median(histogram, group, column, "count")
-    return medians.groupBy(group).agg(F.min("median").alias(column))
+    """One row per group, with the ``short_scale_median`` of ``column`` under that column's name."""
+    return rows.groupBy(group).agg(short_scale_median(column).alias(column))
 
 
 def group_modes(rows: DataFrame, group: str, column: str, ignore_nulls: bool = False) -> DataFrame:
@@ -31,7 +25,7 @@ def group_modes(rows: DataFrame, group: str, column: str, ignore_nulls: bool = F
 
     Null competes unless ``ignore_nulls`` is set: where a value is usually missing, none is typical.
     """
-    counts = rows.dropna(subset=[group, column] if ignore_nulls else [group]).groupBy(group, column).count()
+    counts = (rows.dropna(subset=[column]) if ignore_nulls else rows).groupBy(group, column).count()
     preference = F.struct(-F.col("count"), F.col(column).isNull(), column)
     return counts.groupBy(group).agg(F.min_by(column, preference).alias(column))
 
@@ -39,7 +33,6 @@ def group_modes(rows: DataFrame, group: str, column: str, ignore_nulls: bool = F
 def fill_from_group(rows: DataFrame, group: str, typical: DataFrame) -> DataFrame:
     """Replace nulls with the same-named columns of ``typical``, which has one row per ``group``."""
     fills = {column: f"_typical_{column}" for column in typical.columns if column != group}
-    joined = join_lookup(rows, pin(typical.withColumnsRenamed(fills)), group)
-    return joined.withColumns({column: F.coalesce(column, fill) for column, fill in fills.items()}).drop(
-        *fills.values()
-    )
+    joined = join_dimension(rows, typical.withColumnsRenamed(fills), group)
+    filled = joined.withColumns({column: F.coalesce(column, fill) for column, fill in fills.items()})
+    return filled.drop(*fills.values())

@@ -5,10 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.functions.mapping import look_up
 from lendmill.functions.sqltext import quoted
 from lendmill.sources.workspace import pin
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_INLINED_ROWS = 64
 MAX_LISTED_IDS = 1_000
 HOT_KEYS = 20_000
 
@@ -41,13 +43,30 @@ def join_lookup(
     if size_in_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, "left")
     most_used = rows.groupBy(F.col(key).alias("_hot")).count().orderBy(F.desc("count")).limit(hot_keys)
-    hot = F.broadcast(pin(most_used.select("_hot")))
+    hot = broadcast_if_small(pin(most_used.select("_hot")))
     is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-    hot_entries = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
+    hot_entries = broadcast_if_small(pin(lookup.join(hot, is_hot, "left_semi")))
     hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_entries, key, "left")
     return hot_rows.unionByName(rows.join(hot, is_hot, "left_anti").join(lookup, key, "left"))
 
 
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, max_inlined: int = MAX_INLINED_ROWS) -> DataFrame:
+    """``join_lookup`` for a text key that usually has a few dozen values, such as a state or a category.
+
+    Up to ``max_inlined`` entries become constants of the plan, which then needs no join at all.
+    """
+    entries = dimension.take(max_inlined + 1)
+    if len(entries) > max_inlined:
+        return join_lookup(rows, pin(dimension), key)
+    keyed = {entry[key]: entry for entry in entries if entry[key] is not None}
+    return rows.withColumns(
+        {
+            name: look_up(F.col(key), {text: entry[name] for text, entry in keyed.items()}).cast(kind)
+            for name, kind in dimension.drop(key).dtypes
+        }
+    )
+
+
 def id_filter(
     ids: DataFrame, max_listed: int = MAX_LISTED_IDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> Callable[[DataFrame], DataFrame]:

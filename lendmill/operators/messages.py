@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.numeric import truncate_to_bigint
 
+# Nearly all messages have exactly this layout, and cutting it apart is several times faster than parsing it.
+_INTEGER = "(?:0|[1-9][0-9]{0,17})"
+_USUAL_LAYOUT = rf'\A\{{"id": ?{_INTEGER}, ?"loan_amnt": ?{_INTEGER}, ?"purpose": ?"[\w ]*"\}}\z'
+
 # ``from_json`` is lenient in two ways that matter here: it reads 5 and "5" alike, and it ignores whatever
 # follows the first value. So every JSON string in a payload, member names too, first gets the prefix "s_",
 # which keeps strings recognisable. The payload is then put in an array before an end marker whose name has
 # no prefix and thus cannot come from the payload: the marker is second only after exactly one value.
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?+)'
 _STRING_PREFIX = "s_"
-_ENVELOPE = (
-    "items array<struct<s_id: string, s_loan_amnt: string, s_purpose: string, marker: boolean>>, broken string"
-)
+_ENVELOPE = "items array<struct<s_id: string, s_loan_amnt: string, s_purpose: string, marker: boolean>>, broken string"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -30,27 +32,10 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     id, "bad_id" if the id is no 64-bit JSON integer, and otherwise "ok". A member of the wrong type becomes
     null without affecting the others, and of a repeated member the last counts.
     """
-    prefixed = F.regexp_replace("payload", _JSON_STRING, f'"{_STRING_PREFIX}$1')
-    envelope = F.from_json(F.concat(F.lit('{"items":['), prefixed, F.lit(',{"marker":true}]}')), _ENVELOPE, _STRICT)
-    # Behind a generator the payload is parsed once; a projection would be copied into every later filter.
-    parsed = messages.withColumn("_envelope", F.explode(F.array(envelope)))
-    items = F.col("_envelope.items")
-    intact = F.col("_envelope.broken").isNull() & (F.size(items) == 2) & F.get(items, 1)["marker"]
-    request = F.when(intact, F.get(items, 0))
-    loan_id = _integer(request["s_id"])
-    status = (
-        F.when(request.isNull(), "malformed")
-        .when(request["s_id"].isNull(), "no_id")
-        .when(loan_id.isNull(), "bad_id")
-        .otherwise("ok")
-    )
-    members = {
-        "parse_status": status,
-        "loan_id": loan_id,
-        "loan_amnt": _integer(request["s_loan_amnt"]),
-        "purpose": _string(request["s_purpose"]),
-    }
-    return parsed.withColumns(members).drop("_envelope")
+    payload = F.col("payload")
+    request = F.when(payload.rlike(_USUAL_LAYOUT), _read_usual(payload)).otherwise(_read_any(payload))
+    # Behind a generator the payload is read once; a projection would be copied into every later filter.
+    return messages.select("*", F.inline(F.array(request)))
 
 
 def requests_with_id(messages: DataFrame) -> DataFrame:
@@ -58,9 +43,37 @@ def requests_with_id(messages: DataFrame) -> DataFrame:
     return decode_requests(messages).where(F.col("loan_id").isNotNull()).drop("payload", "parse_status")
 
 
-def _integer(member: Column) -> Column:
-    return member.try_cast("bigint")
+def _request(status: Column, loan_id: Column, amount: Column, purpose: Column) -> Column:
+    return F.struct(
+        status.alias("parse_status"),
+        loan_id.try_cast("bigint").alias("loan_id"),
+        amount.try_cast("bigint").alias("loan_amnt"),
+        purpose.alias("purpose"),
+    )
+
+
+def _read_usual(payload: Column) -> Column:
+    loan_id, amount = (F.substring_index(F.substring_index(payload, ",", member), ":", -1) for member in (1, 2))
+    return _request(F.lit("ok"), loan_id, amount, F.substring_index(F.substring_index(payload, '"', -2), '"', 1))
+
+
+def _read_any(payload: Column) -> Column:
+    prefixed = F.regexp_replace(payload, _JSON_STRING, f'"{_STRING_PREFIX}$1')
+    envelope = F.from_json(F.concat(F.lit('{"items":['), prefixed, F.lit(',{"marker":true}]}')), _ENVELOPE, _STRICT)
+    # As the argument of a function, the envelope is parsed once however often it is referred to.
+    return F.get(F.transform(F.array(envelope), _unwrap), 0)
 
 
-def _string(member: Column) -> Column:
-    return F.when(member.startswith(_STRING_PREFIX), F.substr(member, F.lit(len(_STRING_PREFIX) + 1)))
+def _unwrap(envelope: Column) -> Column:
+    items = envelope["items"]
+    intact = envelope["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)["marker"]
+    members = F.when(intact, F.get(items, 0))
+    loan_id, purpose = members["s_id"], members["s_purpose"]
+    status = (
+        F.when(members.isNull(), "malformed")
+        .when(loan_id.isNull(), "no_id")
+        .when(loan_id.try_cast("bigint").isNull(), "bad_id")
+        .otherwise("ok")
+    )
+    text = F.when(purpose.startswith(_STRING_PREFIX), F.substr(purpose, F.lit(len(_STRING_PREFIX) + 1)))
+    return _request(status, loan_id, members["s_loan_amnt"], text)

@@ -1,30 +1,27 @@
 """Per-column statistics of wide tables, without a job per column."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.functions.numeric import finite_or_null, sum_or_zero
-from lendmill.functions.parsing import parse_number
-from lendmill.functions.sqltext import quoted, text_literal
+from lendmill.functions.parsing import parse_number, plain_or_missing
+from lendmill.functions.sqltext import array_of, quoted, text_array, text_literal
 from lendmill.operators.ordering import number_rows
 
 # Beyond about this many columns, the code that Spark generates is too long for the JVM to compile.
 COLUMNS_PER_SCAN = 26
 
-_SPREAD = "avg({0}) AS mean, stddev_samp({0}) AS stddev"
 
-
-def summarise_columns(rows: DataFrame, measures: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def summarise_columns(rows: DataFrame, columns: Sequence[str], measures: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and column (``column_name``), from a single aggregation.
 
-    ``measures`` gives each column its named SQL aggregates, in which ``{0}`` stands for the column.
+    ``measures`` is a list of named SQL aggregates, in which ``{0}`` stands for the column.
     """
     structs = ", ".join(
-        f"struct({text_literal(column)} AS column_name, {aggregates.format(quoted(column))})"
-        for column, aggregates in measures.items()
+        f"struct({text_literal(column)} AS column_name, {measures.format(quoted(column))})" for column in columns
     )
     summaries = rows.groupBy(*by).agg(F.expr(f"array({structs})").alias("_summaries"))
     return summaries.select(*by, F.inline("_summaries"))
@@ -44,21 +41,40 @@ def _by_column_group(columns: Sequence[str], query: Callable[[Sequence[str]], Da
 def null_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``null_count`` and ``null_ratio`` per group and column."""
     counts = "count(*) AS n_rows, count(*) - count({0}) AS null_count"
-    profile = _by_column_group(columns, lambda group: summarise_columns(rows, dict.fromkeys(group, counts), by))
+    profile = _by_column_group(columns, lambda group: summarise_columns(rows, group, counts, by))
     return profile.withColumn("null_ratio", F.try_divide("null_count", "n_rows"))
 
 
 def describe(rows: DataFrame) -> DataFrame:
-    """Count, mean, sample standard deviation and extremes of each column; only count and extremes for text."""
-    of_numbers = (
-        "count({0}) AS n_values, " + _SPREAD + ", double(min({0})) AS min_number, "
-        "double(max({0})) AS max_number, string(NULL) AS min_text, string(NULL) AS max_text"
+    """Count, mean, sample standard deviation and extremes of each column; only count and extremes for text.
+
+    Spark has to sort rows to find the extremes of text, so equal texts are collapsed first. In that step
+    all cells of a numeric column, which have no text, form one group.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    numbers = [name for name in rows.columns if name not in texts]
+    packed = rows.select(array_of(texts, "string").alias("texts"), array_of(numbers, "double").alias("numbers"))
+    cells = packed.select("*", F.posexplode(text_array(texts + numbers)).alias("place", "column_name")).select(
+        "column_name",
+        F.get("texts", "place").alias("text"),
+        F.get("numbers", F.col("place") - len(texts)).alias("number"),
     )
-    of_text = (
-        "count({0}) AS n_values, double(NULL) AS mean, double(NULL) AS stddev, double(NULL) AS min_number, "
-        "double(NULL) AS max_number, min({0}) AS min_text, max({0}) AS max_text"
+    figures = {"mean": F.avg, "stddev": F.stddev_samp, "min_number": F.min, "max_number": F.max}
+    summary = (
+        cells.groupBy("column_name", "text")
+        .agg(
+            (F.count("text") + F.count("number")).alias("n_values"),
+            *[figure("number").alias(name) for name, figure in figures.items()],
+        )
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            *[F.any_value(name).alias(name) for name in figures],
+            F.min("text").alias("min_text"),
+            F.max("text").alias("max_text"),
+        )
     )
-    return summarise_columns(rows, {name: of_text if kind == "string" else of_numbers for name, kind in rows.dtypes})
+    return for_every_column(summary, rows.columns)
 
 
 def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -70,21 +86,20 @@ def describe_finite(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     """Per group and column: how many values are finite and how many not, and the spread of the finite ones."""
     measures = (
         "count({0}) AS n_values, count(*) - count({0}) AS n_missing, "
-        + _SPREAD
-        + ", min({0}) AS min_value, max({0}) AS max_value"
+        "avg({0}) AS mean, stddev_samp({0}) AS stddev, min({0}) AS min_value, max({0}) AS max_value"
     )
-    return summarise_columns(finite_values(rows, columns, by), dict.fromkeys(columns, measures), by)
+    return summarise_columns(finite_values(rows, columns, by), columns, measures, by)
 
 
 def approx_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str], accuracy: int = 20_000) -> DataFrame:
     """Per group and column: a finite value within ``n_values / accuracy`` places of the middle one."""
     measures = f"count({{0}}) AS n_values, approx_percentile({{0}}, 0.5, {accuracy:d}) AS approx_median"
-    return summarise_columns(finite_values(rows, columns, by), dict.fromkeys(columns, measures), by)
+    return summarise_columns(finite_values(rows, columns, by), columns, measures, by)
 
 
 def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give ``summary`` a row for each column even if the table is empty: its counts are then 0."""
-    names = F.expr(f"explode(array({', '.join(map(text_literal, columns))})) AS column_name")
+    names = F.explode(text_array(columns)).alias("column_name")
     counts = [name for name, kind in summary.dtypes if kind == "bigint"]
     return summary.sparkSession.range(1).select(names).join(summary, "column_name", "left").fillna(0, counts)
 
@@ -112,22 +127,25 @@ def approx_cardinality(rows: DataFrame, relative_error: float = 0.01) -> DataFra
 
 
 def conversion_losses(rows: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
-    """What reading text ``columns`` as ``data_type`` would do: values missing, read, lost and truncated."""
-    text = F.col("value")
-    cells = _by_column_group(columns, lambda group: melt(rows, group))
-    numbers = cells.withColumn("number", parse_number(text, data_type))
-    lost_text = F.when(F.col("number").isNull(), text)
-    truncated = F.col("number") != text.try_cast("double") if data_type == "int" else F.lit(False)
-    per_lost_text = numbers.groupBy("column_name", lost_text.alias("lost")).agg(
-        F.count("*").alias("n"), F.count("number").alias("n_valid"), F.count_if(truncated).alias("n_truncated")
-    )
-    is_lost = F.col("lost").isNotNull()
-    losses = per_lost_text.groupBy("column_name").agg(
-        sum_or_zero(F.when(~is_lost, F.col("n") - F.col("n_valid"))).alias("n_null"),
-        F.sum("n_valid").alias("n_valid"),
-        sum_or_zero(F.when(is_lost, F.col("n"))).alias("n_invalid"),
-        F.sum("n_truncated").alias("n_truncated"),
-        F.min_by("lost", F.when(is_lost, F.struct(-F.col("n"), "lost"))).alias("commonest_invalid"),
+    """What reading text ``columns`` as ``data_type`` would do: values missing, read, lost and truncated.
+
+    In most rows all numbers are written plainly. These fare alike and are counted as one text, so only the
+    distinct texts of the other rows are shuffled and parsed.
+    """
+    text, number = F.col("text"), F.col("number")
+    cells = melt(rows.withColumn("_plain", plain_or_missing(columns, data_type)), columns, keep=["_plain"])
+    representative = F.when(F.col("_plain") & F.col("value").isNotNull(), "0").otherwise(F.col("value"))
+    texts = cells.groupBy("column_name", representative.alias("text")).count()
+    lost = text.isNotNull() & number.isNull()
+    truncated = number != text.try_cast("double") if data_type == "int" else F.lit(False)
+    fates = {"n_null": text.isNull(), "n_valid": number.isNotNull(), "n_invalid": lost, "n_truncated": truncated}
+    losses = (
+        texts.withColumn("number", parse_number(text, data_type))
+        .groupBy("column_name")
+        .agg(
+            *[sum_or_zero(F.when(fate, F.col("count"))).alias(name) for name, fate in fates.items()],
+            F.min_by(text, F.when(lost, F.struct(-F.col("count"), text))).alias("commonest_invalid"),
+        )
     )
     return for_every_column(losses, columns).select(
         "column_name", F.lit(data_type).alias("target_type"), *losses.columns[1:]

@@ -13,10 +13,10 @@ from lendmill.functions.loans import (
     whole_employment_years,
 )
 from lendmill.functions.parsing import parse_month, parse_number
-from lendmill.operators.cleaning import label_finished
-from lendmill.operators.correlation import correlation_matrix, pearson_sql, target_correlations
+from lendmill.operators.cleaning import label_finished, with_region
+from lendmill.operators.correlation import correlation_matrix, pearson, target_correlations
 from lendmill.operators.encoding import category_counts
-from lendmill.operators.imputation import with_histogram_median
+from lendmill.operators.imputation import short_scale_median
 from lendmill.operators.ordering import lower_medians
 from lendmill.operators.profiling import (
     approx_medians,
@@ -38,40 +38,23 @@ def _as_doubles(*names: str) -> list[Column]:
     return [parse_number(F.col(name)).alias(name) for name in names]
 
 
+def _risk_measures() -> list[Column]:
+    loans, bad_loans = F.count("*"), F.count_if(is_bad())
+    return [loans.alias("n_loans"), bad_loans.alias("bad_loans"), (bad_loans / loans).alias("bad_rate")]
+
+
 def portfolio_risk_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished loans, bad rate, mean amount and mean years employed per region, from the raw export.
 
-    Unknown years count as the region's median. The export is read once and reduced to one row per state
-    and years employed, from which the regions, their medians and the filled means all follow.
+    Unknown years count as the region's median. They are added to the region's total instead of being filled
+    in loan by loan, so the export is read once.
     """
-    loans = label_finished(read_export(spark, data_dir)).select(
-        "addr_state", LABEL, whole_employment_years().alias("years"), *_as_doubles("loan_amnt")
-    )
-    totals = {
-        "loans": F.count("*"),
-        "bad": F.count_if(is_bad()),
-        "amount": F.sum("loan_amnt"),
-        "amounts": F.count("loan_amnt"),
-    }
-    histogram = (
-        loans.groupBy("addr_state", "years")
-        .agg(*[total.alias(name) for name, total in totals.items()])
-        .join(read_table(spark, data_dir, "state_regions"), "addr_state", "left")
-        .groupBy("region", "years")
-        .agg(*[F.sum(name).alias(name) for name in totals])
-    )
-    years = F.coalesce("years", "median")
-    loans_with_years = F.sum(F.when(years.isNotNull(), F.col("loans")))
-    return (
-        with_histogram_median(histogram, "region", "years", "loans")
-        .groupBy("region")
-        .agg(
-            F.sum("loans").alias("n_loans"),
-            F.sum("bad").alias("bad_loans"),
-            (F.sum("bad") / F.sum("loans")).alias("bad_rate"),
-            F.try_divide(F.sum("amount"), F.sum("amounts")).alias("avg_loan_amnt"),
-            (F.sum(years * F.col("loans")) / loans_with_years).alias("avg_emp_length"),
-        )
+    finished = with_region(label_finished(read_export(spark, data_dir)), read_table(spark, data_dir, "state_regions"))
+    loans = finished.select("region", LABEL, whole_employment_years().alias("years"), *_as_doubles("loan_amnt"))
+    filled_total = F.sum("years") + (F.count("*") - F.count("years")) * short_scale_median("years")
+    mean_years = F.when(F.col("region").isNull(), F.avg("years")).otherwise(filled_total / F.count("*"))
+    return loans.groupBy("region").agg(
+        *_risk_measures(), F.avg("loan_amnt").alias("avg_loan_amnt"), mean_years.alias("avg_emp_length")
     )
 
 
@@ -82,11 +65,7 @@ def bad_rate_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
         issue_year, "grade", "term", LABEL, *_as_doubles("loan_amnt", "int_rate")
     )
     return loans.groupBy("issue_year", "grade", "term").agg(
-        F.count("*").alias("n_loans"),
-        F.count_if(is_bad()).alias("bad_loans"),
-        (F.count_if(is_bad()) / F.count("*")).alias("bad_rate"),
-        F.sum("loan_amnt").alias("loan_amnt_total"),
-        F.avg("int_rate").alias("avg_int_rate"),
+        *_risk_measures(), F.sum("loan_amnt").alias("loan_amnt_total"), F.avg("int_rate").alias("avg_int_rate")
     )
 
 
@@ -106,7 +85,7 @@ def outcome_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("value").alias("n_loans"),
             F.avg(F.when(is_good(), F.col("value"))).alias("mean_good"),
             F.avg(F.when(is_bad(), F.col("value"))).alias("mean_bad"),
-            F.expr(pearson_sql("value", "paired_label")).alias("correlation"),
+            pearson("value", "paired_label").alias("correlation"),
         )
     )
     return for_every_column(leakage, measures).withColumnRenamed("column_name", "measure")

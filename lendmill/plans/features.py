@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.functions.loans import in_training_period, is_bad, is_labelled, is_scorable
+from lendmill.functions.numeric import sum_or_zero
 from lendmill.models.scorecard import feature_array
 from lendmill.models.training import learn_terms
-from lendmill.operators.correlation import correlation_matrix, select_strongest, target_correlations
+from lendmill.operators.correlation import correlation_matrix, label_correlations, select_strongest, target_correlations
 from lendmill.operators.encoding import (
+    apply_binary_codes,
     apply_encoding,
+    binary_codes,
     categories_per_column,
     category_counts,
-    encode_binary,
     index_by_frequency,
     smoothed_rate,
     target_encode,
 )
+from lendmill.operators.profiling import for_every_column
 from lendmill.plans.cleaning import export_cleaning
 from lendmill.schema import (
     ATTRIBUTES,
@@ -43,29 +46,43 @@ REDUNDANT_NUMERIC = ("fico_range_high", "funded_amnt", "funded_amnt_inv", "num_r
 NOT_TARGET_ENCODED = (LABEL_TEXT, "loan_status", "addr_state", *MONTH_COLUMNS)
 
 _NUMERIC_CANDIDATES = (*NUMBER_TYPES, "emp_length_int")
-_ENCODED_CANDIDATES = (*[f"{name}_binary" for name in CATEGORY_COLUMNS], "purpose_encoded")
-_LABEL_CODE = f"{LABEL_TEXT}_binary"
 
 
-def _encoded_loans(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """The label and ``columns`` of the cleaned loans, with two-valued text coded and purpose target-encoded.
+def _learn_encodings(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The codes of the cleaned loans' two-valued text columns, and the target encoding of their purposes.
 
     The target is the rarer outcome, which is the one that gets code 1. With a single outcome it is never met.
     """
-    cleaned = export_cleaning(spark, data_dir).cleaned()
-    loans = pin_columnar(cleaned.select(present(cleaned, dict.fromkeys([LABEL, LABEL_TEXT, *columns]))))
-    coded, _ = encode_binary(loans, pin(category_counts(loans, present(loans, CATEGORY_COLUMNS))))
-    target = F.col(_LABEL_CODE) == 1 if _LABEL_CODE in coded.columns else F.lit(False)
-    return target_encode(coded, coded, "purpose", target)
+    counts = pin(category_counts(loans, present(loans, CATEGORY_COLUMNS), bad_loans=is_bad()))
+    purposes = counts.where(F.col("column_name") == "purpose")
+    total, bad = purposes.agg(sum_or_zero("n_loans"), sum_or_zero("bad_loans")).first()
+    good = total - bad
+    hits = F.col("bad_loans") if bad < good else F.col("n_loans") - F.col("bad_loans")
+    overall = min(good, bad) / total if total else None
+    return pin(binary_codes(counts)), purposes.withColumn("code", smoothed_rate(hits, F.col("n_loans"), overall))
+
+
+def _encode(loans: DataFrame, codes: DataFrame, purposes: DataFrame) -> DataFrame:
+    return apply_binary_codes(apply_encoding(loans, purposes, "code", {"purpose": "purpose_encoded"}), codes)
+
+
+def _select_encoded(codes: DataFrame, purposes: DataFrame) -> DataFrame:
+    """The ranking of the encoded features, which follows from the counts that the encodings were learned from."""
+    binary = codes.withColumn("column_name", F.concat("column_name", F.lit("_binary")))
+    features = sorted({"purpose_encoded", *[entry.column_name for entry in binary.collect()]})
+    histogram = binary.unionByName(purposes.withColumn("column_name", F.lit("purpose_encoded")))
+    correlations = for_every_column(label_correlations(histogram.withColumnRenamed("code", "value")), features)
+    return select_strongest(correlations.toDF("feature", "correlation"), TOP_ENCODED, [f"{LABEL_TEXT}_binary"])
 
 
 def _numeric_correlations(loans: DataFrame) -> DataFrame:
     return target_correlations(loans, present(loans, _NUMERIC_CANDIDATES), LABEL).drop("n_rows")
 
 
-def _select_encoded(loans: DataFrame) -> DataFrame:
-    correlations = target_correlations(loans, present(loans, _ENCODED_CANDIDATES), LABEL)
-    return select_strongest(correlations, TOP_ENCODED, [_LABEL_CODE])
+def _cleaned_once(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The label and ``columns`` of the cleaned loans, written down because several steps read them."""
+    cleaned = export_cleaning(spark, data_dir).cleaned()
+    return pin_columnar(cleaned.select(LABEL, *present(cleaned, columns)))
 
 
 def select_numeric_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,12 +100,14 @@ def select_numeric_features(spark: SparkSession, data_dir: str, output_dir: str
 
 def select_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the cleaned loans' text columns, rank them by correlation with the outcome, and choose among them."""
-    return _select_encoded(_encoded_loans(spark, data_dir, CATEGORY_COLUMNS))
+    return _select_encoded(*_learn_encodings(export_cleaning(spark, data_dir).cleaned()))
 
 
 def selected_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrices of the chosen numeric and the chosen encoded features, to reveal redundancy."""
-    loans = _encoded_loans(spark, data_dir, [*_NUMERIC_CANDIDATES, *CATEGORY_COLUMNS])
+    cleaned = _cleaned_once(spark, data_dir, [*_NUMERIC_CANDIDATES, *CATEGORY_COLUMNS])
+    encodings = _learn_encodings(cleaned)
+    loans = _encode(cleaned, *encodings)
 
     def matrix(feature_set: str, ranking: DataFrame) -> DataFrame:
         chosen = [row.feature for row in ranking.where("selected").collect()]
@@ -96,7 +115,7 @@ def selected_feature_correlations(spark: SparkSession, data_dir: str) -> DataFra
         return cells.toDF("feature_set", "feature_a", "feature_b", "correlation")
 
     numeric = select_strongest(_numeric_correlations(loans), TOP_NUMERIC, REDUNDANT_NUMERIC)
-    return matrix("numeric", numeric).union(matrix("encoded", _select_encoded(loans)))
+    return matrix("numeric", numeric).union(matrix("encoded", _select_encoded(*encodings)))
 
 
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +123,8 @@ def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An attribute that turns out not to have exactly two values has no code, and its column is null.
     """
-    loans = _encoded_loans(spark, data_dir, [*FEATURES, *ATTRIBUTES])
+    cleaned = _cleaned_once(spark, data_dir, [*FEATURES, *ATTRIBUTES])
+    loans = _encode(cleaned, *_learn_encodings(cleaned))
     encoded = ["purpose_encoded" if name == "purpose" else f"{name}_binary" for name in ATTRIBUTES]
     uncoded = {name: F.lit(None).cast("double") for name in encoded if name not in loans.columns}
     return loans.withColumns(uncoded).select(LABEL, *FEATURES, *encoded)
@@ -114,8 +134,8 @@ def encode_binary_columns(spark: SparkSession, data_dir: str, output_dir: str |
     """Write the cleaned loans with every two-valued text column coded 0 and 1 by frequency; return the codes."""
     output_dir = output_dir or new_folder(spark, "binary-encoding")
     cleaned = export_cleaning(spark, data_dir).cleaned()
-    encoded, codes = encode_binary(cleaned, pin(category_counts(cleaned, present(cleaned, CATEGORY_COLUMNS))))
-    write_table(encoded, f"{output_dir}/binary_encoded_loans")
+    codes = pin(binary_codes(category_counts(cleaned, present(cleaned, CATEGORY_COLUMNS))))
+    write_table(apply_binary_codes(cleaned, codes), f"{output_dir}/binary_encoded_loans")
     return codes
 
 
@@ -124,7 +144,7 @@ def target_encode_categories(spark: SparkSession, data_dir: str, output_dir: str
     output_dir = output_dir or new_folder(spark, "target-encoding")
     cleaned = export_cleaning(spark, data_dir).cleaned()
     candidates = [name for name in present(cleaned, CATEGORY_COLUMNS) if name not in NOT_TARGET_ENCODED]
-    counts = pin(category_counts(cleaned, candidates, is_bad()).withColumnRenamed("n_target", "bad_loans"))
+    counts = pin(category_counts(cleaned, candidates, bad_loans=is_bad()))
     many_valued = sorted(name for name, size in categories_per_column(counts).items() if size > 2)
     bad_rate = counts.agg(F.sum("bad_loans") / F.sum("n_loans")).first()[0]
     rates = counts.where(F.col("column_name").isin(many_valued)).withColumn(

@@ -16,13 +16,16 @@ def replay(
 ) -> DataFrame:
     """Deliver all of ``archive`` in ``sittings`` parts, in no particular order, and return the job's result.
 
-    The job is built anew for each part, so it has only its saved progress and its tables to go on.
+    The job is built anew for each part, so it has only its saved progress and its tables to go on. A second
+    call with the same ``folder`` delivers only the parts that are still waiting.
     """
-    waiting = {str(sitting): f"{folder}/waiting/{sitting}" for sitting in range(sittings)}
-    write_parts(archive, F.floor(F.rand(SEED) * sittings), waiting)
     spark = archive.sparkSession
+    waiting = {str(sitting): f"{folder}/waiting/{sitting}" for sitting in range(sittings)}
+    if not Folder(spark, f"{folder}/delivered").exists():
+        write_parts(archive, F.floor(F.rand(SEED) * sittings), waiting)
     for sitting, path in waiting.items():
-        Folder(spark, path).move_to(f"{folder}/delivered/{sitting}")
+        if (part := Folder(spark, path)).exists():
+            part.move_to(f"{folder}/delivered/{sitting}")
         job = build_job(stream_parquet(spark, f"{folder}/delivered/*", archive.schema))
         job.start().awaitTermination()
     return job.result()

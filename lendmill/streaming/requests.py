@@ -5,6 +5,9 @@ entry of state per message. With ``max_lateness`` (such as "7 days") that state
 time, and messages that are even later are ignored.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,20 @@ RUN_LENGTH = "5 minutes"
 
 
 def once_per_message(deliveries: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """The first delivery of each message."""
+    """The first delivery of each message.
+
+    In a stream, ``dropDuplicates`` sends every copy of a message to the same task. Copies that are read
+    together are therefore dropped beforehand, so that a storm of redeliveries is not shuffled.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    thinned = deliveries.mapInArrow(distinct_per_batch, deliveries.schema.toNullable())
     if max_lateness is None:
-        return deliveries.dropDuplicates(list(MESSAGE_KEY))
-    return deliveries.withWatermark("sent_at", max_lateness).dropDuplicates([*MESSAGE_KEY, "sent_at"])
+        return thinned.dropDuplicates(list(MESSAGE_KEY))
+    return thinned.withWatermark("sent_at", max_lateness).dropDuplicates([*MESSAGE_KEY, "sent_at"])
 
 
 def _running_table(totals: DataFrame, folder: str, keys: list[str]) -> KeyedTable:

@@ -1,5 +1,6 @@
 """Every job whose result can be stated in SQL gives that result: on everyday, on odd and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -14,15 +15,25 @@ def _jobs_with_sql():
     for name, job in jobs().items():
         module = f"{job.__module__}_sql"
         if find_spec(module) and hasattr(import_module(module), name.upper()):
-            yield pytest.param(job, getattr(import_module(module), name.upper()), id=name)
+            yield pytest.param((job, getattr(import_module(module), name.upper())), id=name)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
-def test_job_matches_its_sql(spark, request, job, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, sql)
-    actual = job(spark, data_dir)
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert expected.num_rows > 0 or tables == "empty_dir"
+@pytest.fixture(scope="module", params=list(_jobs_with_sql()))
+def results(request, spark, sample_dir, odd_dir, empty_dir):
+    """One job's result and that of its SQL for each set of tables. Jobs this small are best run side by side."""
+    job, sql = request.param
+
+    def both(data_dir):
+        return job(spark.newSession(), data_dir).toArrow(), run_sql(data_dir, sql)
+
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(both, data_dir) for tables, data_dir in folders.items()}
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_job_matches_its_sql(results, tables):
+    actual, expected = results[tables].result()
+    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert expected.num_rows > 0 or tables == "empty"
     assert_same_rows(actual, expected)
