@@ -34,7 +34,7 @@ from lendmill.operators.sampling import is_train, split_at_random, split_by_id
 from lendmill.plans.cleaning import PERIODS, clean_accepted_loans, write_period_tables
 from lendmill.schema import FEATURES, LABEL, empty_table
 from lendmill.sources.folders import require_absent, write_table
-from lendmill.sources.tables import read_table
+from lendmill.sources.tables import read_table, table_path
 from lendmill.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -198,7 +198,7 @@ def release_trained_model(
     The registry has two term slots, so the model is trained with the two commonest terms. The result leaves
     out the time of saving.
     """
-    path = f"{output_dir or new_folder(spark, 'model-release')}/saved_models"
+    path = table_path(output_dir or new_folder(spark, "model-release"), "saved_models")
     require_absent(spark, path)
     registry = read_table(spark, data_dir, "saved_models")
     loans = _modelling_loans(spark, data_dir).where(is_train())

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -94,6 +95,23 @@ def frame(spark, table, rows):
     return spark.createDataFrame(pa.Table.from_pylist(rows, ARROW_SCHEMAS[table]))
 
 
+def read_pandas(data_dir, table):
+    """A table of a data folder as a pandas frame."""
+    return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pandas(date_as_object=False)
+
+
+def is_scorable(loans):
+    return np.isfinite(loans[list(schema.FEATURES)]).all(axis=1)
+
+
+def is_judged(loans):
+    return is_scorable(loans) & loans[schema.LABEL].isin([0, 1])
+
+
+def is_early(loans):
+    return loans.issue_d <= "2017-12-01"
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
