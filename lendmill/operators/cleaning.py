@@ -14,7 +14,7 @@ from lendmill.functions.numeric import sum_or_zero
 from lendmill.functions.parsing import all_numbers, known_number, parse_number
 from lendmill.functions.sqltext import quoted
 from lendmill.operators.imputation import fill_from_group, group_medians, group_modes
-from lendmill.operators.joins import join_lookup
+from lendmill.operators.joins import join_dimension
 from lendmill.operators.profiling import null_profile
 from lendmill.schema import (
     ATTRIBUTES,
@@ -53,7 +53,7 @@ def label_finished(export: DataFrame) -> DataFrame:
 
 def with_region(rows: DataFrame, state_regions: DataFrame) -> DataFrame:
     """Add the ``region`` of ``addr_state``; null for a state that is not listed."""
-    return join_lookup(rows, state_regions.select("addr_state", "region"), "addr_state")
+    return join_dimension(rows, state_regions.select("addr_state", "region"), "addr_state")
 
 
 def convert_numbers(rows: DataFrame) -> DataFrame:

@@ -78,7 +78,9 @@ def add_file(folder, table, rows):
     """Add one Parquet file of rows to a table of a data folder; return the table's path."""
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, ARROW_SCHEMAS[table]), path / f"{len(list(path.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(rows, ARROW_SCHEMAS[table]), path / ".draft")
+    (path / ".draft").rename(path / f"{len(list(path.iterdir()))}.parquet")
     return str(path)
 
 
@@ -166,6 +168,6 @@ def pairwise_auc(scores, labels):
     return sum((one > other) + (one == other) / 2 for one in good for other in bad) / (len(good) * len(bad))
 
 
-def physical_plan(rows):
+def physical_plan(rows, mode="formatted"):
     """The physical plan of a DataFrame as text."""
-    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
