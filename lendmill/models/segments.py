@@ -10,12 +10,18 @@ from lendmill.functions.numeric import sigmoid
 from lendmill.models.scorecard import Scorecard
 from lendmill.models.training import Key, fit, has_both_labels, in_parallel, learn_terms
 from lendmill.operators.metrics import exact_auc
-from lendmill.sources.workspace import pin
+from lendmill.schema import FEATURES, LABEL
+from lendmill.sources.workspace import pin, pin_columnar
 
 # A region with fewer training loans is served by the overall model.
 MIN_REGION_ROWS = 300
 
 
+def clustered_by(loans: DataFrame, segment: str) -> DataFrame:
+    """The model inputs, written once in order of ``segment`` so that a segment's fit skips the pages of others."""
+    return pin_columnar(loans.select(segment, LABEL, *FEATURES, "term").sortWithinPartitions(segment))
+
+
 def train_segments(loans: DataFrame, segments: Mapping[Key, Column]) -> dict[Key, Scorecard]:
     """A model for each segment, given by its condition. Each must hold both labels, and they may overlap.
 
@@ -39,6 +45,7 @@ def score_by_region(training: DataFrame, loans: DataFrame, min_rows: int = MIN_R
 
     Where a region has no model, the model of all training loans is used and ``model_region`` is null.
     """
+    training = clustered_by(training, "region")
     good, bad = F.col("good"), F.col("bad")
     counts = _label_counts(training.dropna(subset=["region"]), "region")
     regions = [row.region for row in counts.where((good > 0) & (bad > 0) & (good + bad >= min_rows)).collect()]
@@ -55,7 +62,7 @@ def score_by_region(training: DataFrame, loans: DataFrame, min_rows: int = MIN_R
 def backtest_by_year(loans: DataFrame) -> DataFrame:
     """For each issue year: the area under the ROC curve of a model trained on all earlier years."""
     year = F.col("test_year")
-    dated = loans.where(F.col("issue_d").isNotNull()).withColumn("test_year", F.year("issue_d"))
+    dated = clustered_by(loans.withColumn("test_year", F.year("issue_d")).where(year.isNotNull()), "test_year")
     earlier = Window.orderBy(year).rowsBetween(Window.unboundedPreceding, -1)
     good, bad = F.sum("good").over(earlier), F.sum("bad").over(earlier)
     train_rows = F.when((good > 0) & (bad > 0), good + bad).alias("train_rows")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lendmill.functions.loans import is_bad, is_good
 from lendmill.models.scorecard import Scorecard, feature_array
 from lendmill.operators.sampling import SEED
-from lendmill.schema import FEATURES, LABEL
+from lendmill.schema import FEATURES, LABEL, one_row
 from lendmill.sources.folders import require_absent
 from lendmill.sources.workspace import shared_folder
 
@@ -73,7 +73,7 @@ class CreditModel:
         require_absent(spark, path)
         self.classifier.save(f"{path}/classifier")
         terms = F.lit(list(self.terms)).cast("array<string>").alias("terms")
-        spark.range(1, numPartitions=1).select(terms).write.json(f"{path}/terms")
+        one_row(spark).select(terms).write.json(f"{path}/terms")
 
     def scorecard(self) -> Scorecard:
         """The numbers of a logistic regression, for serving and review."""

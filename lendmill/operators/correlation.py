@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmill.functions.sqltext import quoted, text_array
-from lendmill.operators.profiling import for_every_column, melt
+from lendmill.functions.sqltext import array_of, quoted, text_array
+from lendmill.schema import one_row
 
 
 def pearson(x: str, y: str) -> Column:
@@ -22,19 +22,30 @@ def pearson(x: str, y: str) -> Column:
     return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
-def target_correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Per ``feature``: its ``correlation`` with ``target`` and the number of rows, ``n_rows``.
+def target_correlations(
+    rows: DataFrame, features: Sequence[str], target: str, sampled: Column | None = None
+) -> DataFrame:
+    """Per ``feature``: its ``correlation`` with ``target`` in the ``n_sampled`` of ``n_rows`` that are ``sampled``.
 
-    One aggregate over all cells runs several times faster than hundreds of aggregates side by side, and
-    tasks still exchange only one row per feature.
+    By default all are. One aggregate over all cells runs several times faster than hundreds of aggregates side
+    by side, and tasks still exchange only one row per feature.
     """
-    numbers = rows.selectExpr(target, *[f"double({quoted(name)}) AS {quoted(name)}" for name in features])
-    correlations = (
-        melt(numbers, features, keep=[target])
-        .groupBy("column_name")
-        .agg(F.count("*").alias("n_rows"), pearson("value", target).alias("correlation"))
+    values = array_of(features, "double")
+    # A row outside the sample leaves one cell without a place, by which it is counted in the same pass.
+    cells = F.posexplode_outer(values if sampled is None else F.when(sampled, values)).alias("place", "value")
+    measured = (
+        rows.select(target, cells)
+        .groupBy("place")
+        .agg(F.count("*").alias("n_sampled"), pearson("value", target).alias("correlation"))
+    )
+    names = one_row(rows.sparkSession).select(F.posexplode(text_array(features)).alias("place", "feature"))
+    once_per_row = F.when(F.col("place") > 0, 0).otherwise(F.col("n_sampled"))
+    return (
+        names.join(measured, "place", "full")
+        .fillna({"n_sampled": 0})
+        .select("feature", F.sum(once_per_row).over(Window.partitionBy()).alias("n_rows"), "n_sampled", "correlation")
+        .dropna(subset=["feature"])
     )
-    return for_every_column(correlations, features).withColumnRenamed("column_name", "feature")
 
 
 def label_correlations(histogram: DataFrame) -> DataFrame:

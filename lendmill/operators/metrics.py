@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendmill.functions.loans import is_bad, is_good
 from lendmill.functions.numeric import sum_or_zero
 from lendmill.operators.joins import broadcast_if_small
-from lendmill.operators.ordering import BLOCK, in_blocks, sum_of_earlier_blocks
+from lendmill.operators.ordering import BLOCK, PLACE, in_line, sum_of_earlier_blocks
 from lendmill.sources.workspace import pin
 
 # Margins are binned on an asinh scale: finely around 0, ever more coarsely outward, to about ±1500.
@@ -20,12 +20,6 @@ def _label_counts() -> list[Column]:
     return [F.count_if(is_good()).alias("good"), F.count_if(is_bad()).alias("bad")]
 
 
-def _wins(within: Sequence[str]) -> Column:
-    """Over label counts per ``level``: the pairs that this level's good loans win; ties count half."""
-    bad_so_far = F.sum("bad").over(Window.partitionBy(*within).orderBy("level"))
-    return F.col("good") * (bad_so_far - F.col("bad") / 2)
-
-
 def _share_of_pairs(pairs: str) -> Column:
     return F.try_divide(F.sum(pairs), F.sum("good").cast("double") * F.sum("bad"))
 
@@ -42,18 +36,26 @@ def exact_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFram
     """Per group: ``good_loans``, ``bad_loans`` and ``auc``, which is null unless both labels occur.
 
     The area under the ROC curve is the chance that a good loan outscores a bad one, ties counting half.
-    Pairs are counted, never formed: within a block of scores by a running total, and between blocks from
-    the blocks' totals. Equal scores collapse before the first shuffle, and no group has to fit one task.
+    Pairs are counted, never formed. All loans line up by score, each bad one twice: before and after the good
+    ones that it ties with. A good loan then wins half a pair for each bad entry ahead of it, which follows
+    from its place. The line is cut into even blocks, so neither a group nor a tie has to fit one task.
     """
-    levels = scored.groupBy(*by, F.col(score).alias("level")).agg(*_label_counts())
+    sides = F.when(is_good(), F.lit([0])).otherwise(F.lit([-1, 1]))
+    entries = scored.select(*by, score, F.explode(sides).alias("side"), F.spark_partition_id().alias("origin"))
+    good = F.col("side") == 0
     blocks = (
-        in_blocks(levels, *by, "level")
-        .withColumn("wins", _wins([BLOCK, *by]))
+        in_line(entries, *entries.columns)
         .groupBy(BLOCK, *by)
-        .agg(*[F.sum(name).alias(name) for name in ("good", "bad", "wins")])
+        .agg(
+            F.count_if(good).alias("good"),
+            F.count_if(F.col("side") == 1).alias("bad"),
+            F.count_if(~good).alias("bad_entries"),
+            (sum_or_zero(F.when(good, F.col(PLACE))) - F.count_if(good) * F.min(PLACE)).alias("entries_ahead"),
+        )
     )
-    all_wins = F.col("wins") + F.col("good").cast("double") * sum_of_earlier_blocks("bad", by)
-    return blocks.withColumn("wins", all_wins).groupBy(*by).agg(*_auc_measures())
+    in_block = F.col("entries_ahead") - F.col("good") * (F.col("good") - 1) / 2
+    in_earlier_blocks = F.col("good").cast("double") * sum_of_earlier_blocks("bad_entries", by)
+    return blocks.withColumn("wins", (in_block + in_earlier_blocks) / 2).groupBy(*by).agg(*_auc_measures())
 
 
 def approx_auc(scored: DataFrame, margin: str, by: Sequence[str], max_error: float = 0.001) -> DataFrame:
@@ -67,10 +69,11 @@ def approx_auc(scored: DataFrame, margin: str, by: Sequence[str], max_error: flo
     bins = scored.groupBy(*by, level.alias("level")).agg(
         *_label_counts(), (F.min(margin) < F.max(margin)).alias("mixed")
     )
+    wins = F.col("good") * (F.sum("bad").over(Window.partitionBy(*by).orderBy("level")) - F.col("bad") / 2)
     in_doubt = F.when(F.col("mixed"), F.col("good") / 2 * F.col("bad")).otherwise(0.0)
     too_coarse = F.coalesce(_share_of_pairs("in_doubt") >= max_error, F.lit(False))
     estimates = pin(
-        bins.withColumns({"wins": _wins(by), "in_doubt": in_doubt})
+        bins.withColumns({"wins": wins, "in_doubt": in_doubt})
         .groupBy(*by)
         .agg(*_auc_measures(), too_coarse.alias("too_coarse"))
     )
@@ -106,7 +109,7 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     nearest = F.rint(probability * 100).cast("int")
     declined_from = nearest + (probability > nearest / 100).cast("int")
     counts = scored.groupBy(declined_from.alias("cutoff_percent")).agg(*_label_counts())
-    cutoffs = scored.sparkSession.range(101).select(F.col("id").cast("int").alias("cutoff_percent"))
+    cutoffs = scored.sparkSession.range(101, numPartitions=1).select(F.col("id").cast("int").alias("cutoff_percent"))
     curve = Window.orderBy("cutoff_percent")
     higher = curve.rowsBetween(1, Window.unboundedFollowing)
     whole = curve.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

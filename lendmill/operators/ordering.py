@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from lendmill.operators.joins import broadcast_if_small
 from lendmill.sources.workspace import pin
 
-BLOCK = "_block"
+BLOCK, PLACE = "_block", "_place"
+
+
+def place_in_partition() -> Column:
+    """A row's position within its partition, from 0: the lower 33 bits of ``monotonically_increasing_id``."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
 def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -23,6 +28,11 @@ def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
+def in_line(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``in_blocks``, and ``PLACE``, which counts each block's rows from 0 along ``order``."""
+    return in_blocks(rows, *order).sortWithinPartitions(*order).withColumn(PLACE, place_in_partition())
+
+
 def sum_of_earlier_blocks(column: str, within: Sequence[str]) -> Column:
     """Over one row per group and block: the total of ``column`` in the group's earlier blocks."""
     earlier = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -34,14 +44,16 @@ def number_rows(
 ) -> DataFrame:
     """Add the bigint column ``name``, which counts from ``start`` along ``order`` in each group.
 
-    The ``within`` columns must not be null.
+    Rows that fit one block are numbered by their place alone. The ``within`` columns must not be null.
     """
-    in_order = in_blocks(rows, *within, *order).sortWithinPartitions(*within, *order)
-    placed = pin(in_order.withColumn("_place", F.monotonically_increasing_id()))
-    pieces = placed.groupBy(BLOCK, *within).agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+    placed = pin(in_line(rows, *within, *order))
+    if placed.rdd.getNumPartitions() <= 1:
+        first = F.min(PLACE).over(Window.partitionBy(BLOCK, *within)) if within else 0
+        return placed.select(*rows.columns, (F.col(PLACE) - first + start).alias(name))
+    pieces = placed.groupBy(BLOCK, *within).agg(F.count("*").alias("_size"), F.min(PLACE).alias("_first"))
     shift = sum_of_earlier_blocks("_size", within) - F.col("_first")
     shifts = pieces.select(BLOCK, *within, shift.alias("_shift"))
-    number = F.col("_place") + F.col("_shift") + start
+    number = F.col(PLACE) + F.col("_shift") + start
     return _join_pieces(placed, shifts, within).select(*rows.columns, number.alias(name))
 
 

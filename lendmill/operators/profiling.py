@@ -10,6 +10,7 @@ from lendmill.functions.numeric import finite_or_null, sum_or_zero
 from lendmill.functions.parsing import parse_number, plain_or_missing
 from lendmill.functions.sqltext import array_of, quoted, text_array, text_literal
 from lendmill.operators.ordering import number_rows
+from lendmill.schema import one_row
 
 # Beyond about this many columns, the code that Spark generates is too long for the JVM to compile.
 COLUMNS_PER_SCAN = 26
@@ -101,7 +102,7 @@ def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give ``summary`` a row for each column even if the table is empty: its counts are then 0."""
     names = F.explode(text_array(columns)).alias("column_name")
     counts = [name for name, kind in summary.dtypes if kind == "bigint"]
-    return summary.sparkSession.range(1).select(names).join(summary, "column_name", "left").fillna(0, counts)
+    return one_row(summary.sparkSession).select(names).join(summary, "column_name", "left").fillna(0, counts)
 
 
 def cardinality(rows: DataFrame) -> DataFrame:

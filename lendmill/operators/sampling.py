@@ -25,9 +25,14 @@ def is_train() -> Column:
     return F.col("data_split") == "train"
 
 
+def is_sampled(share: float = SAMPLE_SHARE, seed: int = SEED) -> Column:
+    """True with chance ``share``, decided by the row's ``id`` and the seed alone."""
+    return _draw_by_id("sample", seed) < share
+
+
 def sample_by_id(rows: DataFrame, share: float = SAMPLE_SHARE, seed: int = SEED) -> DataFrame:
-    """Keep each row with chance ``share``, decided by its ``id`` and the seed alone."""
-    return rows.where(_draw_by_id("sample", seed) < share)
+    """The rows for which ``is_sampled`` holds."""
+    return rows.where(is_sampled(share, seed))
 
 
 def split_by_id(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
@@ -53,9 +58,12 @@ def sample_exactly(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     generated directly, and later ones could not be drawn anyway.
     """
     columns = rows.columns
-    copies = F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(size)))
-    candidates = rows.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn("_copy", F.explode(copies))
-    draw = uniform_hash(F.to_json(F.struct(*columns)), F.col("_copy"), seed=seed)
-    gap = -F.log(draw) / (F.col("_copies") - F.col("_copy") + 1)
-    arrivals = candidates.withColumn("_arrival", F.sum(gap).over(Window.partitionBy(*columns).orderBy("_copy")))
-    return arrivals.orderBy("_arrival", *columns).limit(size).select(*columns)
+
+    def gap(copy: Column) -> Column:
+        return -F.log(uniform_hash(F.to_json(F.struct(*columns)), copy, seed=seed)) / (F.col("_copies") - copy + 1)
+
+    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    earliest = distinct.withColumn("_arrival", gap(F.lit(1))).orderBy("_arrival", *columns).limit(size)
+    copies = earliest.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)).cast("int"))))
+    arrival = F.sum(gap(F.col("_copy"))).over(Window.partitionBy(*columns).orderBy("_copy"))
+    return copies.withColumn("_arrival", arrival).orderBy("_arrival", *columns).limit(size).select(*columns)

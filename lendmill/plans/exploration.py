@@ -27,7 +27,7 @@ from lendmill.operators.profiling import (
     melt,
     rank_by_count,
 )
-from lendmill.operators.sampling import sample_by_id, sample_exactly, split_by_id
+from lendmill.operators.sampling import is_sampled, sample_by_id, sample_exactly, split_by_id
 from lendmill.plans.cleaning import export_cleaning
 from lendmill.schema import CATEGORY_COLUMNS, FEATURES, LABEL, LABEL_TEXT, NUMBER_TYPES, OUTCOME_COLUMNS, present
 from lendmill.sources.tables import read_export, read_table
@@ -121,9 +121,7 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's correlation with the outcome in a one-percent sample, for a quick first ranking."""
     loans = read_table(spark, data_dir, "loan_data").where(is_labelled() & is_scorable())
-    n_loans = F.lit(loans.count()).cast("bigint").alias("n_loans")
-    correlations = target_correlations(sample_by_id(loans), FEATURES, LABEL)
-    return correlations.select("feature", n_loans, F.col("n_rows").alias("n_sampled"), "correlation")
+    return target_correlations(loans, FEATURES, LABEL, is_sampled()).withColumnRenamed("n_rows", "n_loans")
 
 
 def period_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def _select_encoded(codes: DataFrame, purposes: DataFrame) -> DataFrame:
 
 
 def _numeric_correlations(loans: DataFrame) -> DataFrame:
-    return target_correlations(loans, present(loans, _NUMERIC_CANDIDATES), LABEL).drop("n_rows")
+    return target_correlations(loans, present(loans, _NUMERIC_CANDIDATES), LABEL).select("feature", "correlation")
 
 
 def _cleaned_once(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

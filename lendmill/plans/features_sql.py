@@ -59,7 +59,9 @@ SELECTED_FEATURE_CORRELATIONS = f"""
     SELECT feature_set, a.feature AS feature_a, b.feature AS feature_b, corr(a.number, b.number) AS correlation
     FROM chosen a JOIN chosen b USING (feature_set, rid) GROUP BY feature_set, a.feature, b.feature"""
 
-_ENCODED = ("debt_settlement_flag_binary", "term_binary", "purpose_encoded", "hardship_flag_binary", "pymnt_plan_binary")
+_ENCODED = (
+    "debt_settlement_flag_binary", "term_binary", "purpose_encoded", "hardship_flag_binary", "pymnt_plan_binary",
+)
 
 ENCODE_MODEL_FEATURES = f"""
     WITH {_ENCODING}
@@ -83,7 +85,8 @@ TARGET_ENCODE_OUT_OF_TIME = """
     SELECT id, purpose, n IS NOT NULL AS seen,
         (coalesce(n_bad, 0) + 0.2 * (SELECT avg(bad) FROM training)) / (coalesce(n, 0) + 0.2) AS purpose_encoded
     FROM loan_data
-    LEFT JOIN (SELECT purpose, count(*) AS n, sum(bad)::bigint AS n_bad FROM training GROUP BY purpose) USING (purpose)"""
+    LEFT JOIN (SELECT purpose, count(*) AS n, sum(bad)::bigint AS n_bad FROM training GROUP BY purpose)
+        USING (purpose)"""
 
 
 def _by_frequency(column: str) -> str:

@@ -11,7 +11,7 @@ from lendmill.operators.profiling import describe_finite, melt
 from lendmill.operators.scoring import with_loan_columns
 from lendmill.plans.scoring import current_model
 from lendmill.plans.working_copy import working_store
-from lendmill.schema import FEATURES
+from lendmill.schema import FEATURES, one_row
 from lendmill.sources.tables import read_table
 from lendmill.sources.workspace import new_folder, pin
 
@@ -36,7 +36,7 @@ def approval_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = _decided_loans(spark, data_dir).withColumn("all", F.lit(None).cast("string"))
     cells = melt(loans, [*DASHBOARD_DIMENSIONS, "all"], keep=["decision", "loan_amnt"])
     # A cell without a decision counts nowhere, but gives the total its row even when there are no loans.
-    total_line = spark.range(1).select(F.lit("all").alias("column_name"))
+    total_line = one_row(spark).select(F.lit("all").alias("column_name"))
     counts = {name: F.count_if(F.col("decision") == name) for name in ("approved", "declined", "undecided")}
     approved_amount = F.when(F.col("decision") == "approved", finite_or_null(F.col("loan_amnt")))
     return (

@@ -20,7 +20,7 @@ from lendmill.sources.topics import FolderTopic
 from lendmill.sources.workspace import new_folder
 from lendmill.streaming.service import run_scoring
 
-# The time with which batch runs stamp their predictions unless they are given one.
+# The time with which ``append_predictions`` stamps its rows unless it is given one.
 DEFAULT_RUN_TIME = datetime(2025, 11, 15, tzinfo=UTC)
 
 
@@ -57,12 +57,15 @@ def publish_loan_requests(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def score_request_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_at: datetime | None = None
 ) -> DataFrame:
-    """One scoring run over all request messages: score their loans, log the decisions, refresh the report."""
+    """One scoring run over all request messages: score their loans, log the decisions, refresh the report.
+
+    Decisions are stamped with ``run_at``, by default the present. To finish a failed run, give its time again.
+    """
     store = working_store(spark, data_dir, output_dir or new_folder(spark, "scoring-run"), changing="pred_loan_data")
     requests = requests_with_id(read_table(spark, data_dir, "loan_requests"))
-    return run_scoring(requests, store, current_model(spark, data_dir), run_at).scores
+    return run_scoring(requests, store, current_model(spark, data_dir), run_at or datetime.now(UTC)).scores
 
 
 def shadow_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

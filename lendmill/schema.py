@@ -157,6 +157,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema])
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, from which to select constants."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with ``schema`` and no rows."""
     return spark.range(0).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema])

@@ -18,6 +18,8 @@ from lendmill.sources.tables import SCHEMAS, table_path
 REPORT = StructType(
     [*LOAN_DATA, StructField("prediction_id", LongType()), PREDICTION_LOG["prediction"], PREDICTION_LOG["created_at"]]
 )
+
+# The report's name as a folder, and as a materialized view in the database.
 REPORT_FOLDER = "loans_with_predictions"
 REPORT_VIEW = "loan_data_with_predictions_mv"
 
@@ -89,6 +91,9 @@ class DatabaseStore:
     The log's id must be generated by the database. ``properties`` are the JDBC options, such as user and
     password. ``refresh_statements`` run in one transaction. Reads are split by id range, and reads and
     writes use at most ``connections`` connections.
+
+    Each task appends in a transaction of its own. If its executor is lost just after the commit, Spark runs it
+    again: the log then has equal decisions twice, which does not change the report.
     """
 
     def __init__(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendmill.operators.ordering import place_in_partition
 from lendmill.schema import LOAN_REQUESTS, conform, empty_table
 from lendmill.sources.folders import Folder
 
@@ -15,9 +16,6 @@ from lendmill.sources.folders import Folder
 MAX_BYTES_PER_BATCH = 64 * 2**30
 MAX_MESSAGES_PER_BATCH = 100_000_000
 
-# ``monotonically_increasing_id`` keeps a row's position within its partition in these bits.
-_POSITION_BITS = 2**33 - 1
-
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file, or the present and future files of a folder, as a stream."""
@@ -49,14 +47,16 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reading = {"subscribe": self.name, "startingOffsets": "earliest", "maxOffsetsPerTrigger": MAX_MESSAGES_PER_BATCH}
-        return from_kafka_records(spark.readStream.format("kafka").options(**self._options(reading)).load())
+        options = self._options(
+            subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=MAX_MESSAGES_PER_BATCH
+        )
+        return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
     def publish(self, payloads: DataFrame) -> None:
         records = payloads.select(F.encode("payload", "UTF-8").alias("value"))
-        records.write.format("kafka").options(**self._options({"topic": self.name})).save()
+        records.write.save(format="kafka", **self._options(topic=self.name))
 
-    def _options(self, defaults: Mapping[str, str | int]) -> dict[str, str | int]:
+    def _options(self, **defaults: str | int) -> dict[str, str | int]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
@@ -79,7 +79,7 @@ class FolderTopic:
         """Append one message per ``payload``. Each task writes to a topic partition of its own."""
         first_offset = self.read(payloads.sparkSession).agg(F.max("msg_offset") + 1).first()[0] or 0
         envelope = {
-            "msg_offset": F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS) + first_offset,
+            "msg_offset": place_in_partition() + first_offset,
             "msg_partition": F.spark_partition_id(),
             "sent_at": F.current_timestamp(),
         }

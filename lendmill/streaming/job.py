@@ -8,6 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lendmill.sources.workspace import is_local
+
 # Used unless the session has its own values: state lives off the heap, and a commit uploads only changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,6 +19,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# State keeps its first number of partitions for good, and a cluster may grow after the stream has started.
+MIN_CLUSTER_PARTITIONS = 200
+
 
 class Sink(Protocol):
     def holds(self, batch: int) -> bool:
@@ -52,7 +57,7 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress, with a batch ``every`` interval or else until the input runs out."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._write)
-        with _defaults(self.stream.sparkSession, STATE_SETTINGS):
+        with _state_defaults(self.stream.sparkSession):
             return start_writer(writer, self.folder, every)
 
     def catch_up(self) -> DataFrame:
@@ -79,8 +84,10 @@ def start_writer(writer: DataStreamWriter, folder: str, every: str | None) -> St
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply unset settings for a moment; a stream copies the session's settings when it starts."""
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else MIN_CLUSTER_PARTITIONS)
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

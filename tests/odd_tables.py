@@ -14,6 +14,7 @@ ODD_NUMBERS = [
     "٣", ".", "-", "1e", "1e39", "1e400", "2147483648", "-2147483649", " 7 ", "+7", "-0.9", "7.", ".5", "1.2E1",
     "2147483647.5", "-2147483648", "000000000012",
 ]
+ODD_AMOUNTS = [1000, 999.9, -2.5, 2.0**63, -(2.0**31)]
 ODD_MONTHS = [
     "DEC-2017", "jan-2018", "Jan-0001", "Jan-0000", "Dec-15", "2015-06-01", " Dec-2015", "Dec-2015\n", "Sept-2015",
     "Xyz-2015", "Dec-20155", "",
@@ -82,7 +83,7 @@ def _loan(rng, loan_id):
         schema.LABEL: rng.choice([1, 1, 1, 0, 0, 2, None]),
         "dti": rng.choice([0, 10, 10, 20, 20, 30, 1e5, -1e5]),
         "int_rate": 0.1,
-        "loan_amnt": rng.choice([1000, 999.9, -2.5, 2.0**63, -(2.0**31)]) if loan_id == 1 else rng.randint(1, 9) * 500.5,
+        "loan_amnt": rng.choice(ODD_AMOUNTS) if loan_id == 1 else rng.randint(1, 9) * 500.5,
         "term": rng.choice([SHORT_TERM, SHORT_TERM, LONG_TERM, LONG_TERM, "36 months", "", None]),
         "purpose": rng.choice([*ODD_TEXTS, None]),
         "pymnt_plan": None if rng.random() < 0.1 else "n",

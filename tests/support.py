@@ -92,6 +92,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def session_with(spark, settings):
+    """A session beside ``spark`` in which some settings differ."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def frame(spark, table, rows):
     """Rows of one of the input tables as a DataFrame."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, ARROW_SCHEMAS[table]))

@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from lendmill.operators.imputation import group_modes
 from lendmill.operators.joins import id_filter, join_dimension, join_lookup, size_in_bytes
 from tests.odd_tables import ODD_TEXTS
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, session_with
 
 
 @pytest.fixture
 def session(spark):
     """A session that broadcasts only what it is told to."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0])

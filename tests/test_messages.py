@@ -10,7 +10,7 @@ from lendmill.operators.messages import decode_requests
 from lendmill.plans.scoring import publish_loan_requests
 from lendmill.sources.topics import FolderTopic, from_kafka_records
 from tests.odd_tables import ODD_PAYLOADS, ODD_TEXTS
-from tests.support import at, loan, rows_of, write_tables
+from tests.support import at, loan, rows_of, session_with, write_tables
 
 TRICKY_PAYLOADS = [
     '{"id": 5, "loan_amnt": 1200, "purpose": "car"}',
@@ -21,8 +21,8 @@ TRICKY_PAYLOADS = [
     '{"id": 1, "id": 2}', '{"id": 1, "id": null}', '{"id": "x", "id": 3}', '{"\\u0069d": 4}', '{"id": -0}',
     '{"id": 1,}', "{'id': 1}", "{id: 1}", '{"id": NaN}', '{"id": 1, "x": Infinity}', '{"id": +1}', '{"id": 1 /**/}',
     '{"id": true}', '{"id": [1]}', '{"id": {"id": 1}}', '{"id": 1, "purpose": "a\tb"}', '{"id": 1, "purpose": ["a"]}',
-    '{"id": 1}, {"id": 2}', '{"id": 1},{"marker":true}]}', '{"id": 1}]', '{"s_id": 1}', '﻿{"id": 1}', '"id"', "7",
-    '{"id": 1, "purpose": "s_s_"}', json.dumps({"id": 1, "purpose": '"\\' * 50_000}),
+    '{"id": 1}, {"id": 2}', '{"id": 1},{"marker":true}]}', '{"id": 1}]', '{"s_id": 1}', '\ufeff{"id": 1}',
+    '"id"', "7", '{"id": 1, "purpose": "s_s_"}', json.dumps({"id": 1, "purpose": '"\\' * 50_000}),
 ]
 
 
@@ -54,8 +54,7 @@ def corrupted(payload, rng):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_decoding_agrees_with_a_strict_parser(spark, ansi):
-    session = spark.newSession()
-    session.conf.set("spark.sql.ansi.enabled", ansi)
+    session = session_with(spark, {"spark.sql.ansi.enabled": ansi})
     rng = random.Random(1)
     payloads = {*ODD_PAYLOADS, *TRICKY_PAYLOADS}
     payloads |= {corrupted(payload, rng) for payload in TRICKY_PAYLOADS[:-1] for _ in range(600)}

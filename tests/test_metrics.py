@@ -50,7 +50,8 @@ def test_correlations_survive_large_offsets_and_constants(spark):
     columns = {"x": x, "far": 1e9 + x + noise, "constant": np.full(500, 0.1)}
     rows = spark.createDataFrame(np.column_stack(list(columns.values())).tolist(), list(columns))
     expected = {"x": 1.0, "far": np.corrcoef(x, columns["far"])[0, 1], "constant": None}
-    matrix = {(cell.column_a, cell.column_b): cell.correlation for cell in correlation_matrix(rows, rows.columns).collect()}
+    cells = correlation_matrix(rows, rows.columns).collect()
+    matrix = {(cell.column_a, cell.column_b): cell.correlation for cell in cells}
     assert all(matrix[a, b] == matrix[b, a] for a in columns for b in columns)
     assert {name: matrix["x", name] for name in columns} == pytest.approx(expected, abs=1e-12)
     with_target = target_correlations(rows, ["far", "constant"], "x").select("feature", "correlation")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from lendmill.operators.ordering import BLOCK, in_blocks, lower_medians, number_rows
 from lendmill.operators.predictions import unserved_requests
-from tests.support import at, frame, log_row, rows_of
+from tests.support import at, frame, log_row, rows_of, session_with
+
+COLUMNS = "id bigint, name string, value int"
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +26,7 @@ def values():
 
 @pytest.fixture(scope="module")
 def rows(spark, values):
-    return spark.createDataFrame(values, "id bigint, name string, value int")
+    return spark.createDataFrame(values, COLUMNS)
 
 
 def test_a_large_group_is_cut_into_several_blocks(rows):
@@ -32,8 +34,10 @@ def test_a_large_group_is_cut_into_several_blocks(rows):
     assert blocks.count() > 1
 
 
+@pytest.mark.parametrize("blocks", [1, 7])
 @pytest.mark.parametrize("within", [[], ["name"]])
-def test_numbering_equals_a_window(rows, within):
+def test_numbering_equals_a_window(spark, values, within, blocks):
+    rows = session_with(spark, {"spark.sql.shuffle.partitions": blocks}).createDataFrame(values, COLUMNS)
     order = [F.desc("value"), "id"]
     expected = rows.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy(*order)) + 2**40)
     assert rows_of(number_rows(rows, "place", order, within, start=2**40 + 1)) == rows_of(expected)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.parsing import all_numbers, known_number, parse_month, parse_number, plain_or_missing
 from tests.odd_tables import ODD_MONTHS, ODD_NUMBERS
+from tests.support import session_with
 
 SHORT_TEXTS = ["".join(letters) for size in range(1, 5) for letters in itertools.product("07.e-+ ;", repeat=size)]
 TEXTS = [None, *ODD_NUMBERS, *SHORT_TEXTS, "3.4028235e38", "3.5e38", "999999999.9", "1" * 30_000, "0." + "3" * 30_000]
@@ -28,9 +29,7 @@ def expected_number(text, data_type):
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def session(request, spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.ansi.enabled", request.param)
-    return session
+    return session_with(spark, {"spark.sql.ansi.enabled": request.param})
 
 
 @pytest.mark.parametrize("data_type", ["double", "float", "int"])
@@ -63,4 +62,5 @@ def test_only_exact_month_texts_become_dates(session):
     valid |= {"DEC-2017": date(2017, 12, 1), "jan-2018": date(2018, 1, 1), "Jan-0001": date(1, 1, 1)}
     texts = [*valid, *ODD_MONTHS, "ſep-2015", "Dec-٢٠١٥", None]
     months = session.createDataFrame([(text,) for text in texts], "text string")
-    assert dict(months.select("text", parse_month(F.col("text"))).collect()) == {text: valid.get(text) for text in texts}
+    parsed = months.select("text", parse_month(F.col("text")))
+    assert dict(parsed.collect()) == {text: valid.get(text) for text in texts}

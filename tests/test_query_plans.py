@@ -6,7 +6,7 @@ import pytest
 
 from lendmill.plans import cleaning, evaluation, exploration, features, reporting, scoring
 from lendmill.schema import CLEANED_COLUMNS
-from tests.support import physical_plan
+from tests.support import physical_plan, session_with
 
 # The JVM does not compile a method of more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -19,10 +19,7 @@ def shuffles(rows):
 @pytest.fixture
 def session(spark):
     """A session that plans as if no table were small."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
+    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
 
 
 @pytest.mark.parametrize(
@@ -37,6 +34,7 @@ def session(spark):
         (exploration.portfolio_risk_by_region, 1),
         (exploration.feature_correlation_matrix, 1),
         (evaluation.compare_model_versions, 1),
+        (exploration.leakage_plot_sample, 1),
     ],
 )
 def test_jobs_shuffle_no_more_than_they_must(session, sample_dir, job, expected):

@@ -22,6 +22,7 @@ from lendmill.streaming.service import start_service
 from tests.support import (
     add_file,
     assert_same_rows,
+    at,
     frame,
     loan,
     message,
@@ -133,10 +134,10 @@ def test_only_a_name_is_accepted_as_the_view():
 
 def test_a_batch_run_logs_its_scores_and_refreshes_the_report(spark, odd_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "lendmill")
-    scores = scoring.score_request_batch(spark, odd_dir, str(tmp_path))
+    scores = scoring.score_request_batch(spark, odd_dir, str(tmp_path), run_at=at(days=7))
     expected = rows_of(scores.selectExpr("loan_data_id", "string(prediction)"))
     report = working_store(spark, odd_dir, str(tmp_path)).report()
-    assert rows_of(report.where(report.created_at == scoring.DEFAULT_RUN_TIME).select("id", "prediction")) == expected
+    assert rows_of(report.where(report.created_at == at(days=7)).select("id", "prediction")) == expected
     assert f"ids read, {len(expected)} loans scored" in caplog.text
 
 

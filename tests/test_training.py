@@ -268,7 +268,8 @@ def test_one_outcome_alone_gives_no_model(spark, only_good_dir, job):
 
 
 def test_reports_keep_their_lines_without_a_model(spark, empty_dir):
-    assert rows_of(training.compare_classifiers(spark, empty_dir)) == [(name, 0, 0, 0, None) for name in sorted(CLASSIFIERS)]
+    compared = rows_of(training.compare_classifiers(spark, empty_dir))
+    assert compared == [(name, 0, 0, 0, None) for name in sorted(CLASSIFIERS)]
     built = rows_of(training.build_model_from_raw(spark, empty_dir))
     assert built == [("after_2018", 0, 0, 0, None), ("before_2018", 0, 0, 0, None)]
 
