@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Recording the Python call site of every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With these two, generated code is compiled once and not again for every stream and scoring run.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
