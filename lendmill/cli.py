@@ -80,7 +80,8 @@ def _store(spark: SparkSession, arguments: Namespace) -> LoanStore:
     if arguments.store:
         return FolderStore.open(spark, arguments.store)
     credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return DatabaseStore(spark, arguments.jdbc, credentials, [refresh_view_statement(arguments.view)])
+    properties = {"driver": arguments.jdbc_class, **credentials}
+    return DatabaseStore(spark, arguments.jdbc, properties, [refresh_view_statement(arguments.view)])
 
 
 def _topic(arguments: Namespace) -> FolderTopic | KafkaTopic:
@@ -138,6 +139,7 @@ def _store_options() -> ArgumentParser:
     place = options.add_mutually_exclusive_group(required=True)
     place.add_argument("--jdbc", metavar="URL", help="database of the loan table and the prediction log")
     place.add_argument("--store", help="folder that holds them as Parquet instead")
+    options.add_argument("--jdbc-class", default="org.postgresql.Driver", help="class that connects to the database")
     options.add_argument("--view", default=REPORT_VIEW, help="the database's materialized view for reporting")
     return options
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import closing
 from typing import Protocol
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -123,11 +124,7 @@ class DatabaseStore:
         self._append(conform(entries, PREDICTION_LOG[1:]), "pred_loan_data")
 
     def refresh_report(self) -> None:
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self._properties.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in self._refresh_statements:
@@ -137,6 +134,16 @@ class DatabaseStore:
                 connection.rollback()
                 raise
 
+    def _connect(self) -> JavaObject:
+        """A connection for statements that read and write no rows, which Spark's JDBC source cannot run."""
+        jvm = self._spark._jvm
+        if "driver" in self._properties:
+            # Java does not find a class from ``--packages`` or ``--jars`` until Spark has registered it.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self._properties["driver"])
+        properties = jvm.java.util.Properties()
+        properties.putAll(self._properties)
+        return jvm.java.sql.DriverManager.getConnection(self._url, properties)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         # Without a fetch size, PostgreSQL sends each task its whole result at once.
         options = {"url": self._url, "fetchsize": "10000", **self._properties}

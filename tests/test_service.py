@@ -33,6 +33,7 @@ from tests.support import (
 )
 
 LOANS = [loan(1, dti=5), loan(2, dti=50), loan(3, dti=None)]
+DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 # Derby has no materialized views, so a table is emptied and filled instead.
 REBUILD_REPORT = ["DELETE FROM report", "INSERT INTO report SELECT DISTINCT loan_data_id FROM pred_loan_data"]
@@ -60,7 +61,7 @@ def store(request, spark, tmp_path):
     if request.param == "folders":
         store = FolderStore.open(spark, str(tmp_path / "store"))
     else:
-        store = DatabaseStore(spark, request.getfixturevalue("database"), refresh_statements=REBUILD_REPORT)
+        store = DatabaseStore(spark, request.getfixturevalue("database"), DERBY, REBUILD_REPORT)
     store.append_loans(frame(spark, "loan_data", LOANS))
     return store
 
