@@ -21,7 +21,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """A Parquet file, or the present and future files of a folder, as a stream."""
     # The file source refuses a path that is a single file, but takes a pattern that matches only that file.
     pattern = re.sub(r"(\w)/*\Z", r"[\1]", path)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
+    # By default it would also skip, without a word, a restored file that is a week older than the newest.
+    reader = spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")
+    return reader.schema(schema).parquet(pattern)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # No test runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # Small inputs would otherwise collapse into one partition, and nothing would cross a boundary.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,6 +1,7 @@
 """Stream jobs give the result of one uninterrupted run, however their input is cut and wherever they fail."""
 
 import json
+import os
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -118,6 +119,14 @@ def test_replaying_again_adds_nothing(spark, odd_dir, tmp_path):
     assert sorted(path.name for path in (tmp_path / "table").iterdir()) == ["batch=0", "batch=1"]
 
 
+def test_a_restored_file_is_read_however_old_it_is(spark, tmp_path):
+    topic = FolderTopic(add_file(tmp_path, "loan_requests", [message(0, REQUEST)]))
+    progress_job(topic.stream(spark), str(tmp_path / "job")).catch_up()
+    add_file(tmp_path, "loan_requests", [message(1, REQUEST)])
+    os.utime(f"{topic.path}/{max(os.listdir(topic.path))}", (1, 1))
+    assert progress_job(topic.stream(spark), str(tmp_path / "job")).catch_up().first().n_messages == 2
+
+
 def test_a_storm_of_redeliveries_is_not_shuffled(spark, tmp_path):
     topic = FolderTopic(add_file(tmp_path, "loan_requests", [message(0, REQUEST), message(1, None)] * 15_000))
     job = parsing_job(topic.stream(spark), str(tmp_path / "job"))
