@@ -1,4 +1,8 @@
-"""One logistic regression per segment of the loans. Each fit is a distributed job; several run at once."""
+"""One logistic regression per segment of the loans. Each fit is a distributed job; several run at once.
+
+This suits a modest number of segments of any size, such as regions or years: no segment has to fit one task,
+but each costs a fit of its own.
+"""
 
 from collections.abc import Mapping
 

@@ -33,9 +33,11 @@ class BatchTable:
         return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
 
     def holds(self, batch: int) -> bool:
+        """Whether the batch has been written."""
         return Folder(self._spark, self._folder(batch)).exists()
 
     def size(self, batch: int) -> int:
+        """The bytes in a written batch."""
         return Folder(self._spark, self._folder(batch)).size()
 
     def write(self, rows: DataFrame, batch: int) -> None:
@@ -75,6 +77,7 @@ class SnapshotTable:
         self._versions.discard_before(previous)
 
     def read(self) -> DataFrame:
+        """The newest complete version; no rows before the first."""
         return self._versions.read(self._versions.batches()[-1:])
 
 
@@ -91,6 +94,7 @@ class KeyedTable:
         self._keys = keys
 
     def holds(self, batch: int) -> bool:
+        """Whether the batch has been written, merged or not."""
         merged, pending = self._current()
         return batch <= max(merged + pending, default=-1)
 
@@ -109,6 +113,7 @@ class KeyedTable:
             self._changes.discard_before(pending[0])
 
     def read(self) -> DataFrame:
+        """Each key's newest row. While the pending changes are small, the stored rows are not shuffled."""
         merged, pending = self._current()
         stored = self._merged.read(merged)
         if not pending:

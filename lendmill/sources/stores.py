@@ -26,6 +26,8 @@ REPORT_VIEW = "loan_data_with_predictions_mv"
 
 
 class LoanStore(Protocol):
+    """What loading and scoring need of the place where the tables are kept."""
+
     def loans(self) -> DataFrame:
         """The loan table, in its declared schema."""
 

@@ -49,12 +49,14 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages as a stream, which without saved progress begins at the oldest."""
         options = self._options(
             subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=MAX_MESSAGES_PER_BATCH
         )
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
     def publish(self, payloads: DataFrame) -> None:
+        """Send one UTF-8 message per ``payload``."""
         records = payloads.select(F.encode("payload", "UTF-8").alias("value"))
         records.write.save(format="kafka", **self._options(topic=self.name))
 
@@ -69,6 +71,7 @@ class FolderTopic:
     path: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The present and future messages as a stream."""
         return stream_parquet(spark, self.path, LOAN_REQUESTS)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -24,6 +24,8 @@ MIN_CLUSTER_PARTITIONS = 200
 
 
 class Sink(Protocol):
+    """A table that remembers which batches of a stream it has been given."""
+
     def holds(self, batch: int) -> bool:
         """Whether the batch has been written completely."""
 
