@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.mapping import look_up
 from lendmill.functions.sqltext import quoted
-from lendmill.sources.workspace import pin
+from lendmill.sources.workspace import pin, pin_columnar
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_INLINED_ROWS = 64
@@ -50,14 +50,24 @@ def join_lookup(
     return hot_rows.unionByName(rows.join(hot, is_hot, "left_anti").join(lookup, key, "left"))
 
 
-def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, max_inlined: int = MAX_INLINED_ROWS) -> DataFrame:
+def join_dimension(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    max_inlined: int = MAX_INLINED_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """``join_lookup`` for a text key that usually has a few dozen values, such as a state or a category.
 
     Up to ``max_inlined`` entries become constants of the plan, which then needs no join at all.
     """
     entries = dimension.take(max_inlined + 1)
     if len(entries) > max_inlined:
-        return join_lookup(rows, pin(dimension), key)
+        dimension = pin(dimension)
+        if size_in_bytes(dimension) > max_broadcast_bytes:
+            # Such a join reads its rows three times, which would multiply when several columns are looked up.
+            rows = pin_columnar(rows)
+        return join_lookup(rows, dimension, key, max_broadcast_bytes)
     keyed = {entry[key]: entry for entry in entries if entry[key] is not None}
     return rows.withColumns(
         {

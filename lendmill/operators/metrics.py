@@ -41,6 +41,7 @@ def exact_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFram
     from its place. The line is cut into even blocks, so neither a group nor a tie has to fit one task.
     """
     sides = F.when(is_good(), F.lit([0])).otherwise(F.lit([-1, 1]))
+    # Equal entries are ordered by the partition that they come from, so that a cut can fall between them.
     entries = scored.select(*by, score, F.explode(sides).alias("side"), F.spark_partition_id().alias("origin"))
     good = F.col("side") == 0
     blocks = (

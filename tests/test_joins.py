@@ -37,6 +37,16 @@ def test_dimension_equals_a_left_join(session, keys, max_inlined):
     assert (joined.dtypes, rows_of(joined)) == (expected.dtypes, rows_of(expected))
 
 
+def test_a_chain_of_large_dimensions_does_not_multiply_its_scans(session):
+    rows, scans = session.range(20).selectExpr("string(id) AS key"), set()
+    for name in ("first", "second", "third"):
+        dimension = session.range(10).selectExpr("string(id) AS key", f"id AS {name}")
+        rows = join_dimension(rows, dimension, "key", max_inlined=2, max_broadcast_bytes=0)
+        scans.add(physical_plan(rows).count("Scan"))
+    assert len(scans) == 1
+    assert set(rows_of(rows)) == {(str(number), *[number if number < 10 else None] * 3) for number in range(20)}
+
+
 @pytest.mark.parametrize(
     ("limits", "operator"),
     [

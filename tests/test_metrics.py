@@ -22,6 +22,7 @@ def groups():
         "crowded": [(0.3 + 1e-9 * rng.gauss(label, 1), label) for label in labels[:200]],
         "extreme": [(1e6 + rng.gauss(label, 1), label) for label in labels[:200]],
         None: [(1.0, 0), (1.0 + 1e-12, 1)],
+        "signed zeros": [(-0.0, 0), (0.0, 1), (0.0, 0)],
         "only good": [(0.0, 1), (1.0, 1)],
     }
 
