@@ -14,6 +14,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """``wanted``, lengthened until it differs from all the ``taken`` column names in more than case."""
+    folded = {name.lower() for name in taken}
+    while wanted.lower() in folded:
+        wanted += "_"
+    return wanted
+
+
 def text_literal(text: str) -> str:
     """A text as an SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,9 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lendmill.functions.mapping import look_up
-from lendmill.functions.sqltext import quoted
+from lendmill.functions.sqltext import quoted, unused_name
 from lendmill.sources.workspace import pin, pin_columnar
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -16,12 +17,22 @@ HOT_KEYS = 20_000
 
 
 def size_in_bytes(rows: DataFrame) -> int:
-    """The memory that rows of numbers and text need: a word per row and per value, plus the texts."""
-    text_bytes = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (1 + len(rows.columns))}L", *text_bytes])
+    """The memory that rows need: a word per row and per value, nested ones included, plus texts and bytes."""
+    row_bytes = " + ".join(["8L", *(_value_bytes(quoted(field.name), field.dataType) for field in rows.schema)])
     return rows.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
 
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        item_bytes = _value_bytes("item", kind.elementType)
+        return f"8L + coalesce(aggregate({value}, 16L, (total, item) -> total + {item_bytes}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    return "8L"
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast if they are measured to be small; otherwise the join shuffles them."""
     return F.broadcast(rows) if size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows
@@ -42,9 +53,10 @@ def join_lookup(
     """
     if size_in_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, "left")
-    most_used = rows.groupBy(F.col(key).alias("_hot")).count().orderBy(F.desc("count")).limit(hot_keys)
-    hot = broadcast_if_small(pin(most_used.select("_hot")))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    hot_key = unused_name("_hot", [*rows.columns, *lookup.columns])
+    most_used = rows.groupBy(F.col(key).alias(hot_key)).count().orderBy(F.desc("count")).limit(hot_keys)
+    hot = broadcast_if_small(pin(most_used.select(hot_key)))
+    is_hot = F.col(key).eqNullSafe(F.col(hot_key))
     hot_entries = broadcast_if_small(pin(lookup.join(hot, is_hot, "left_semi")))
     hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_entries, key, "left")
     return hot_rows.unionByName(rows.join(hot, is_hot, "left_anti").join(lookup, key, "left"))

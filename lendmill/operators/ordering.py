@@ -57,6 +57,21 @@ def number_rows(
     return _join_pieces(placed, shifts, within).select(*rows.columns, number.alias(name))
 
 
+def sum_before(
+    rows: DataFrame, name: str, amount: str, order: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the bigint column ``name``: the total ``amount`` of the group's rows that come earlier along ``order``.
+
+    Rows that tie are taken one after the other. Neither ``amount`` nor the ``within`` columns may be null.
+    """
+    placed = pin(in_line(rows, *within, *order))
+    pieces = placed.groupBy(BLOCK, *within).agg(F.sum(amount).alias("_size"))
+    shifts = pieces.select(BLOCK, *within, sum_of_earlier_blocks("_size", within).alias("_shift"))
+    so_far = Window.partitionBy(BLOCK, *within).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_shift") + F.sum(amount).over(so_far) - F.col(amount)
+    return _join_pieces(placed, shifts, within).select(*rows.columns, total.alias(name))
+
+
 def lower_medians(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
     """The exact lower ``median`` of the non-null values of each group that has some.
 

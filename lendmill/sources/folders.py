@@ -17,6 +17,10 @@ class Folder:
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
 
+    def uri(self) -> str:
+        """The path in full, with its file system's scheme."""
+        return self._location.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -41,20 +45,33 @@ class Folder:
 
 
 class Draft(Folder):
-    """A new hidden folder beside ``path`` in which output is prepared.
+    """A new folder beside ``path``, by default a hidden one, in which output is prepared.
 
     Only a folder that began as a draft of this process can be removed, so no existing data ever is.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, prefix: str = "_draft"):
         parent = posixpath.dirname(path.rstrip("/"))
-        super().__init__(spark, posixpath.join(parent, f"_draft-{uuid.uuid4().hex}"))
+        super().__init__(spark, posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}"))
 
     def remove(self) -> None:
         """Remove the draft, wherever it has been moved to."""
         self._files.delete(self._location, True)
 
 
+class Checkpoint:
+    """A new reliable checkpoint of some rows, which lies in a folder of its own."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows.checkpoint()
+
+    def remove(self) -> None:
+        """Remove the checkpoint's folder; its rows can no longer be read."""
+        path = self.rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        folder = Folder(self.rows.sparkSession, path)
+        folder._files.delete(folder._location, True)
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Refuse to go on if one of the outputs exists already."""
     for path in paths:

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmill.sources.folders import Checkpoint, Draft
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_open_scratch: ContextVar["Scratch | None"] = ContextVar("open_scratch", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -32,11 +39,63 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them, partition by partition, in a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    checkpoint = Checkpoint(rows)
+    if scratch := _open_scratch.get():
+        scratch.folders[checkpoint.rows] = checkpoint
+    return checkpoint.rows
 
 
 def pin_columnar(rows: DataFrame) -> DataFrame:
     """Like ``pin``, but as Parquet: for large tables of which each later step reads only some columns."""
-    path = new_folder(rows.sparkSession, "pinned")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Draft(spark, new_folder(spark, "pinned"), prefix="pinned")
+    try:
+        rows.write.parquet(folder.path, compression="zstd")
+    except Exception:
+        folder.remove()
+        raise
+    pinned = spark.read.schema(rows.schema).parquet(folder.path)
+    if scratch := _open_scratch.get():
+        scratch.folders[pinned] = folder
+    return pinned
+
+
+class Scratch:
+    """A block of work whose pinned tables are removed when it ends: ``with Scratch() as scratch: ...``.
+
+    It covers whatever the block's thread pins, directly or through other operators, and nothing else.
+    """
+
+    def __enter__(self) -> "Scratch":
+        self.folders: dict[DataFrame, Checkpoint | Draft] = {}
+        self._outer = _open_scratch.get()
+        _open_scratch.set(self)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        _open_scratch.set(self._outer)
+        self.release(*self.folders)
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """``pin_columnar``, after which Spark frees the shuffle files at once instead of at some later collection."""
+        settings = rows.sparkSession.conf
+        before = settings.get(SHUFFLE_CLEANUP)
+        settings.set(SHUFFLE_CLEANUP, "true")
+        try:
+            return pin_columnar(rows)
+        finally:
+            settings.set(SHUFFLE_CLEANUP, before)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Pin a result that outlives the block. It passes to the enclosing block, if there is one."""
+        pinned = self.pin(rows)
+        folder = self.folders.pop(pinned)
+        if self._outer:
+            self._outer.folders[pinned] = folder
+        return pinned
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove those of the tables that were pinned in this block, without waiting for its end."""
+        for table in tables:
+            if folder := self.folders.pop(table, None):
+                folder.remove()
