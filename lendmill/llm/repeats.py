@@ -26,12 +26,13 @@ def in_order(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
 
 
 def distinct_texts(documents: DataFrame) -> DataFrame:
-    """For each distinct text its ``digest``, its smallest ``first_id``, its ``n_rows`` and its ``place``.
+    """For each distinct text: its ``digest``, its smallest ``first_id``, its ``n_rows`` and its ``place``.
 
-    Places rise with ``first_id``; null comes last, and texts that share an id go by their digests.
+    Places rise with ``first_id``; null comes last, and texts that share an id go by their digests. ``n_ids`` is
+    less than ``n_rows`` if some row is repeated.
     """
-    texts = documents.groupBy(text_digest().alias("digest"))
-    catalog = texts.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    texts = documents.groupBy(text_digest().alias("digest"), "doc_id").count().groupBy("digest")
+    catalog = texts.agg(F.min("doc_id").alias("first_id"), F.sum("count").alias("n_rows"), F.count("*").alias("n_ids"))
     return in_order(catalog, "place", F.col("first_id").asc_nulls_last(), "digest")
 
 
@@ -70,13 +71,18 @@ def marked_texts(documents: DataFrame, catalog: DataFrame, marks: DataFrame) ->
     """Once for each distinct text that has shared marks: the ``text``, its first ``doc_id``, ``place`` and ``marks``."""
     rows = documents.select("doc_id", "text")
     marked = columns.add_looked_up(rows, F.xxhash64("text"), marks, lambda entry: {"marks": entry["marks"]})
-    placed = columns.add_looked_up(
-        marked.where(F.col("marks").isNotNull()),
-        text_digest(),
-        catalog.select("digest", "first_id", "place"),
-        lambda entry: {"place": F.when(F.col("doc_id").eqNullSafe(entry["first_id"]), entry["place"])},
-    )
-    return placed.where(F.col("place").isNotNull()).dropDuplicates(["place"])
+    has_repeated_rows = F.col("n_ids") < F.col("n_rows")
+
+    def placing(entry: Column) -> dict[str, Column]:
+        is_first = F.col("doc_id").eqNullSafe(entry["first_id"])
+        return {"place": F.when(is_first, entry["place"]), "repeated": entry["repeated"]}
+
+    places = catalog.select("digest", "first_id", "place", has_repeated_rows.alias("repeated"))
+    placed = columns.add_looked_up(marked.where(F.col("marks").isNotNull()), text_digest(), places, placing)
+    firsts = placed.where(F.col("place").isNotNull())
+    if not catalog.where(has_repeated_rows).isEmpty():
+        firsts = firsts.where(~F.col("repeated")).union(firsts.where("repeated").dropDuplicates(["place"]))
+    return firsts.drop("repeated")
 
 
 def findings_by_digest(catalog: DataFrame, findings: DataFrame) -> DataFrame:

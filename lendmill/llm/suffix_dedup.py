@@ -14,7 +14,7 @@ are equal is always decided by comparing them.
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from lendmill.sources.workspace import Scratch
 
 MIN_BYTES = 100
 # The most windows in a segment, for each time that texts are cut.
-SEGMENT_WINDOWS = (64, 8)
+SEGMENT_WINDOWS = (64, 16, 4)
 # Prefixes up to this length are sorted by their bytes; longer ones by the ranks of their halves.
 PLAIN_PREFIX_BYTES = 32
 
@@ -92,7 +92,7 @@ def rank_suffixes(segments: DataFrame, depth: int, plain_prefix_bytes: int = PLA
     Returns ``segment``, ``offset``, a ``rank`` that rises with those bytes and is equal where they are, and whether
     the suffix comes ``later`` than another of its rank. Each step sorts the pairs of a position's rank and the rank
     further on, which doubles the length that ranks stand for. Suffixes leave as soon as their rank is known to be
-    unique, so the result lacks most of those; it also lacks those shorter than ``depth``.
+    unique or they have none left to pair with. So the result lacks most unique ones, and all shorter than ``depth``.
     """
     lengths = [depth]
     while lengths[0] > max(plain_prefix_bytes, 1):
@@ -103,20 +103,29 @@ def rank_suffixes(segments: DataFrame, depth: int, plain_prefix_bytes: int = PLA
     needed = [F.sequence(F.lit(shift), F.length(content) - depth + shift) for shift in sorted(shifts)]
     positions = segments.where(F.length(content) >= depth)
     pairs = positions.withColumn("offset", F.explode(F.array_distinct(F.concat(*needed)))).select(
-        content.substr(offset + 1, F.lit(half)).alias("head"),
-        content.substr(offset + 1 + half, F.lit(lengths[0] - half)).alias("tail"),
+        # Spark orders strings by their bytes too, and unlike binary values compares them without a copy.
+        content.substr(offset + 1, F.lit(half)).cast("string").alias("head"),
+        content.substr(offset + 1 + half, F.lit(lengths[0] - half)).cast("string").alias("tail"),
         "segment",
         "offset",
     )
     with Scratch() as scratch:
         ranked = _rerank(pairs, scratch)
-        for step in steps:
-            further_on = Window.partitionBy("segment").orderBy("offset").rangeBetween(step, step)
-            tail = F.max("rank").over(further_on).alias("tail")
-            ranked = _rerank(ranked.select(F.col("rank").alias("head"), tail, "segment", "offset").dropna(), scratch)
+        for step, next_step in zip_longest(steps, steps[1:]):
+            pairs = ranked.select(F.col("rank").alias("head"), _at("rank", step).alias("tail"), "segment", "offset")
+            pairs = pairs.dropna()
+            if next_step:
+                partner = F.coalesce(_at("head", next_step), _at("head", -next_step))
+                pairs = pairs.withColumn("partner", partner).dropna().drop("partner")
+            ranked = _rerank(pairs, scratch)
         return scratch.keep(ranked)
 
 
+def _at(column: str, distance: int) -> Column:
+    """The column's value for the position that lies ``distance`` further on in the segment; null if that has left."""
+    return F.max(column).over(Window.partitionBy("segment").orderBy("offset").rangeBetween(distance, distance))
+
+
 def _rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     """Sort positions by ``head`` and ``tail``; each gets as its ``rank`` the row number of the first that equals it.
 
@@ -124,6 +133,7 @@ def _rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     own, and the runs at the batches' ends, which alone keep their pair, are joined up afterwards.
     """
     ordered = repeats.in_order(pairs, "rank", "head", "tail", "segment", "offset").withColumn("later", F.lit(False))
+    ordered = ordered.withColumns({name: F.col(name).cast("binary") for name, kind in pairs.dtypes if kind == "string"})
 
     def rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
