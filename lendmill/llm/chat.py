@@ -98,7 +98,9 @@ def format_conversations(
         F.length(rendered).alias("n_chars"),
         n_learned.alias("n_learned"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("order", "piece", F.struct("n_chars", "n_learned").alias("layout"))))
+    in_order = F.sort_array(
+        F.collect_list(F.struct("order", "piece", F.struct("n_chars", "n_learned").alias("layout")))
+    )
     parts = _in_parts(pieces, max_part_chars).groupBy("conv_id", "part", "is_whole").agg(in_order.alias("turns"))
     encoded = text_udf(encode_once, "token_ids array<int>, loss_mask array<boolean>")("text", F.col("turns.layout"))
     return columns.add_fields(parts.withColumn("text", F.array_join("turns.piece", "")), encoded).drop("turns")

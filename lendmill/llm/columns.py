@@ -96,7 +96,9 @@ def without_bytes(text: Column, spans: Column) -> Column:
     return bind(text.cast("binary"), rest)
 
 
-def add_fields(rows: DataFrame, value: Column, fields: Callable[[Column], dict[str, Column]] | None = None) -> DataFrame:
+def add_fields(
+    rows: DataFrame, value: Column, fields: Callable[[Column], dict[str, Column]] | None = None
+) -> DataFrame:
     """Compute a struct once and add the columns that ``fields`` derives from it, by default its own fields."""
     name = unused_name("_value", rows.columns)
     rows = rows.withColumn(name, value)

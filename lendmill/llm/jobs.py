@@ -111,7 +111,9 @@ def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return audit_conversations(pin_columnar(format_conversations(turns, tokenizer_file).drop("text")), tokenizer_file)
 
 
-def token_round_trip(documents: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    documents: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write documents as a token folder, and report each one's place, length and checksum as read back from it."""
     spark = documents.sparkSession
     path = output_dir or new_folder(spark, "tokens")

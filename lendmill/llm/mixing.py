@@ -51,7 +51,8 @@ class Mixture:
         """The planned documents, once for each epoch that takes from them, with the text cut to the words taken."""
         spans = columns.merged(F.collect_list(columns.span(F.col("start"), F.col("stop"))))
         uses = self.excerpts.groupBy("key", "row", "epoch").agg(spans.alias("spans"))
-        return _cut_texts(uses, documents).select(F.col("document").withField("text", F.col("text")).alias("cut")).select("cut.*")
+        cut = F.col("document").withField("text", F.col("text"))
+        return _cut_texts(uses, documents).select(cut.alias("cut")).select("cut.*")
 
     def blocks(self, documents: DataFrame) -> DataFrame:
         """The mix as text: ``shard``, ``slot`` (by which to order a shard), ``source``, ``n_words`` and ``text``.
@@ -183,7 +184,7 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
 
 
 def _multinomial_counts(quotas: DataFrame, n_slots: int, n_shards: int, seed: int) -> DataFrame:
-    """By ``number`` and ``shard``, the ``count`` of slots that drew the source, which holds a ticket per unit of quota."""
+    """By ``number`` and ``shard``, the ``count`` of slots that drew one of the source's ``quota`` tickets."""
     holdings = sum_before(quotas.select("number", "quota"), "first", "quota", ["number"])
     tickets = _each_index(holdings.withColumn("stop", F.col("first") + F.col("quota")))
     ticket = F.pmod(F.xxhash64(F.lit(seed), "id"), max(n_slots, 1))

@@ -188,7 +188,9 @@ class _Pupil:
 
     def _fit(self) -> Linear:
         """Fit on standardised numbers, calibrate on the held-out rows, and fold both steps into the weights."""
-        examples = Examples(*map(np.concatenate, zip(*(self._examples(*lesson) for lesson in self._lessons), strict=True)))
+        examples = Examples(
+            *map(np.concatenate, zip(*(self._examples(*lesson) for lesson in self._lessons), strict=True))
+        )
         centre, spread = examples.rows.mean(axis=0), np.maximum(examples.rows.std(axis=0), 1e-3)
         centre[: self.n_slots], spread[: self.n_slots] = 0, 1
         weights, bias = fit_logistic(examples._replace(rows=(examples.rows - centre) / spread))

@@ -40,6 +40,19 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+COUNTS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_stop_words",
+    "n_shouted_words",
+    "n_repeat_words",
+    "n_lines",
+    "n_dup_lines",
+    "n_list_lines",
+    "n_cut_off_lines",
+)
+
 REPEAT_WINDOW = 8
 SYMBOL = r"[#*$%&|<>]"
 LIST_LINE = r"^\s*[-*•·▪]"
@@ -76,20 +89,6 @@ def apply_rules(
     return columns.add_fields(documents, bind(pieces, lambda of: _counts(text, of[0], of[1], stop_words)), verdict)
 
 
-COUNTS = (
-    "n_words",
-    "word_chars",
-    "n_symbols",
-    "n_stop_words",
-    "n_shouted_words",
-    "n_repeat_words",
-    "n_lines",
-    "n_dup_lines",
-    "n_list_lines",
-    "n_cut_off_lines",
-)
-
-
 def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[str]) -> Column:
     counts = {
         "n_words": F.size(words),

@@ -23,7 +23,7 @@ _CHARACTER_CLASSES = (r"[A-Z]", r"[0-9]", r"[.,;:]", r"[!?]", r"[#*$%&|<>]")
 
 
 def content_view(vocabulary: Sequence[str]) -> Column:
-    """From the ``text``: which words of the vocabulary it has, how varied its words are, and its kinds of characters."""
+    """From the ``text``: its words of the vocabulary, how varied its words are, and its kinds of characters."""
     known = pa.array(vocabulary, pa.large_string())
 
     def describe_content(texts: pa.Array) -> pa.Array:

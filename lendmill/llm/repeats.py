@@ -68,7 +68,7 @@ def shared_marks(documents: DataFrame, minimizers: Callable[[pa.Array], Minimize
 
 
 def marked_texts(documents: DataFrame, catalog: DataFrame, marks: DataFrame) -> DataFrame:
-    """Once for each distinct text that has shared marks: the ``text``, its first ``doc_id``, ``place`` and ``marks``."""
+    """Each distinct ``text`` that has shared marks, once: with its first ``doc_id``, ``place`` and ``marks``."""
     rows = documents.select("doc_id", "text")
     marked = columns.add_looked_up(rows, F.xxhash64("text"), marks, lambda entry: {"marks": entry["marks"]})
     has_repeated_rows = F.col("n_ids") < F.col("n_rows")
@@ -86,7 +86,7 @@ def marked_texts(documents: DataFrame, catalog: DataFrame, marks: DataFrame) ->
 
 
 def findings_by_digest(catalog: DataFrame, findings: DataFrame) -> DataFrame:
-    """For texts that have copies or a row in ``findings`` (``place``, ``found``): ``digest``, ``first_id``, ``found``."""
+    """The ``digest``, ``first_id`` and ``found`` of texts with copies or with ``findings`` (``place``, ``found``)."""
     joined = catalog.join(findings, "place", "left")
     return joined.where((F.col("n_rows") > 1) | F.col("found").isNotNull()).select("digest", "first_id", "found")
 

@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.sqltext import unused_name
@@ -106,7 +106,9 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = T
     if not 0 <= radius < 32:
         raise ValueError("the radius must be from 0 to 31 bits")
     tiles = _tiles(fingerprints.dropna(), radius, tile_size)
-    reaching = tiles.select("cell", F.col("members").alias("left"), F.explode(F.sequence("tile", "reach")).alias("tile"))
+    reaching = tiles.select(
+        "cell", F.col("members").alias("left"), F.explode(F.sequence("tile", "reach")).alias("tile")
+    )
     pairs = reaching.join(tiles.hint("merge"), ["cell", "tile"]).select("left", "members")
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -142,7 +142,9 @@ def _rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
             at_end = (run == 0) | (run == run[-1])
             pair = batch.select(["head", "tail"]).take(pa.array(np.arange(len(run)), mask=~(leads & at_end)))
             ranks = batch["rank"].to_numpy()[leads][run]
-            ranked = pa.record_batch([*pair.columns, batch["segment"], batch["offset"], ranks, ~leads], batch.schema.names)
+            ranked = pa.record_batch(
+                [*pair.columns, batch["segment"], batch["offset"], ranks, ~leads], batch.schema.names
+            )
             yield ranked.filter(at_end | (np.bincount(run)[run] > 1))
 
     ranked = scratch.pin(ordered.mapInArrow(rank_runs, ordered.schema.toNullable()))

@@ -128,7 +128,9 @@ def text_udf(
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()
 
 
-def map_chunks(rows: DataFrame, function: Callable[..., tuple], schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, function: Callable[..., tuple], schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Turn each bounded chunk of rows, whose first column is a text, into any number of rows, column by column."""
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)

@@ -55,7 +55,8 @@ class TokenFile:
         if end < 0 or self._file.read_at(len(MAGIC), self._file.size() - len(MAGIC)) != MAGIC:
             self._file.close()
             raise ValueError(f"{uri} is no complete token file")
-        width, self._first_id, boundaries, doc_ids, _ = np.frombuffer(self._file.read_at(FOOTER.itemsize, end), FOOTER)[0]
+        (footer,) = np.frombuffer(self._file.read_at(FOOTER.itemsize, end), FOOTER)
+        width, self._first_id, boundaries, doc_ids, _ = footer
         self._id_type = np.dtype(f"<u{width}")
         self.boundaries = elias_fano.from_bytes(self._file.read_at(doc_ids - boundaries, boundaries))
         self._doc_ids = elias_fano.from_bytes(self._file.read_at(end - doc_ids, doc_ids))
@@ -167,8 +168,10 @@ def _read_file(file: TokenFile, before: int, packed: bool) -> Iterator[pa.Record
         tokens = file.tokens(first, stop - first).astype("<u4")
         local = (offsets[first : stop + 1] - offsets[first]).astype(np.int32)
         if packed:
-            ids = pa.Array.from_buffers(pa.binary(), stop - first, [None, pa.py_buffer(4 * local), pa.py_buffer(tokens)])
+            ids = pa.Array.from_buffers(
+                pa.binary(), stop - first, [None, pa.py_buffer(4 * local), pa.py_buffer(tokens)]
+            )
         else:
             ids = pa.ListArray.from_arrays(local, tokens.view("<i4"))
-        fields = file.doc_ids(np.arange(first, stop)), offsets[first:stop] + before, np.diff(local).astype(np.int64), ids
-        yield pa.record_batch(list(fields), ["doc_id", "start", "n_tokens", "ids"])
+        places = {"start": offsets[first:stop] + before, "n_tokens": np.diff(offsets[first : stop + 1])}
+        yield pa.record_batch({"doc_id": file.doc_ids(np.arange(first, stop)), **places, "ids": ids})

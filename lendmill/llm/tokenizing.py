@@ -47,7 +47,9 @@ class TextEncoder:
         """The ids of all texts, end to end, and the offsets of each text's ids. Null is empty."""
         ids, lengths = [np.zeros(0, np.uint32)], []
         for part in chunks(texts, _BYTES_PER_CALL):
-            found = [self.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts[part].to_pylist()]
+            found = [
+                self.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts[part].to_pylist()
+            ]
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
             lengths += map(len, found)
         return np.concatenate(ids), offsets_of(lengths)

@@ -15,7 +15,9 @@ from tests.llm.corpus import ODD_TEXTS, prose, same_bag, text_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 # These chat turns are made up for the tests, and some pose as control strings.
-TRICKY = [*MARKERS, "".join(MARKERS), "<", "|>", "\\", "<\\|", "\\\\|", "<<||", "\n\n  leading", "trailing \n ", *ODD_TEXTS]
+TRICKY = [
+    *MARKERS, "".join(MARKERS), "<", "|>", "\\", "<\\|", "\\\\|", "<<||", "\n\n  leading", "trailing \n ", *ODD_TEXTS
+]
 ODD_TURNS = [
     *[(1, number, role, text) for number, text in enumerate(TRICKY) for role in ("user", "assistant")],
     *[(2, 0, "assistant", "twice")] * 2,
@@ -42,7 +44,9 @@ def conversations(turns):
 def expected_digests(turns):
     for conv_id, own in conversations(turns).items():
         learned = "".join(text for role, text in own if role == "assistant")
-        yield conv_id, len(own), sha256("".join(f"{role}\n{text}\n" for role, text in own)), len(learned), sha256(learned)
+        yield conv_id, len(own), sha256(
+            "".join(f"{role}\n{text}\n" for role, text in own)
+        ), len(learned), sha256(learned)
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +59,9 @@ def odd_turns(spark):
     return corpus.with_clashing_columns(spark.createDataFrame(ODD_TURNS, TURNS))
 
 
-@given(st.lists(st.integers(0, 30), max_size=10), st.lists(st.tuples(st.integers(0, 30), st.integers(1, 5)), min_size=1))
+@given(
+    st.lists(st.integers(0, 30), max_size=10), st.lists(st.tuples(st.integers(0, 30), st.integers(1, 5)), min_size=1)
+)
 def test_binary_search_finds_the_overlaps_of_trying_every_span(borders, tokens):
     starts, stops = np.array(sorted(borders)[: len(borders) // 2 * 2], np.int64).reshape(-1, 2).T
     inside = {at for start, stop in zip(starts, stops, strict=True) for at in range(start, stop)}
@@ -74,7 +80,11 @@ def test_odd_turns_are_read_back_exactly_and_forge_no_marker(odd_turns, vocabula
     for row in format_conversations(odd_turns, vocabulary).collect():
         turns = conversations(ODD_TURNS)[row.conv_id]
         assert parse_turns(row.text) == turns
-        special = [(token, learned) for token, learned in zip(row.token_ids, row.loss_mask, strict=True) if token >= first_special]
+        special = [
+            (token, learned)
+            for token, learned in zip(row.token_ids, row.loss_mask, strict=True)
+            if token >= first_special
+        ]
         assert special == [(first_special + number, False) for number in (1, 2, 3)] * len(turns)
 
 

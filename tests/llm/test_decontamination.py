@@ -23,10 +23,14 @@ def test_automaton_finds_longest_matches_and_every_window(items, text, window):
     text = "".join(letter for letter in text if letter in automaton.vocabulary)
     tokens = [automaton.vocabulary.index(letter) for letter in text]
     spans = [(start, stop) for stop in range(1, len(text) + 1) for start in range(stop)]
-    known = [(start, stop, number) for start, stop in spans for number, item in enumerate(items) if text[start:stop] in item]
+    known = [
+        (start, stop, number) for start, stop in spans for number, item in enumerate(items) if text[start:stop] in item
+    ]
     longest = [max(stop - start for start, stop, _ in known if stop == end) for end in range(1, len(text) + 1)]
     assert [length for _, length in automaton.longest_matches(tokens)] == longest
-    windows = {(start, stop, number) for start, stop, number in known if stop - start == min(window, len(items[number]))}
+    windows = {
+        (start, stop, number) for start, stop, number in known if stop - start == min(window, len(items[number]))
+    }
     found = {(start, stop, item) for start, stop, state in automaton.windows(tokens) for item in automaton.items[state]}
     assert found == windows
     assert len(automaton.edges) <= 1 + 2 * sum(map(len, items))
@@ -78,7 +82,9 @@ def test_spans_are_cut_below_the_coverage_limit_and_documents_dropped_from_it(sp
     item = prose("item", 13)
     before, after = text_of(prose(1, 124)), text_of(prose(2, 123))
     rows = [document(1, f"{before} ({text_of(item)}) {after} é"), document(2, f"{before} {text_of(item)} {after}")]
-    result = decontaminate(documents_frame(spark, [*rows, document(3, None)]), benchmark_frame(spark, [(1, text_of(item))]))
+    result = decontaminate(
+        documents_frame(spark, [*rows, document(3, None)]), benchmark_frame(spark, [(1, text_of(item))])
+    )
     same_bag(
         result.select("doc_id", "contaminated", "clean_text").collect(),
         [(1, False, f"{before} () {after} é"), (2, True, None), (3, False, None)],

@@ -55,7 +55,11 @@ def test_crowded_filters_are_corrected_for_their_false_positives(spark, examples
 
 
 def test_odd_rows_and_the_far_end_of_a_very_long_text(spark, examples):
-    rows = [*corpus.odd_documents(), document(1, "1 + ́ ²"), document(2, f"{invented(1, 0, 60_000)} {invented(2, 0, 90_000)}")]
+    rows = [
+        *corpus.odd_documents(),
+        document(1, "1 + ́ ²"),
+        document(2, f"{invented(1, 0, 60_000)} {invented(2, 0, 90_000)}"),
+    ]
     documents = corpus.with_clashing_columns(documents_frame(spark, rows)).withColumn("score", F.lit("replaced"))
     result = identify_languages(documents, learn_languages(examples)).collect()
     assert len(result) == len(rows)

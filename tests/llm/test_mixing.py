@@ -56,7 +56,9 @@ def test_job_meets_every_target_and_reruns_agree(spark, sample_dir):
 
 def test_odd_rows_and_sources_that_reach_their_limit(spark):
     sizes = {"": 40, "Z": 3, "a": 0, "big": 20_000, "é": 900, "\U0001f600": 7, "￿": 2_500}
-    rows = [document(number, numbered_text(number, size), source=name) for number, (name, size) in enumerate(sizes.items())]
+    rows = [
+        document(number, numbered_text(number, size), source=name) for number, (name, size) in enumerate(sizes.items())
+    ]
     rows += corpus.odd_documents()
     documents = corpus.with_clashing_columns(documents_frame(spark, rows))
     mixture = plan_mixture(documents, [5, 2, 1], block_words=16, shard_blocks=100)
@@ -73,7 +75,9 @@ def test_odd_rows_and_sources_that_reach_their_limit(spark):
 
 
 def test_blocks_are_full_never_repeat_early_and_shards_are_multinomial(spark):
-    rows = [document(number, numbered_text(number, 30 + number % 50), source="abc"[number % 3]) for number in range(900)]
+    rows = [
+        document(number, numbered_text(number, 30 + number % 50), source="abc"[number % 3]) for number in range(900)
+    ]
     documents = documents_frame(spark, rows)
     mixture = plan_mixture(documents, {"a": 3, "b": 1}, total_share=0.4, block_words=8, shard_blocks=50)
     blocks = mixture.blocks(documents).collect()

@@ -43,7 +43,10 @@ def test_odd_rows_overlapping_repeats_and_a_very_long_text(spark):
     rows = [
         *corpus.odd_documents(),
         document(1, text_of(prose(1, 100_000), prose(1, 8), ["x"], prose(1, 7))),
-        *[document(2 + number, " ".join(chance.choices(["a", "b", "ab"], [6, 3, 1], k=number))) for number in range(70)],
+        *[
+            document(2 + number, " ".join(chance.choices(["a", "b", "ab"], [6, 3, 1], k=number)))
+            for number in range(70)
+        ],
     ]
     result = apply_rules(corpus.with_clashing_columns(documents_frame(spark, rows))).collect()
     same_bag(
@@ -68,7 +71,9 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
         "cut_off_line_share": "\n".join(f"{line}.. " for line in good),
         "repeat_word_share": " ".join(good + good[:2]),
     }
-    result = apply_rules(documents_frame(spark, [document(0, text, lang=rule) for rule, text in texts.items()])).collect()
+    result = apply_rules(
+        documents_frame(spark, [document(0, text, lang=rule) for rule, text in texts.items()])
+    ).collect()
     assert {row.lang: (row.failed_rules, row.kept) for row in result} == {
         rule: ([rule], False) if rule else ([], True) for rule in texts
     }

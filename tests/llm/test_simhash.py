@@ -13,7 +13,9 @@ from tests.llm.corpus import document, documents_frame, prose, same_bag, simhash
 
 
 def components_by_all_pairs(fingerprints, radius=3):
-    close = [(a, b) for a, b in combinations(fingerprints, 2) if (fingerprints[a] ^ fingerprints[b]).bit_count() <= radius]
+    close = [
+        (a, b) for a, b in combinations(fingerprints, 2) if (fingerprints[a] ^ fingerprints[b]).bit_count() <= radius
+    ]
     return smallest_reachable(fingerprints, close)
 
 
@@ -27,7 +29,10 @@ def test_job_equals_brute_force_on_the_sample(spark, small_sample_dir):
 def test_fingerprints_of_odd_and_very_long_texts(spark):
     rows = [*corpus.odd_documents(), document(1, text_of(prose(1, 30_000))), document(2, "one Two three four")]
     result = add_fingerprints(corpus.with_clashing_columns(documents_frame(spark, rows))).collect()
-    same_bag([(row.doc_id, row.fingerprint % 2**64) for row in result], [(row["doc_id"], simhash(row["text"])) for row in rows])
+    same_bag(
+        [(row.doc_id, row.fingerprint % 2**64) for row in result],
+        [(row["doc_id"], simhash(row["text"])) for row in rows],
+    )
     corpus.assert_clashing_columns_survive(result)
 
 

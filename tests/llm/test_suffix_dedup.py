@@ -15,7 +15,9 @@ def removed_flags(rows, width):
     """By id and text, which bytes lie in a window that was seen before."""
     distinct = {(row["doc_id"], (row["text"] or "").encode()) for row in rows}
     seen, flags = set(), {}
-    for doc_id, data in sorted(distinct, key=lambda one: (one[0] is None, one[0] or 0, hashlib.sha256(one[1]).digest())):
+    for doc_id, data in sorted(
+        distinct, key=lambda one: (one[0] is None, one[0] or 0, hashlib.sha256(one[1]).digest())
+    ):
         removed = flags[doc_id, data] = bytearray(len(data))
         for start in range(len(data) - width + 1):
             if data[start : start + width] in seen:

@@ -42,12 +42,16 @@ def test_boundaries_take_near_minimal_space():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.one_of(st.sampled_from(" \t\n\r\x0b\x0c\x1c\x85\xa0aΣ'sİ1.́"), st.characters(codec="utf-8")))))
+@given(
+    st.lists(st.text(st.one_of(st.sampled_from(" \t\n\r\x0b\x0c\x1c\x85\xa0aΣ'sİ1.́"), st.characters(codec="utf-8"))))
+)
 def test_word_by_word_gives_the_ids_of_whole_texts(tokenizer, texts):
     encoder = WordEncoder(tokenizer, max_memo_bytes=200)
     for batch in (texts, texts[::-1], corpus.ODD_TEXTS[:11], texts):
         ids, offsets = encoder.encode(pa.array(batch, pa.string()))
-        assert [part.tolist() for part in np.split(ids, offsets[1:])[:-1]] == [ids_of(tokenizer, text) for text in batch]
+        assert [
+            part.tolist() for part in np.split(ids, offsets[1:])[:-1]
+        ] == [ids_of(tokenizer, text) for text in batch]
 
 
 def test_a_tokenizer_that_keeps_white_space_is_not_used_word_by_word():
@@ -59,7 +63,9 @@ def test_job_equals_plain_encoding_of_the_sample(spark, small_sample_dir, tokeni
     rows = sorted(corpus.read_rows(small_sample_dir, "documents"), key=lambda row: row["doc_id"])
     ids = [np.array([*ids_of(tokenizer, row["text"]), 2], "<u4") for row in rows]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(row["doc_id"], start, len(own), zlib.crc32(own)) for row, own, start in zip(rows, ids, starts, strict=False)]
+    expected = [
+        (row["doc_id"], start, len(own), zlib.crc32(own)) for row, own, start in zip(rows, ids, starts, strict=False)
+    ]
     same_bag(jobs.token_index(spark, small_sample_dir).collect(), expected)
 
 
@@ -76,8 +82,13 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, name, word
     (folder / "part-00000000-000000-abandoned.tokens").write_bytes(b"left by a failed attempt")
     stored = read_tokens(spark, str(folder)).orderBy("start").collect()
     tokenizer = Tokenizer.from_file(vocabulary)
-    same_bag([(row.doc_id, *row.ids) for row in stored], [(row["doc_id"], *ids_of(tokenizer, row["text"]), end_id) for row in rows])
-    assert [row.doc_id for row in stored] == sorted((row["doc_id"] for row in rows), key=lambda one: (one is None, one or 0))
+    same_bag(
+        [(row.doc_id, *row.ids) for row in stored],
+        [(row["doc_id"], *ids_of(tokenizer, row["text"]), end_id) for row in rows],
+    )
+    assert [row.doc_id for row in stored] == sorted(
+        (row["doc_id"] for row in rows), key=lambda one: (one is None, one or 0)
+    )
     assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored[:-1]), initial=0))
     with TokenFile(str(files[-1])) as last:
         assert last.tokens(len(last) - 1).tolist() == stored[-1].ids
