@@ -68,29 +68,29 @@ def label_correlations(histogram: DataFrame) -> DataFrame:
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` and ``correlation`` for each cell (``column_a``, ``column_b``) of the symmetric matrix.
 
-    The whole matrix follows from plain sums of products. Values are measured from those of the first row,
-    which keeps the sums free of cancellation and gives a constant column a variance of exactly 0.
+    One pass updates means and co-moments row by row, so no outlier or order of rows makes sums cancel.
     """
     slots = range(len(columns))
-    origin = rows.select(*map(quoted, columns)).first() or [0] * len(columns)
-    shifted = rows.selectExpr(*[f"double({quoted(columns[i])}) - {float(origin[i])!r}D AS x{i}" for i in slots])
-    # Spark computes identical aggregates once, so mirrored products are spelled alike.
-    products = ", ".join(f"sum(x{min(i, j)} * x{max(i, j)})" for i in slots for j in slots)
-    totals = shifted.agg(
+    numbers = rows.selectExpr(*[f"double({quoted(columns[i])}) AS x{i}" for i in slots])
+    # Spark computes identical aggregates once, so mirrored pairs are spelled alike.
+    covariances = ", ".join(f"covar_pop(x{min(i, j)}, x{max(i, j)})" for i in slots for j in slots)
+    varying = ", ".join(f"min(x{i}) < max(x{i})" for i in slots)
+    totals = numbers.agg(
         F.count("*").alias("n_rows"),
-        F.array(*[F.sum(name) for name in shifted.columns]).cast("array<double>").alias("sums"),
-        F.expr(f"array({products})").cast("array<double>").alias("products"),
+        F.expr(f"array({covariances})").cast("array<double>").alias("covariances"),
+        F.expr(f"array({varying})").cast("array<boolean>").alias("varies"),
     )
 
-    def comoment(i: Column, j: Column) -> Column:
-        return F.get("products", i * len(columns) + j) - F.get("sums", i) * F.get("sums", j) / F.col("n_rows")
+    def covariance(i: Column, j: Column) -> Column:
+        return F.get("covariances", i * len(columns) + j)
 
     a, b = F.col("a"), F.col("b")
-    scale = F.when(a == b, comoment(a, a)).otherwise(F.sqrt(comoment(a, a)) * F.sqrt(comoment(b, b)))
+    scale = F.when(a == b, covariance(a, a)).otherwise(F.sqrt(covariance(a, a)) * F.sqrt(covariance(b, b)))
+    correlation = F.when(F.get("varies", a) & F.get("varies", b), F.try_divide(covariance(a, b), scale))
     return (
         totals.select("*", F.posexplode(text_array(columns)).alias("a", "column_a"))
         .select("*", F.posexplode(text_array(columns)).alias("b", "column_b"))
-        .select("column_a", "column_b", "n_rows", F.try_divide(comoment(a, b), scale).alias("correlation"))
+        .select("column_a", "column_b", "n_rows", correlation.alias("correlation"))
     )
 
 
