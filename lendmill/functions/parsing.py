@@ -11,11 +11,16 @@ from lendmill.functions.sqltext import array_of, quoted
 # Stricter than Spark's cast, which also takes "NaN", "12d" and "0x1p3". Possessive quantifiers keep the
 # match linear on long texts.
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_PARTS = r"\A *+[+-]?+([0-9]*+)\.?+([0-9]*+)[eE]?+([+-]?+[0-9]*+)"
 
 # The usual spelling of a number. With at most nine leading digits it fits every numeric type.
 _PLAIN_NUMBER = r"[0-9]{1,9}+(?:\.[0-9]*+)?+"
 _PLAIN_INTEGER = r"[0-9]{1,9}+(?:\.0*+)?+"
 
+# Each digit after a number's first fourteen or so. With those set to 0, no double rounds up to the next integer.
+_FAR_DIGIT = r"((?:[1-9][0-9.]{13}|\G(?!\A))\.?)[0-9]"
+_ZEROED = r"$1\0"
+
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _MONTH_TEXT = rf"\A(?i:{'|'.join(_MONTHS)})-(?!0000)[0-9]{{4}}\z"
 
@@ -26,12 +31,24 @@ def parse_number(text: Column, data_type: str = "double") -> Column:
     Integers are cut toward zero, so "12.0" and "12.7" both give 12.
     """
     if data_type == "int":
-        value = text.try_cast("double").try_cast("int")
+        value = _cut_to_integer(text)
     else:
         value = finite_or_null(text.try_cast(data_type))
     return F.when(text.rlike(_NUMBER), value)
 
 
+def has_fraction(number: Column) -> Column:
+    """Whether the text of a number stands for no integer, however small its fraction is."""
+    whole, fraction, exponent = (F.regexp_extract(number, _PARTS, i) for i in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    return (significant > 0) & (significant > F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0)))
+
+
+def _cut_to_integer(text: Column) -> Column:
+    shortened = F.when(F.octet_length(text) > 15, F.regexp_replace(text, _FAR_DIGIT, _ZEROED)).otherwise(text)
+    return shortened.try_cast("double").try_cast("int")
+
+
 def plain_or_missing(names: Sequence[str], data_type: str) -> Column:
     """A quick test that ``parse_number`` loses or cuts none of a row's values. Unusual spellings fail it."""
     joined = F.array_join(array_of(names, "string"), ";", null_replacement="0")
@@ -61,8 +78,11 @@ def _all_parse(names: list[str], data_type: str) -> Column:
 
 def known_number(name: str, data_type: str) -> Column:
     """``parse_number`` without its checks, for rows that have passed ``all_numbers``."""
-    text = f"try_cast({quoted(name)} AS double)" if data_type == "int" else quoted(name)
-    return F.expr(f"try_cast({text} AS {data_type})")
+    if data_type != "int":
+        return F.expr(f"try_cast({quoted(name)} AS {data_type})")
+    text = quoted(name)
+    shortened = f"if(octet_length({text}) > 15, regexp_replace({text}, r'{_FAR_DIGIT}', r'{_ZEROED}'), {text})"
+    return F.expr(f"try_cast(try_cast({shortened} AS double) AS int)")
 
 
 def parse_month(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.functions.numeric import finite_or_null, sum_or_zero
-from lendmill.functions.parsing import parse_number, plain_or_missing
+from lendmill.functions.parsing import has_fraction, parse_number, plain_or_missing
 from lendmill.functions.sqltext import array_of, quoted, text_array, text_literal
 from lendmill.operators.ordering import number_rows
 from lendmill.schema import one_row
@@ -138,7 +138,7 @@ def conversion_losses(rows: DataFrame, columns: Sequence[str], data_type: str) -
     representative = F.when(F.col("_plain") & F.col("value").isNotNull(), "0").otherwise(F.col("value"))
     texts = cells.groupBy("column_name", representative.alias("text")).count()
     lost = text.isNotNull() & number.isNull()
-    truncated = number != text.try_cast("double") if data_type == "int" else F.lit(False)
+    truncated = number.isNotNull() & has_fraction(text) if data_type == "int" else F.lit(False)
     fates = {"n_null": text.isNull(), "n_valid": number.isNotNull(), "n_invalid": lost, "n_truncated": truncated}
     losses = (
         texts.withColumn("number", parse_number(text, data_type))

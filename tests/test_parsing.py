@@ -4,26 +4,36 @@ import itertools
 import math
 import re
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendmill.functions.parsing import all_numbers, known_number, parse_month, parse_number, plain_or_missing
+from lendmill.functions.parsing import (
+    all_numbers,
+    has_fraction,
+    known_number,
+    parse_month,
+    parse_number,
+    plain_or_missing,
+)
 from tests.odd_tables import ODD_MONTHS, ODD_NUMBERS
 from tests.support import session_with
 
 SHORT_TEXTS = ["".join(letters) for size in range(1, 5) for letters in itertools.product("07.e-+ ;", repeat=size)]
 TEXTS = [None, *ODD_NUMBERS, *SHORT_TEXTS, "3.4028235e38", "3.5e38", "999999999.9", "1" * 30_000, "0." + "3" * 30_000]
+TEXTS += ["50." + "9" * 17, "-0." + "9" * 40, "2147483647." + "9" * 12, "12.00000000000000001", "7." + "0" * 30]
+TEXTS += ["9" * 25 + "e-22", " 0.0004" + "9" * 30 + "E+5 ", "0" * 20 + "31.5", "1" + "0" * 30 + "e-29", "1e-400"]
 
 
 def expected_number(text, data_type):
     if text is None or not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text):
         return None
+    if data_type == "int":
+        return int(Decimal(text)) if -(2**31) - 1 < Decimal(text) < 2**31 else None
     with np.errstate(over="ignore"):
         value = float(np.float32(text) if data_type == "float" else text)
-    if data_type == "int":
-        return int(value) if -(2**31) - 1 < value < 2**31 else None
     return value if math.isfinite(value) else None
 
 
@@ -39,6 +49,14 @@ def test_numbers_follow_their_definition(session, data_type):
     assert dict(parsed.collect()) == {text: expected_number(text, data_type) for text in TEXTS}
 
 
+def test_any_fraction_is_noticed(spark):
+    numbers = [text for text in TEXTS if expected_number(text, "int") is not None]
+    found = spark.createDataFrame(
+        [(text,) for text in numbers], "text string"
+    ).select("text", has_fraction(F.col("text")))
+    assert dict(found.collect()) == {text: Decimal(text) != int(Decimal(text)) for text in numbers}
+
+
 def test_checking_a_whole_row_agrees_with_checking_each_value(session):
     pairs = [pair for text in TEXTS for other in ("5.0", "1e1", None) for pair in [(text, other), (other, text)]]
     rows = session.createDataFrame(pairs, "amount string, accounts string")
