@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
 
+from lendmill.models.inputs import ModelInputs
 from lendmill.models.scorecard import Scorecard, current_scorecard
 from lendmill.models.training import CreditModel
 from lendmill.operators.messages import encode_requests
@@ -85,14 +86,17 @@ def _store(spark: SparkSession, arguments: Namespace) -> LoanStore:
 
 
 def _topic(arguments: Namespace) -> FolderTopic | KafkaTopic:
-    return KafkaTopic(arguments.kafka, arguments.topic) if arguments.kafka else FolderTopic(arguments.topic_folder)
+    if arguments.topic_folder:
+        return FolderTopic(arguments.topic_folder)
+    return KafkaTopic(arguments.kafka, arguments.topic, arguments.group, arguments.start, dict(arguments.kafka_option))
 
 
 def _scorecard(spark: SparkSession, arguments: Namespace) -> Scorecard:
     if arguments.registry:
         return current_scorecard(spark.read.schema(SAVED_MODELS).parquet(arguments.registry))
     if arguments.terms is not None:
-        return CreditModel(LogisticRegressionModel.load(arguments.model), arguments.terms).scorecard()
+        inputs = ModelInputs.of_terms(arguments.terms)
+        return CreditModel(LogisticRegressionModel.load(arguments.model), inputs).scorecard()
     return CreditModel.load(spark, arguments.model).scorecard()
 
 
@@ -101,6 +105,15 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _start(text: str) -> str | datetime:
+    return text if text in ("earliest", "latest") else _moment(text)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lendmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -150,6 +163,16 @@ def _topic_options() -> ArgumentParser:
     place.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the request topic")
     place.add_argument("--topic-folder", help="folder that stands in for the topic")
     options.add_argument("--topic", default=KafkaTopic.name, help="name of the Kafka topic (default: %(default)s)")
+    options.add_argument("--group", help="Kafka consumer group under which to read")
+    options.add_argument(
+        "--start",
+        type=_start,
+        default=KafkaTopic.start,
+        help="where a first run begins in Kafka: latest (the default), earliest or an ISO time",
+    )
+    options.add_argument(
+        "--kafka-option", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="passed on to Spark"
+    )
     return options
 
 

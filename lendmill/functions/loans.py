@@ -67,14 +67,14 @@ def whole_employment_years() -> Column:
     return employment_years().cast("int")
 
 
-def in_training_period(cutoff: date = TRAINING_CUTOFF) -> Column:
-    """Whether the loan was issued by ``cutoff``. Undated loans meet neither this nor its negation."""
-    return F.col("issue_d") <= F.lit(cutoff)
+def in_training_period(cutoff: date = TRAINING_CUTOFF, issued: Column | None = None) -> Column:
+    """Whether the loan was issued, by default on ``issue_d``, by ``cutoff``; null for undated loans."""
+    return (F.col("issue_d") if issued is None else issued) <= F.lit(cutoff)
 
 
-def period(cutoff: date = TRAINING_CUTOFF) -> Column:
+def period(cutoff: date = TRAINING_CUTOFF, issued: Column | None = None) -> Column:
     """The name of the loan's period; null for undated loans."""
-    early = in_training_period(cutoff)
+    early = in_training_period(cutoff, issued)
     return F.when(early, TRAINING_PERIOD).when(~early, LATER_PERIOD)
 
 

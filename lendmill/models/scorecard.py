@@ -1,5 +1,6 @@
 """A fitted logistic regression as plain numbers, applied by a column expression."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,11 +11,9 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.loans import is_scorable
 from lendmill.functions.numeric import sigmoid
+from lendmill.operators.joins import add_listed, broadcast_if_small
 from lendmill.schema import FEATURES, SAVED_MODELS, conform
 
-# The registry has one row per model that was ever released. A table longer than this is something else.
-MAX_SAVED_MODELS = 10_000
-
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -44,11 +43,12 @@ class Scorecard:
     def from_row(cls, row: Row) -> "Scorecard":
         """The model in a row of the ``saved_models`` registry."""
         saved = row.asDict()
+        further = saved.get("further_terms") or []
         return cls(
             intercept=saved.get("intercept"),
             weights={feature: saved.get(f"w_{feature}") for feature in FEATURES},
-            terms=(saved.get("term_a"), saved.get("term_b")),
-            term_weights=(saved.get("term_a_weight"), saved.get("term_b_weight")),
+            terms=(saved.get("term_a"), saved.get("term_b"), *(slot.term for slot in further)),
+            term_weights=(saved.get("term_a_weight"), saved.get("term_b_weight"), *(slot.weight for slot in further)),
             threshold=saved.get("threshold"),
         )
 
@@ -56,32 +56,37 @@ class Scorecard:
         """Each known term with its weight."""
         return list(zip(self.terms, self.term_weights, strict=True))
 
-    def margin(self) -> Column:
-        """The log odds of a scorable loan. A null or unknown term adds nothing."""
-        products = [f"{float(self.weights[feature])!r}D * {feature}" for feature in FEATURES]
-        margin = F.expr(" + ".join([f"{float(self.intercept)!r}D", *products]))
+    def score(self, loans: DataFrame) -> DataFrame:
+        """Add ``margin``, ``probability`` and ``prediction`` (1 or 0); all null unless the loan is scorable.
+
+        A null or unknown term adds nothing to the margin.
+        """
+        by_term = dict.fromkeys(self.terms, 0.0)
         for term, weight in self.slots():
-            margin += F.when(F.col("term") == term, weight).otherwise(0.0)
-        return margin
+            by_term[term] += weight
+        by_term.pop(None, None)
+        products = [f"{float(self.weights[feature])!r}D * {feature}" for feature in FEATURES]
+        margin = F.expr(" + ".join([f"{float(self.intercept)!r}D", *products, "coalesce(_term_weight, 0D)"]))
+        weighed = add_listed(loans, "term", "_term_weight", by_term, "double")
+        return _decide(weighed, margin, F.lit(self.threshold)).drop("_term_weight")
 
-    def approves(self, probability: Column) -> Column:
-        """Whether a loan with this probability of being good is creditworthy."""
-        return probability > self.threshold
 
-    def score(self, loans: DataFrame) -> DataFrame:
-        """Add ``margin``, ``probability`` and ``prediction`` (1 or 0); all null unless the loan is scorable."""
-        return (
-            loans.withColumn("margin", F.when(is_scorable(), self.margin()))
-            .withColumn("probability", sigmoid(F.col("margin")))
-            .withColumn("prediction", self.approves(F.col("probability")).cast("double"))
-        )
+def score_with_each(loans: DataFrame, saved_models: DataFrame) -> DataFrame:
+    """``Scorecard.score`` with every model of a registry, of any length: a row for each loan and ``model_id``."""
+    products = [f"w_{feature} * {feature}" for feature in FEATURES]
+    slots = [f"if(term = {slot}, {slot}_weight, 0D)" for slot in ("term_a", "term_b")]
+    further = "coalesce(get(further_terms, int(array_position(further_terms.term, term)) - 1).weight, 0D)"
+    margin = F.expr(" + ".join(["intercept", *products, *slots, further]))
+    scored = _decide(loans.crossJoin(broadcast_if_small(saved_models)), margin, F.col("threshold"))
+    return scored.select(*loans.columns, "model_id", "margin", "probability", "prediction")
 
 
-def feature_array(terms: Sequence[str]) -> Column:
-    """A model's inputs as an array: the features, then for each of ``terms`` 1 if it is the loan's, else 0."""
-    numbers = F.array(*FEATURES).cast("array<double>")
-    slots = F.array(*[F.col("term").eqNullSafe(term) for term in terms]).cast("array<double>")
-    return F.concat(numbers, slots)
+def _decide(loans: DataFrame, margin: Column, threshold: Column) -> DataFrame:
+    return (
+        loans.withColumn("margin", F.when(is_scorable(), margin))
+        .withColumn("probability", sigmoid(F.col("margin")))
+        .withColumn("prediction", (F.col("probability") > threshold).cast("double"))
+    )
 
 
 def current_scorecard(saved_models: DataFrame) -> Scorecard:
@@ -92,22 +97,14 @@ def current_scorecard(saved_models: DataFrame) -> Scorecard:
     return Scorecard.from_row(newest)
 
 
-def saved_scorecards(saved_models: DataFrame) -> dict[int, Scorecard]:
-    """Every model of the registry by its ``model_id``, oldest first."""
-    rows = saved_models.take(MAX_SAVED_MODELS + 1)
-    if not 1 <= len(rows) <= MAX_SAVED_MODELS:
-        raise LookupError(f"the registry must hold from 1 to {MAX_SAVED_MODELS} models")
-    return {row.model_id: Scorecard.from_row(row) for row in sorted(rows, key=lambda row: row.model_id)}
-
-
 def next_version(saved_models: DataFrame, scorecard: Scorecard, saved_at: datetime) -> DataFrame:
     """The registry row that, once appended, makes ``scorecard`` the current model."""
-    if len(scorecard.terms) > 2:
-        raise ValueError("the registry has room for two terms per model")
     slots = scorecard.slots() + [("", 0.0)] * (2 - len(scorecard.terms))
     values = {"saved_at": saved_at, "threshold": scorecard.threshold, "intercept": scorecard.intercept}
     values |= {f"w_{feature}": scorecard.weights[feature] for feature in FEATURES}
-    for slot, (term, weight) in zip(("term_a", "term_b"), slots, strict=True):
+    for slot, (term, weight) in zip(("term_a", "term_b"), slots, strict=False):
         values |= {slot: term, f"{slot}_weight": weight}
+    further = json.dumps([{"term": term, "weight": weight} for term, weight in slots[2:]])
+    values["further_terms"] = F.from_json(F.lit(further), SAVED_MODELS["further_terms"].dataType)
     numbered = saved_models.agg(F.coalesce(F.max("model_id") + 1, F.lit(1)).alias("model_id"))
     return conform(numbered.withColumns({name: F.lit(value) for name, value in values.items()}), SAVED_MODELS)

@@ -1,47 +1,69 @@
-"""One logistic regression per segment of the loans. Each fit is a distributed job; several run at once.
+"""One logistic regression per segment of the loans, such as a region or a year, all fitted together.
 
-This suits a modest number of segments of any size, such as regions or years: no segment has to fit one task,
-but each costs a fit of its own.
+Each step of Newton's method is a single aggregation that sums gradients and Hessians by segment and term. So the
+number of Spark jobs does not depend on the number of segments, and no segment's loans have to fit one task. The
+models stay a table, with a row for each segment and term: a term's indicator is an intercept of its own.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendmill.functions.loans import is_bad, is_good
-from lendmill.functions.numeric import sigmoid
-from lendmill.models.scorecard import Scorecard
-from lendmill.models.training import Key, fit, has_both_labels, in_parallel, learn_terms
+from lendmill.functions.numeric import log_loss, sigmoid
+from lendmill.operators.joins import join_lookup
 from lendmill.operators.metrics import exact_auc
 from lendmill.schema import FEATURES, LABEL
-from lendmill.sources.workspace import pin, pin_columnar
+from lendmill.sources.workspace import Scratch, pin, pin_columnar
 
 # A region with fewer training loans is served by the overall model.
 MIN_REGION_ROWS = 300
+# A fit is finished once a step promises less than this much log loss per loan, or after this many steps.
+TOLERANCE = 1e-6
+MAX_STEPS = 100
 
-
-def clustered_by(loans: DataFrame, segment: str) -> DataFrame:
-    """The model inputs, written once in order of ``segment`` so that a segment's fit skips the pages of others."""
-    return pin_columnar(loans.select(segment, LABEL, *FEATURES, "term").sortWithinPartitions(segment))
+_CELL = "struct(segment, term)"
+_MARGIN = " + ".join(["weights[0]", *(f"weights[{place}] * {name}" for place, name in enumerate(FEATURES, 1))])
 
 
-def train_segments(loans: DataFrame, segments: Mapping[Key, Column]) -> dict[Key, Scorecard]:
-    """A model for each segment, given by its condition. Each must hold both labels, and they may overlap.
+def fit_segments(examples: DataFrame) -> DataFrame:
+    """Fit an unpenalised model to the labelled, scorable loans of each ``segment``; null is a segment too.
 
-    All share one list of terms; a term that a segment lacks gets the weight 0 there.
+    Returns ``segment``, ``term`` and ``weights``: the intercept, and then a weight for each feature. The row with a
+    null term also serves unseen terms. If no example had a null term, its intercept is the loans' mean one.
     """
-    terms = learn_terms(loans)
-    return in_parallel(loans.sparkSession, lambda key: fit(loans.where(segments[key]), terms).scorecard(), segments)
-
-
-def _segment_margin(segment: Column, scorecards: Mapping[Key, Scorecard]) -> Column:
-    margins = [F.when(segment.eqNullSafe(key), scorecard.margin()) for key, scorecard in scorecards.items()]
-    return F.coalesce(*margins, F.lit(None).cast("double"))
-
-
-def _label_counts(loans: DataFrame, segment: str) -> DataFrame:
-    return loans.groupBy(segment).agg(F.count_if(is_good()).alias("good"), F.count_if(is_bad()).alias("bad"))
+    with Scratch() as scratch:
+        examples = examples.select(F.expr(_CELL).alias("cell"), LABEL, *FEATURES)
+        largest = [F.max(F.max(F.abs(F.col(name).cast("double")))) for name in FEATURES]
+        scales = [F.greatest(value.over(Window.partitionBy("cell.segment")), F.lit(1e-150)) for value in largest]
+        zeros = F.array_repeat(F.lit(0.0), 1 + len(FEATURES))
+        cells = examples.groupBy("cell").agg(
+            F.count("*").alias("n_loans"), F.array(F.lit(1.0), *scales).alias("scales")
+        )
+        cells = pin(cells.withColumns({"weights": zeros, "step": zeros, "best": F.lit(np.inf), "done": F.lit(False)}))
+        for _ in range(MAX_STEPS):
+            if (unfinished := cells.where(~F.col("done"))).isEmpty():
+                break
+            stepped = _newton_step(examples, unfinished).unionByName(cells.where("done"))
+            cells = pin(stepped.hint("rebalance"))
+        fitted = cells.select("cell.*", "weights", "n_loans")
+        mean_intercept = F.sum(F.col("weights")[0] * F.col("n_loans")) / F.sum("n_loans")
+        intercept = F.coalesce(F.max(F.when(F.isnull("term"), F.col("weights")[0])), mean_intercept)
+        weights = F.array_prepend(F.slice(F.first("weights"), 2, len(FEATURES)), intercept).alias("weights")
+        others = fitted.groupBy("segment").agg(F.lit(None).cast("string").alias("term"), weights)
+        return scratch.keep(fitted.dropna(subset=["term"]).drop("n_loans").unionByName(others))
+
+
+def with_segment_margin(loans: DataFrame, models: DataFrame) -> DataFrame:
+    """Add the ``margin`` under the model of each loan's ``segment``; null if that has none."""
+    own = models.select(F.expr(_CELL).alias("_cell"), F.col("weights").alias("_own"))
+    general = models.where(F.isnull("term")).select(F.struct("segment").alias("_segment"), "weights")
+    keyed = loans.withColumns({"_cell": F.expr(_CELL), "_segment": F.struct("segment")})
+    joined = join_lookup(join_lookup(keyed, own, "_cell"), general, "_segment")
+    weighed = joined.withColumn("weights", F.coalesce("_own", "weights"))
+    return weighed.select(*loans.columns, F.expr(_MARGIN).alias("margin"))
 
 
 def score_by_region(training: DataFrame, loans: DataFrame, min_rows: int = MIN_REGION_ROWS) -> DataFrame:
@@ -49,16 +71,18 @@ def score_by_region(training: DataFrame, loans: DataFrame, min_rows: int = MIN_R
 
     Where a region has no model, the model of all training loans is used and ``model_region`` is null.
     """
-    training = clustered_by(training, "region")
-    good, bad = F.col("good"), F.col("bad")
-    counts = _label_counts(training.dropna(subset=["region"]), "region")
-    regions = [row.region for row in counts.where((good > 0) & (bad > 0) & (good + bad >= min_rows)).collect()]
-    overall = {None: F.lit(True)} if regions or has_both_labels(training) else {}
-    scorecards = train_segments(training, overall | {name: F.col("region") == name for name in regions})
+    training = pin_columnar(training.select("region", LABEL, *FEATURES, "term"))
+    examples = training.withColumn("segment", F.explode(F.array_distinct(F.array("region", F.lit(None)))))
+    good, bad, key = F.col("good"), F.col("bad"), F.struct("segment")
+    is_large = F.isnull("segment") | (good + bad >= min_rows)
+    modelled = pin(_label_counts(examples, "segment").where((good > 0) & (bad > 0) & is_large))
+    chosen = join_lookup(examples.withColumn("_key", key), modelled.select(key.alias("_key"), "good"), "_key")
+    models = fit_segments(chosen.dropna(subset=["good"]))
+    assigned = join_lookup(loans, modelled.select(F.col("segment").alias("region"), "segment"), "region")
     return (
-        loans.where(F.lit(bool(scorecards)))
-        .withColumn("model_region", F.when(F.col("region").isin(regions), F.col("region")))
-        .withColumn("probability", sigmoid(_segment_margin(F.col("model_region"), scorecards)))
+        with_segment_margin(assigned, models)
+        .where(F.col("margin").isNotNull())
+        .select(*loans.columns, F.col("segment").alias("model_region"), sigmoid(F.col("margin")).alias("probability"))
         .withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
     )
 
@@ -66,13 +90,15 @@ def score_by_region(training: DataFrame, loans: DataFrame, min_rows: int = MIN_R
 def backtest_by_year(loans: DataFrame) -> DataFrame:
     """For each issue year: the area under the ROC curve of a model trained on all earlier years."""
     year = F.col("test_year")
-    dated = clustered_by(loans.withColumn("test_year", F.year("issue_d")).where(year.isNotNull()), "test_year")
+    dated = loans.select(F.year("issue_d").alias("test_year"), LABEL, *FEATURES, "term")
+    dated = pin_columnar(dated.where(year.isNotNull()))
     earlier = Window.orderBy(year).rowsBetween(Window.unboundedPreceding, -1)
     good, bad = F.sum("good").over(earlier), F.sum("bad").over(earlier)
     train_rows = F.when((good > 0) & (bad > 0), good + bad).alias("train_rows")
     years = pin(_label_counts(dated, "test_year").select(year, train_rows).dropna())
-    scorecards = train_segments(dated, {row.test_year: year < row.test_year for row in years.collect()})
-    scored = dated.where(year.isin(list(scorecards))).withColumn("margin", _segment_margin(year, scorecards))
+    judged = F.lit([row.test_year for row in years.collect()]).cast("array<int>")
+    models = fit_segments(dated.withColumn("segment", F.explode(judged)).where(year < F.col("segment")))
+    scored = with_segment_margin(dated.withColumn("segment", year), models).where(F.col("margin").isNotNull())
     return years.join(exact_auc(scored, "margin", ["test_year"]), "test_year").select(
         year,
         "train_rows",
@@ -80,3 +106,53 @@ def backtest_by_year(loans: DataFrame) -> DataFrame:
         F.col("bad_loans").alias("test_bad"),
         "auc",
     )
+
+
+def _label_counts(loans: DataFrame, segment: str) -> DataFrame:
+    return loans.groupBy(segment).agg(F.count_if(is_good()).alias("good"), F.count_if(is_bad()).alias("bad"))
+
+
+def _newton_step(examples: DataFrame, cells: DataFrame) -> DataFrame:
+    """Advance the weights of some segments' cells by one step, or take back half of the last if the loss rose.
+
+    Inputs are divided by their ``scales``, the segment's largest values, so that no sum overflows.
+    """
+    size, in_arrow = 1 + len(FEATURES), to_arrow_schema(cells.schema.toNullable())
+    upper = np.triu_indices(size)
+    inputs = [f"{name} / scales[{place}] AS x{place}" for place, name in enumerate(["1", *FEATURES])]
+    rows = join_lookup(examples, cells.select("cell", "scales", "weights"), "cell").dropna(subset=["weights"])
+    rows = rows.selectExpr("cell", LABEL, f"{_MARGIN} AS margin", *inputs).withColumn("p", sigmoid(F.col("margin")))
+    gradient = ", ".join(f"sum((p - {LABEL}) * x{i})" for i in range(size))
+    hessian = ", ".join(f"sum(p * (1 - p) * x{i} * x{j})" for i, j in zip(*upper, strict=True))
+    sums = rows.groupBy("cell").agg(
+        F.sum(log_loss(F.col("margin"), F.col(LABEL))).alias("loss"),
+        F.expr(f"array({gradient})").alias("gradient"),
+        F.expr(f"array({hessian})").alias("hessian"),
+    )
+
+    def solve(segment: pa.Table) -> pa.Table:
+        names = "weights", "step", "scales", "gradient", "hessian"
+        weights, step, scales, gradients, hessians = (np.array(segment[name].to_pylist()) for name in names)
+        loss, best = segment["loss"].to_numpy().sum(), segment["best"][0].as_py()
+        if loss <= best:
+            # Each cell's intercept meets only the features, so the intercepts are eliminated first.
+            curvature, mixed = np.maximum(hessians[:, :1], 1e-12), hessians[:, 1:size]
+            summed = np.zeros((size, size))
+            summed[upper] = summed[upper[::-1]] = hessians.sum(axis=0)
+            spread = np.sqrt(np.maximum(summed.diagonal()[1:], 1e-300))
+            reduced = (summed[1:, 1:] - mixed.T @ (mixed / curvature)) / spread / spread[:, None]
+            pull = (gradients[:, 1:] - mixed * gradients[:, :1] / curvature).sum(axis=0) / spread
+            slopes = np.linalg.solve(reduced + 1e-11 * np.eye(size - 1), pull) / spread
+            intercepts = (gradients[:, 0] - mixed @ slopes) / curvature[:, 0]
+            scaled = np.column_stack([intercepts, np.tile(slopes, (len(segment), 1))])
+            done = (scaled * gradients).sum() / 2 < TOLERANCE * segment["n_loans"].to_numpy().sum()
+            best, step = loss, scaled / scales
+            weights = weights - step
+        else:
+            step, done = step / 2, False
+            weights = weights + step
+        state = {"weights": list(weights), "step": list(step), "best": [best] * len(step), "done": [done] * len(step)}
+        return pa.table({name: segment[name] for name in ("cell", "n_loans", "scales")} | state).cast(in_arrow)
+
+    by_segment = cells.join(sums, "cell").groupBy(F.col("cell.segment").alias("segment"))
+    return by_segment.applyInArrow(solve, cells.schema.toNullable())

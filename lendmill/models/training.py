@@ -1,8 +1,9 @@
 """Fitting MLlib classifiers that tell good loans from bad ones, and saving and applying them."""
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import TypeVar
 
@@ -15,13 +16,14 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.functions.loans import is_bad, is_good
-from lendmill.models.scorecard import Scorecard, feature_array
+from lendmill.models.inputs import ModelInputs
+from lendmill.models.scorecard import Scorecard
 from lendmill.operators.sampling import SEED
 from lendmill.schema import FEATURES, LABEL, one_row
 from lendmill.sources.folders import require_absent
@@ -39,8 +41,6 @@ CLASSIFIERS = {
     BOOSTED_TREES: partial(GBTClassifier, maxIter=20, stepSize=0.1, maxDepth=5, lossType="logistic", seed=SEED),
 }
 
-# Every term is an input of the model. With more than this many, the column does not hold loan terms.
-MAX_TERMS = 10_000
 CONCURRENT_FITS = 8
 
 Key = TypeVar("Key")
@@ -49,34 +49,40 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class CreditModel:
-    """A fitted classifier whose inputs are the features and then one indicator for each of ``terms``.
-
-    The terms are learned once and saved with the classifier: learning them again from the loans to be scored
-    would swap or lose slots whenever their mix differs. A null or unseen term sets no indicator.
-    """
+    """A fitted classifier, together with the inputs that it was fitted on."""
 
     classifier: ProbabilisticClassificationModel
-    terms: Sequence[str]
+    inputs: ModelInputs
 
     def __post_init__(self) -> None:
-        if self.classifier.numFeatures != len(FEATURES) + len(self.terms):
-            raise ValueError(f"a model of {self.classifier.numFeatures} inputs does not fit {len(self.terms)} terms")
+        if self.classifier.numFeatures != self.inputs.width:
+            raise ValueError(f"a model of {self.classifier.numFeatures} inputs does not fit {self.inputs.width} slots")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CreditModel":
         """The model that ``save`` wrote to ``path``."""
-        terms = spark.read.json(f"{path}/terms", schema="terms array<string>", mode="FAILFAST").first().terms
-        return cls(DefaultParamsReader.loadParamsInstance(f"{path}/classifier", spark), terms)
+        inputs = ModelInputs(**json.loads(spark.read.text(f"{path}/inputs").first().value))
+        return cls(DefaultParamsReader.loadParamsInstance(f"{path}/classifier", spark), inputs)
+
+    @property
+    def terms(self) -> Sequence[str]:
+        """The loan terms that have an indicator, in slot order."""
+        return self.inputs.levels.get("term", [])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write a new folder with the ``classifier`` in MLlib's format and the ``terms`` as JSON."""
+        """Write a new folder with the ``classifier`` in MLlib's format and the ``inputs`` as JSON."""
         require_absent(spark, path)
         self.classifier.save(f"{path}/classifier")
-        terms = F.lit(list(self.terms)).cast("array<string>").alias("terms")
-        one_row(spark).select(terms).write.json(f"{path}/terms")
+        one_row(spark).select(F.lit(json.dumps(asdict(self.inputs)))).write.text(f"{path}/inputs")
+
+    def has_scorecard(self) -> bool:
+        """Whether this is a logistic regression on the twelve features and the term, which the registry can hold."""
+        return isinstance(self.classifier, LogisticRegressionModel) and self.inputs == ModelInputs.of_terms(self.terms)
 
     def scorecard(self) -> Scorecard:
-        """The numbers of a logistic regression, for serving and review."""
+        """The numbers of such a logistic regression, for serving and review."""
+        if not self.has_scorecard():
+            raise ValueError("only a logistic regression on the twelve features and the term has a scorecard")
         weights = self.classifier.coefficients.toArray().tolist()
         return Scorecard(
             intercept=self.classifier.intercept,
@@ -88,11 +94,12 @@ class CreditModel:
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Add the ``probability`` of a good loan and the ``prediction`` (1 or 0) to scorable loans."""
-        if isinstance(self.classifier, LogisticRegressionModel):
+        if self.has_scorecard():
             # The formula gives the same numbers as MLlib without building a vector for each loan.
             return self.scorecard().score(loans).select(*loans.columns, "probability", "prediction")
-        only_probability = {self.classifier.rawPredictionCol: "", self.classifier.predictionCol: ""}
-        scored = self.classifier.transform(with_features(loans, self.terms), only_probability)
+        model = self.classifier
+        only_probability = {model.featuresCol: "_inputs", model.rawPredictionCol: "", model.predictionCol: ""}
+        scored = model.transform(self.inputs.with_vector(loans, "_inputs"), only_probability)
         good = scored.select(*loans.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
         return good.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
 
@@ -104,43 +111,34 @@ def in_parallel(spark: SparkSession, work: Callable[[Key], Result], keys: Iterab
     return {key: future.result() for key, future in futures.items()}
 
 
-def learn_terms(loans: DataFrame) -> list[str]:
-    """The non-null terms in slot order: the commonest first, ties by text."""
-    counts = loans.dropna(subset=["term"]).groupBy("term").count()
-    terms = [row.term for row in counts.orderBy(F.desc("count"), "term").take(MAX_TERMS + 1)]
-    if len(terms) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} distinct terms cannot be one-hot encoded")
-    return terms
-
-
-def with_features(loans: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Add a model's inputs as the MLlib vector ``features``."""
-    return loans.withColumn("features", array_to_vector(feature_array(terms)))
-
-
 def has_both_labels(loans: DataFrame) -> bool:
     """Whether there is anything to tell apart. It usually reads only the first rows."""
     return not (loans.where(is_bad()).isEmpty() or loans.where(is_good()).isEmpty())
 
 
-def fit(loans: DataFrame, terms: Sequence[str], classifier: str = LOGISTIC_REGRESSION) -> CreditModel:
-    """Fit one of the ``CLASSIFIERS`` to labelled, scorable loans among which both labels occur."""
+def fit(loans: DataFrame, inputs: ModelInputs, classifier: str = LOGISTIC_REGRESSION) -> CreditModel:
+    """Fit one of the ``CLASSIFIERS`` to labelled loans with finite inputs, among which both labels occur."""
     # Boosting cuts its growing lineage only if the context has a checkpoint folder.
     shared_folder(loans.sparkSession)
-    examples = with_features(loans, terms).select("features", LABEL)
-    return CreditModel(CLASSIFIERS[classifier](labelCol=LABEL).fit(examples), terms)
+    examples = inputs.with_vector(loans).select("features", LABEL)
+    return CreditModel(CLASSIFIERS[classifier](labelCol=LABEL).fit(examples), inputs)
 
 
 def train_classifiers(loans: DataFrame, classifiers: Sequence[str]) -> dict[str, CreditModel]:
     """Learn the loans' terms and ``fit`` each of the classifiers; none unless both labels occur."""
     if not has_both_labels(loans):
         return {}
-    return in_parallel(loans.sparkSession, partial(fit, loans, learn_terms(loans)), classifiers)
+    return in_parallel(loans.sparkSession, partial(fit, loans, ModelInputs.learn(loans)), classifiers)
 
 
-def train(loans: DataFrame, classifier: str = LOGISTIC_REGRESSION) -> CreditModel | None:
-    """Learn the loans' terms and ``fit`` one classifier; None unless both labels occur."""
-    return fit(loans, learn_terms(loans), classifier) if has_both_labels(loans) else None
+def train(
+    loans: DataFrame,
+    classifier: str = LOGISTIC_REGRESSION,
+    numeric: Sequence[str] = FEATURES,
+    texts: Sequence[str] = ("term",),
+) -> CreditModel | None:
+    """``fit`` one classifier on any ``numeric`` and any text columns; None unless both labels occur."""
+    return fit(loans, ModelInputs.learn(loans, numeric, texts), classifier) if has_both_labels(loans) else None
 
 
 def predict(model: CreditModel | None, loans: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Joins that measure the smaller side before broadcasting it, and stay balanced when it is too large."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -89,6 +90,17 @@ def join_dimension(
     )
 
 
+def add_listed(rows: DataFrame, key: str, name: str, values: Mapping[str, float], kind: str) -> DataFrame:
+    """Add ``name``: the value of type ``kind`` that is listed for each row's text ``key``, or else null.
+
+    A short list becomes a constant of the plan. A long one is joined, so a row's cost does not grow with it.
+    """
+    if len(values) <= MAX_INLINED_ROWS:
+        return rows.withColumn(name, look_up(F.col(key), values).cast(kind))
+    listed = rows.sparkSession.createDataFrame(pa.table({key: list(values), name: list(values.values())}))
+    return join_lookup(rows, listed, key).select(*map(quoted, rows.columns), F.col(name).cast(kind))
+
+
 def id_filter(
     ids: DataFrame, max_listed: int = MAX_LISTED_IDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> Callable[[DataFrame], DataFrame]:

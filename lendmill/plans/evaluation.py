@@ -1,13 +1,11 @@
 """How well the saved models tell good stored loans from bad ones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.functions.loans import in_training_period, is_bad, is_good, is_labelled, is_scorable, period
-from lendmill.functions.numeric import sigmoid
-from lendmill.models.scorecard import current_scorecard, saved_scorecards
+from lendmill.models.scorecard import current_scorecard, score_with_each
 from lendmill.operators.metrics import approx_auc, confusion, exact_auc, roc_curve
-from lendmill.schema import LABEL
 from lendmill.sources.tables import read_table
 
 
@@ -19,21 +17,11 @@ def _current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_scorecard(read_table(spark, data_dir, "saved_models")).score(_judged_loans(spark, data_dir))
 
 
-def _per_model(values: dict[int, Column], name: str) -> Column:
-    """Turn a loan's row into one row per model, with ``model_id`` and that model's value."""
-    entries = [
-        F.struct(F.lit(model_id).cast("bigint").alias("model_id"), value.alias(name))
-        for model_id, value in values.items()
-    ]
-    return F.inline(F.array(*entries))
-
-
 def saved_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of every saved model, in the training period and in the later one."""
-    scorecards = saved_scorecards(read_table(spark, data_dir, "saved_models"))
-    margins = _per_model({model_id: scorecard.margin() for model_id, scorecard in scorecards.items()}, "margin")
-    dated = _judged_loans(spark, data_dir).where(F.col("issue_d").isNotNull())
-    return exact_auc(dated.select(period().alias("period"), LABEL, margins), "margin", ["model_id", "period"])
+    dated = _judged_loans(spark, data_dir).where(F.col("issue_d").isNotNull()).withColumn("period", period())
+    scored = score_with_each(dated, read_table(spark, data_dir, "saved_models"))
+    return exact_auc(scored, "margin", ["model_id", "period"])
 
 
 def approx_segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,18 +45,14 @@ def monthly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which decisions differ between each older model and the current one, and how those loans turned out."""
-    predictions = {
-        model_id: scorecard.approves(sigmoid(scorecard.margin())).cast("int")
-        for model_id, scorecard in saved_scorecards(read_table(spark, data_dir, "saved_models")).items()
-    }
-    current = max(predictions)
+    registry = read_table(spark, data_dir, "saved_models")
+    is_current = F.col("model_id") == registry.agg(F.max("model_id")).first()[0]
+    loans, decision = read_table(spark, data_dir, "loan_data").where(is_scorable()), F.col("prediction").cast("int")
+    current = score_with_each(loans, registry.where(is_current))
+    decided = current.select(*loans.columns, decision.alias("new_prediction"))
     return (
-        read_table(spark, data_dir, "loan_data")
-        .where(is_scorable())
-        .withColumn("new_prediction", predictions[current])
-        .select(LABEL, "loan_amnt", "new_prediction", _per_model(predictions, "old_prediction"))
-        .where(F.col("model_id") != current)
-        .groupBy("model_id", "old_prediction", "new_prediction")
+        score_with_each(decided, registry.where(~is_current))
+        .groupBy("model_id", decision.alias("old_prediction"), "new_prediction")
         .agg(
             F.count("*").alias("n_loans"),
             F.count_if(is_bad()).alias("bad_loans"),

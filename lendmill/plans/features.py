@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.loans import in_training_period, is_bad, is_labelled, is_scorable
 from lendmill.functions.numeric import sum_or_zero
-from lendmill.models.scorecard import feature_array
-from lendmill.models.training import learn_terms
+from lendmill.models.inputs import ModelInputs
 from lendmill.operators.correlation import correlation_matrix, label_correlations, select_strongest, target_correlations
 from lendmill.operators.encoding import (
     apply_binary_codes,
@@ -85,6 +84,22 @@ def _cleaned_once(spark: SparkSession, data_dir: str, columns: Sequence[str]) ->
     return pin_columnar(cleaned.select(LABEL, *present(cleaned, columns)))
 
 
+def _selected(ranking: DataFrame) -> list[str]:
+    return [row.feature for row in ranking.where("selected").collect()]
+
+
+def candidate_loans(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The label of the cleaned loans and all their columns that could be inputs of a model, written down once."""
+    return _cleaned_once(spark, export_dir, [*_NUMERIC_CANDIDATES, *CATEGORY_COLUMNS])
+
+
+def chosen_inputs(cleaned: DataFrame) -> tuple[list[str], list[str]]:
+    """The numeric columns and the text columns that the two selections choose from cleaned loans, each by name."""
+    numeric = _selected(select_strongest(_numeric_correlations(cleaned), TOP_NUMERIC, REDUNDANT_NUMERIC))
+    encoded = _selected(_select_encoded(*_learn_encodings(cleaned)))
+    return sorted(numeric), sorted(feature.rpartition("_")[0] for feature in encoded)
+
+
 def select_numeric_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the numeric columns of the cleaned loans by correlation with the outcome, and choose among them.
 
@@ -105,14 +120,13 @@ def select_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selected_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrices of the chosen numeric and the chosen encoded features, to reveal redundancy."""
-    cleaned = _cleaned_once(spark, data_dir, [*_NUMERIC_CANDIDATES, *CATEGORY_COLUMNS])
+    cleaned = candidate_loans(spark, data_dir)
     encodings = _learn_encodings(cleaned)
     loans = _encode(cleaned, *encodings)
 
     def matrix(feature_set: str, ranking: DataFrame) -> DataFrame:
-        chosen = [row.feature for row in ranking.where("selected").collect()]
-        cells = correlation_matrix(loans, chosen).select(F.lit(feature_set), "column_a", "column_b", "correlation")
-        return cells.toDF("feature_set", "feature_a", "feature_b", "correlation")
+        cells = correlation_matrix(loans, _selected(ranking)).drop("n_rows")
+        return cells.select(F.lit(feature_set), "*").toDF("feature_set", "feature_a", "feature_b", "correlation")
 
     numeric = select_strongest(_numeric_correlations(loans), TOP_NUMERIC, REDUNDANT_NUMERIC)
     return matrix("numeric", numeric).union(matrix("encoded", _select_encoded(*encodings)))
@@ -173,5 +187,5 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs of every scorable loan: its features, then one slot per term of the training period."""
     loans = read_table(spark, data_dir, "loan_data")
-    features = feature_array(learn_terms(loans.where(in_training_period())))
-    return loans.where(is_scorable()).select("id", features.alias("features"), LABEL)
+    inputs = ModelInputs.learn(loans.where(in_training_period()))
+    return inputs.with_array(loans.where(is_scorable())).select("id", "features", LABEL)

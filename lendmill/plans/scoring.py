@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.functions.loans import is_scorable
-from lendmill.models.scorecard import Scorecard, current_scorecard, feature_array
+from lendmill.models.inputs import ModelInputs
+from lendmill.models.scorecard import Scorecard, current_scorecard
 from lendmill.models.training import predict
 from lendmill.operators.messages import decode_requests, encode_requests, requests_with_id
 from lendmill.operators.predictions import logged_text, unserved_requests
@@ -42,11 +43,11 @@ def lookup_polled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs of each run's scorable loans, in the saved model's slots whatever terms the run holds."""
-    features = feature_array(current_model(spark, data_dir).terms)
+    inputs = ModelInputs.of_terms(current_model(spark, data_dir).terms)
     requests = read_table(spark, data_dir, "polled_ids").distinct()
     loans = read_table(spark, data_dir, "loan_data").select("id", *FEATURES, "term", LABEL)
     scorable = with_loan_columns(requests, loans).where(is_scorable())
-    return scorable.select("run_at", F.col("loan_id").alias("id"), features.alias("features"), LABEL)
+    return inputs.with_array(scorable).select("run_at", F.col("loan_id").alias("id"), "features", LABEL)
 
 
 def publish_loan_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,14 +5,24 @@ Where the training loans do not hold both outcomes there is no model, and jobs t
 
 import logging
 from datetime import UTC, datetime
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmill.functions.loans import LATER_PERIOD, TRAINING_PERIOD, in_training_period, is_bad, is_labelled, is_scorable
+from lendmill.functions.loans import (
+    LATER_PERIOD,
+    TRAINING_PERIOD,
+    in_training_period,
+    is_bad,
+    is_labelled,
+    is_scorable,
+    period,
+)
 from lendmill.functions.numeric import log_loss
+from lendmill.functions.parsing import parse_month
+from lendmill.models.inputs import ModelInputs
 from lendmill.models.scorecard import next_version
 from lendmill.models.segments import backtest_by_year, score_by_region
 from lendmill.models.training import (
@@ -23,7 +33,6 @@ from lendmill.models.training import (
     CreditModel,
     fit,
     has_both_labels,
-    learn_terms,
     predict,
     save_and_reload,
     train,
@@ -32,10 +41,11 @@ from lendmill.models.training import (
 from lendmill.operators.metrics import confusion, exact_auc
 from lendmill.operators.sampling import is_train, split_at_random, split_by_id
 from lendmill.plans.cleaning import PERIODS, clean_accepted_loans, write_period_tables
-from lendmill.schema import FEATURES, LABEL, empty_table
+from lendmill.plans.features import candidate_loans, chosen_inputs
+from lendmill.schema import FEATURES, LABEL, empty_table, one_row
 from lendmill.sources.folders import require_absent, write_table
 from lendmill.sources.tables import read_table, table_path
-from lendmill.sources.workspace import new_folder
+from lendmill.sources.workspace import Scratch, new_folder, pin_columnar
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +84,7 @@ def train_scoring_model(spark: SparkSession, data_dir: str, output_dir: str | No
     loans = _modelling_loans(spark, data_dir)
     fitted = train(loans.where(is_train()))
     as_fitted = predict(fitted, loans).withColumnRenamed("probability", "as_fitted").drop("prediction")
-    scores = predict(save_and_reload(spark, fitted, path), as_fitted)
+    scores = pin_columnar(predict(save_and_reload(spark, fitted, path), as_fitted).select(*_SPLIT_SCORES, "as_fitted"))
     if not scores.where(F.abs(F.col("probability") - F.col("as_fitted")) > 1e-12).isEmpty():
         raise RuntimeError(f"the model in {path} does not score like the one that was fitted")
     test_auc = exact_auc(scores.where(~is_train()), "probability").first().auc
@@ -121,20 +131,24 @@ def boosted_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit all four kinds of classifier to the same loans and compare their test area under the ROC curve."""
-    loans = _modelling_loans(spark, data_dir)
-    models = train_classifiers(loans.where(is_train()), list(CLASSIFIERS))
-    scores = [
-        predict(models.get(name), loans.where(~is_train())).select(F.lit(name).alias("model"), LABEL, "probability")
-        for name in CLASSIFIERS
-    ]
-    areas = exact_auc(reduce(DataFrame.union, scores), "probability", ["model"]).select("model", "auc")
-    sizes = loans.agg(
-        F.count("*").alias("n_loans"),
-        F.count_if(is_train()).alias("train_rows"),
-        F.count_if(~is_train()).alias("test_rows"),
-    )
-    return sizes.withColumn("model", F.explode(F.lit(list(CLASSIFIERS)))).join(areas, "model", "left")
+    """Fit all four kinds of classifier to the same loans and compare their test area under the ROC curve.
+
+    The loan table is read once, and one pass scores the test loans with all the models.
+    """
+    with Scratch() as scratch:
+        # In this order, a scan of one side skips the pages of the other.
+        inputs = _modelling_loans(spark, data_dir).select("data_split", LABEL, *FEATURES, "term")
+        loans = scratch.pin(inputs.sortWithinPartitions("data_split"))
+        models = train_classifiers(loans.where(is_train()), list(CLASSIFIERS))
+        train_rows, test_rows = loans.agg(F.count_if(is_train()), F.count_if(~is_train())).first()
+        scored = loans.where(~is_train())
+        for name in CLASSIFIERS:
+            scored = predict(models.get(name), scored).withColumnRenamed("probability", name).drop("prediction")
+        scores = scratch.keep(scored.select(LABEL, *CLASSIFIERS)).unpivot(LABEL, None, "model", "probability")
+    sizes = {"n_loans": train_rows + test_rows, "train_rows": train_rows, "test_rows": test_rows}
+    lines = one_row(spark).select(F.explode(F.lit(list(CLASSIFIERS))).alias("model"))
+    lines = lines.withColumns({name: F.lit(size).cast("bigint") for name, size in sizes.items()})
+    return lines.join(exact_auc(scores, "probability", ["model"]).select("model", "auc"), "model", "left")
 
 
 def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +160,29 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     scorecard = model.scorecard()
     weights = {"intercept": scorecard.intercept, **scorecard.weights}
     weights |= {f"term={term}": weight for term, weight in scorecard.slots()}
-    inputs = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-    mean_loss = F.avg(log_loss(scorecard.margin(), F.col(LABEL)))
-    quality = loans.agg(F.count("*").alias("n_loans"), mean_loss.alias("log_loss"))
-    return quality.select(F.explode(inputs).alias("input_name", "weight"), "n_loans", "log_loss")
+    n_loans, loss = scorecard.score(loans).agg(F.count("*"), F.avg(log_loss(F.col("margin"), F.col(LABEL)))).first()
+    listed = spark.createDataFrame(pa.table({"input_name": list(weights), "weight": list(weights.values())}))
+    return listed.withColumns({"n_loans": F.lit(n_loans).cast("bigint"), "log_loss": F.lit(loss)})
+
+
+def train_on_selected_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the export, choose the inputs from it, and train, save, reload and score a model on exactly those.
+
+    The inputs are the selected numeric columns and an indicator for each value that the selected text columns have
+    in the training period. Every dated loan is returned with its inputs, on its side of the split.
+    """
+    path = _model_path(spark, output_dir)
+    cleaned = candidate_loans(spark, data_dir)
+    numeric, texts = chosen_inputs(cleaned)
+    dated = cleaned.select(period(issued=parse_month(F.col("issue_d"))).alias("period"), LABEL, *numeric, *texts)
+    earlier = split_at_random(dated.where(F.col("period") == TRAINING_PERIOD))
+    later = dated.where(F.col("period") == LATER_PERIOD).withColumn("data_split", F.lit("later"))
+    inputs, examples = ModelInputs.learn(earlier, numeric, texts), earlier.where(is_train())
+    model = save_and_reload(spark, fit(examples, inputs) if has_both_labels(examples) else None, path)
+    test_auc = exact_auc(predict(model, earlier.where(~is_train())), "probability").first().auc
+    log.info("inputs: %s; area under the ROC curve on test loans: %s", ", ".join([*numeric, *texts]), test_auc)
+    scores = inputs.with_array(predict(model, earlier.unionByName(later)))
+    return scores.select("period", "data_split", "features", LABEL, "probability", "prediction")
 
 
 def regional_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,14 +228,11 @@ def release_trained_model(
 ) -> DataFrame:
     """Train a model and write a copy of ``saved_models`` in which it is the current one; return that registry.
 
-    The registry has two term slots, so the model is trained with the two commonest terms. The result leaves
-    out the time of saving.
+    The result leaves out the time of saving, and the terms after each model's first two.
     """
     path = table_path(output_dir or new_folder(spark, "model-release"), "saved_models")
     require_absent(spark, path)
     registry = read_table(spark, data_dir, "saved_models")
-    loans = _modelling_loans(spark, data_dir).where(is_train())
-    if has_both_labels(loans):
-        scorecard = fit(loans, learn_terms(loans)[:2]).scorecard()
-        registry = registry.union(next_version(registry, scorecard, saved_at or datetime.now(UTC)))
-    return write_table(registry, path).drop("saved_at")
+    if model := train(_modelling_loans(spark, data_dir).where(is_train())):
+        registry = registry.union(next_version(registry, model.scorecard(), saved_at or datetime.now(UTC)))
+    return write_table(registry, path).drop("saved_at", "further_terms")

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DoubleType,
@@ -124,6 +125,7 @@ MESSAGE_KEY = ("msg_partition", "msg_offset")
 
 POLLED_IDS = _table(loan_id=LongType(), run_at=TimestampType())
 
+# A model's first two terms have columns of their own. Registries without further terms may lack that column.
 SAVED_MODELS = _table(
     model_id=LongType(),
     saved_at=TimestampType(),
@@ -134,6 +136,7 @@ SAVED_MODELS = _table(
     term_a_weight=DoubleType(),
     term_b=StringType(),
     term_b_weight=DoubleType(),
+    further_terms=ArrayType(_table(term=StringType(), weight=DoubleType())),
 )
 
 STATE_REGIONS = _table(addr_state=StringType(), region=StringType())

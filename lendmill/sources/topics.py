@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,25 +41,39 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic. It needs the ``spark-sql-kafka-0-10`` package; ``options`` are passed on to it.
 
-    Read positions are kept in the stream's checkpoint, not in a consumer group, so they advance only after
-    a batch's results are written.
+    Read positions are kept in the stream's checkpoint, so they advance only after a batch's results are written.
+    The ``group`` is the name under which the broker sees the reader. Without saved progress, reading begins at
+    ``start``: "latest", "earliest", or the first message that was sent from a given time on.
     """
 
     servers: str
     name: str = "loan_requests"
+    group: str | None = None
+    start: str | datetime = "latest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, which without saved progress begins at the oldest."""
-        options = self._options(
-            subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=MAX_MESSAGES_PER_BATCH
-        )
-        return from_kafka_records(spark.readStream.load(format="kafka", **options))
+        """The messages as a stream."""
+        return from_kafka_records(spark.readStream.load(format="kafka", **self.read_options()))
 
     def publish(self, payloads: DataFrame) -> None:
         """Send one UTF-8 message per ``payload``."""
         records = payloads.select(F.encode("payload", "UTF-8").alias("value"))
-        records.write.save(format="kafka", **self._options(topic=self.name))
+        records.write.save(format="kafka", **self.write_options())
+
+    def read_options(self) -> dict[str, str | int]:
+        """The options of Spark's Kafka source."""
+        if isinstance(self.start, datetime):
+            millis = round(self.start.timestamp() * 1000)
+            start = {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
+        else:
+            start = {"startingOffsets": self.start}
+        group = {"kafka.group.id": self.group} if self.group else {}
+        return self._options(subscribe=self.name, maxOffsetsPerTrigger=MAX_MESSAGES_PER_BATCH, **start, **group)
+
+    def write_options(self) -> dict[str, str | int]:
+        """The options of Spark's Kafka sink."""
+        return self._options(topic=self.name)
 
     def _options(self, **defaults: str | int) -> dict[str, str | int]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}

@@ -2,6 +2,8 @@
 
 import math
 import numbers
+import uuid
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -176,6 +178,17 @@ def pairwise_auc(scores, labels):
     return sum((one > other) + (one == other) / 2 for one in good for other in bad) / (len(good) * len(bad))
 
 
+@contextmanager
+def count_jobs(spark):
+    """Gives a function that tells how many Spark jobs this thread has started in the block."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def physical_plan(rows, mode="formatted"):
     """The physical plan of a DataFrame as text."""
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)

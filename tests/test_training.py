@@ -9,8 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from lendmill.models.inputs import ModelInputs
 from lendmill.models.scorecard import current_scorecard
-from lendmill.models.training import CLASSIFIERS, CreditModel, save_and_reload, train_classifiers, with_features
+from lendmill.models.training import CLASSIFIERS, CreditModel, save_and_reload, train_classifiers
 from lendmill.plans import exploration, scoring, training
 from lendmill.plans.cleaning_sql import PUBLISH_PERIOD_TABLES
 from lendmill.plans.scoring_sql import SCORE_REQUEST_BATCH
@@ -232,11 +233,11 @@ def test_every_classifier_keeps_odd_terms_and_scores_through_saving(spark, tmp_p
     for name, model in train_classifiers(frame(session, "loan_data", rows).coalesce(1), list(CLASSIFIERS)).items():
         reloaded = save_and_reload(session, model, str(tmp_path / name))
         assert sorted(reloaded.terms) == sorted(ODD_TEXTS)
-        by_mllib = reloaded.classifier.transform(with_features(others, reloaded.terms))
+        by_mllib = reloaded.classifier.transform(reloaded.inputs.with_vector(others))
         expected = by_mllib.select("id", vector_to_array(F.col("probability"))[1], "prediction")
         assert_same_rows(model.score(others).select("id", "probability", "prediction"), expected)
         with pytest.raises(ValueError, match="does not fit"):
-            CreditModel(model.classifier, model.terms[1:])
+            CreditModel(model.classifier, ModelInputs.of_terms(model.terms[1:]))
 
 
 @pytest.mark.parametrize("job", [training.train_scoring_model, training.random_forest_scores])
