@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.clock import time_slot, utc_day
 from lendmill.functions.loans import APPROVED, DECLINED
-from lendmill.operators.ordering import BLOCK, in_blocks
+from lendmill.operators.joins import broadcast_if_small, join_lookup
+from lendmill.operators.ordering import BLOCK
+from lendmill.sources.workspace import pin
 
 # A run has this long to log its predictions: its own five minutes and those of its one retry.
 RUN_DEADLINE = timedelta(minutes=10)
+# A loan's history is worked through in blocks of about this many decisions.
+BLOCK_DECISIONS = 250_000
 
 
 def logged_text() -> Column:
@@ -35,6 +39,15 @@ def with_latest_prediction(loans: DataFrame, log: DataFrame) -> DataFrame:
     return loans.join(latest_predictions(log), "id", "left")
 
 
+def merge_latest_predictions(report: DataFrame, log: DataFrame) -> DataFrame:
+    """Rows of the reporting view, in which a loan shows its latest row of ``log`` if that is later than its own."""
+    entry = F.struct("created_at", "prediction_id", "prediction")
+    candidates = broadcast_if_small(pin(latest_predictions(log).select("id", entry.alias("_candidate"))))
+    latest = F.greatest(entry, "_candidate")
+    shown = {name: latest[name] for name in ("created_at", "prediction_id", "prediction")}
+    return report.join(candidates, "id", "left").withColumns(shown).drop("_candidate")
+
+
 def daily_activity(log: DataFrame) -> DataFrame:
     """Per UTC ``scoring_day``: predictions, distinct loans, loans scored for the first time, and decisions."""
     loan_days = log.groupBy("loan_data_id", utc_day(F.col("created_at")).alias("scoring_day")).agg(
@@ -57,17 +70,26 @@ def daily_activity(log: DataFrame) -> DataFrame:
     )
 
 
-def decision_changes(log: DataFrame) -> DataFrame:
+def decision_changes(log: DataFrame, block_decisions: int = BLOCK_DECISIONS) -> DataFrame:
     """Per loan: its decisions, how often they flipped, the first and the last, and when it last flipped.
 
-    Every decision starts as a stretch of history of its own. Stretches are joined first within blocks of
-    the ordered log and then across them, so a much-scored loan is spread over many tasks.
+    Every decision starts as a stretch of history of its own. Stretches are joined first within blocks of a loan's
+    history and then across them, so a much-scored loan is spread over many tasks. A hash picks the few decisions
+    at which blocks begin, and each decision finds its block among them by bisection, so the log is shuffled once.
     """
     decisions = log.where(F.col("loan_data_id").isNotNull() & F.col("prediction").isin(APPROVED, DECLINED))
     entry = F.struct("created_at", "id", "prediction")
-    stretches = in_blocks(decisions, "loan_data_id", "created_at", "id").select(
+    picked = decisions.where(F.pmod(F.xxhash64("id"), block_decisions) == 0)
+    cuts = pin(picked.groupBy("loan_data_id").agg(F.sort_array(F.collect_list(entry)).alias("cuts")))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get("cuts", passed + stride - 1) <= entry, passed + stride).otherwise(passed)
+
+    strides = F.lit([2**bit for bit in reversed(range(30))])
+    block = F.when(F.col("cuts").isNotNull(), F.aggregate(strides, F.lit(0), advance))
+    stretches = join_lookup(decisions, cuts, "loan_data_id").select(
         "loan_data_id",
-        BLOCK,
+        block.alias(BLOCK),
         F.lit(1).alias("n_decisions"),
         F.lit(0).alias("n_flips"),
         entry.alias("first"),
@@ -102,7 +124,12 @@ def _join_stretches(stretches: DataFrame, *within: str) -> DataFrame:
 
 
 def unserved_requests(polled: DataFrame, log: DataFrame, deadline: timedelta = RUN_DEADLINE) -> DataFrame:
-    """The distinct (``run_at``, ``loan_id``) with no log row from ``run_at`` until just before the deadline.
+    """The distinct (``run_at``, ``loan_id``) that were not served in time."""
+    return settled_requests(polled, log, deadline).where(~F.col("served")).drop("served")
+
+
+def settled_requests(polled: DataFrame, log: DataFrame, deadline: timedelta = RUN_DEADLINE) -> DataFrame:
+    """Each distinct (``run_at``, ``loan_id``), ``served`` if it has a log row from then until before the deadline.
 
     A range join would pair every run of a loan with every one of its log rows. With time cut into slots as
     long as the deadline, two values settle a request instead: the loan's last row in the slot of the run,
@@ -126,4 +153,4 @@ def unserved_requests(polled: DataFrame, log: DataFrame, deadline: timedelta = R
     served = (F.col("last_in_slot") >= started) | (F.col("first_in_next_slot") < due)
     requests = polled.select("run_at", "loan_id").distinct().withColumn("slot", time_slot(F.col("run_at"), deadline))
     settled = requests.join(evidence, ["loan_id", "slot"], "left")
-    return settled.where(~served.eqNullSafe(True)).select("run_at", "loan_id")
+    return settled.select("run_at", "loan_id", served.eqNullSafe(True).alias("served"))

@@ -27,7 +27,7 @@ def _decided_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_prediction_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild ``loans_with_predictions``, the table of all loans and their latest log row that dashboards read."""
     store = working_store(spark, data_dir, output_dir or new_folder(spark, "report"))
-    store.refresh_report()
+    store.refresh_report(whole=True)
     return store.report()
 
 
@@ -97,7 +97,7 @@ def term_refit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the damage that saving the encoding with the model prevents: "swapped" slots give wrong scores
     without any error, and a "wrong_width" makes the run fail.
     """
-    term_a, term_b = current_model(spark, data_dir).terms
+    term_a, term_b, *further = current_model(spark, data_dir).terms
     requests = read_table(spark, data_dir, "polled_ids").distinct()
     loans = read_table(spark, data_dir, "loan_data").select("id", "term")
     counts = pin(with_loan_columns(requests, loans).groupBy("run_at", "term").count())
@@ -114,7 +114,7 @@ def term_refit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     learned = F.array("first_term", "second_term")
     verdict = (
-        F.when(F.col("n_terms") != 2, "wrong_width")
+        F.when(F.col("n_terms") != 2 + len(further), "wrong_width")
         .when(learned == F.lit([term_a, term_b]), "same")
         .when(learned == F.lit([term_b, term_a]), "swapped")
         .otherwise("other_terms")

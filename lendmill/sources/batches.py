@@ -5,6 +5,7 @@ file system with atomic renames, and one writer per table.
 """
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,11 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the written batches, in ascending order."""
-        names = Folder(self._spark, self._path).names()
-        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        return sorted(int(name.removeprefix("batch=")) for name in Folder(self._spark, self._path).names("batch=*"))
+
+    def last_before(self, batch: int) -> list[int]:
+        """The last written batch before ``batch``, as a list that is empty if there is none. No folder is listed."""
+        return list(islice(filter(self.holds, reversed(range(batch))), 1))
 
     def holds(self, batch: int) -> bool:
         """Whether the batch has been written."""
@@ -46,7 +50,9 @@ class BatchTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
+        if batches is None and Folder(self._spark, self._path).exists():
+            return self._spark.read.schema(self._schema).parquet(self._path).select(self._schema.names)
+        return self.read_numbered(batches or []).drop("batch")
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch`` number."""
@@ -64,23 +70,6 @@ class BatchTable:
         return f"{self._path}/batch={batch}"
 
 
-class SnapshotTable:
-    """A table that is replaced as a whole. Until a replacement is complete, readers get the previous one."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._versions = BatchTable(spark, path, schema)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Publish a new version. The one before it stays, for readers that are still at work on it."""
-        previous = max(self._versions.batches(), default=-1)
-        self._versions.write(rows, previous + 1)
-        self._versions.discard_before(previous)
-
-    def read(self) -> DataFrame:
-        """The newest complete version; no rows before the first."""
-        return self._versions.read(self._versions.batches()[-1:])
-
-
 class KeyedTable:
     """A table with one row per key, in which each batch inserts new keys and updates known ones.
 

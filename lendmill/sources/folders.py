@@ -1,6 +1,7 @@
 """Writing tables to folders on any Hadoop file system. Nothing here overwrites existing data."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -24,11 +25,18 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._location)]
+    def create(self) -> None:
+        self._files.mkdirs(self._location)
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob pattern; none if the folder does not exist."""
+        literal = re.sub(r"([][{}*?\\])", r"\\\1", self._location.toString())
+        found = self._files.globStatus(getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{literal}/{pattern}"))
+        return [status.getPath().toString() for status in found or []]
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the folder's entries that match a glob pattern."""
+        return [posixpath.basename(path) for path in self.matches(pattern)]
 
     def size(self) -> int:
         """The bytes in all files below the folder."""
@@ -86,11 +94,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_atomically(rows: DataFrame, path: str) -> Draft:
-    """Write a new Parquet table that appears at ``path`` whole or not at all."""
+def write_atomically(rows: DataFrame, path: str, **options: str | int) -> Draft:
+    """Write a new Parquet table that appears at ``path`` whole or not at all; ``options`` are those of the writer."""
     draft = Draft(rows.sparkSession, path)
     try:
-        rows.write.parquet(draft.path)
+        rows.write.save(draft.path, "parquet", **options)
         draft.move_to(path)
     except Exception:
         draft.remove()
@@ -111,7 +119,7 @@ def write_parts(
     draft = Draft(spark, next(iter(paths.values())))
     try:
         rows.select(*columns, part.alias("_part")).write.partitionBy("_part").parquet(draft.path)
-        written = {name.removeprefix("_part=") for name in draft.names() if name.startswith("_part=")}
+        written = {name.removeprefix("_part=") for name in draft.names("_part=*")}
         if strays := written - set(paths):
             raise ValueError(f"no table is named for the parts {sorted(strays)}")
         for name, path in paths.items():

@@ -7,14 +7,18 @@ from typing import Protocol
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lendmill.operators.joins import MAX_LISTED_IDS, id_filter
 from lendmill.operators.loading import next_id
 from lendmill.operators.ordering import number_rows
-from lendmill.operators.predictions import with_latest_prediction
+from lendmill.operators.predictions import merge_latest_predictions, with_latest_prediction
 from lendmill.schema import LOAN_DATA, PREDICTION_LOG, conform, empty_table
-from lendmill.sources.batches import SnapshotTable
+from lendmill.sources.folders import Folder
+from lendmill.sources.snapshots import SnapshotTable
 from lendmill.sources.tables import SCHEMAS, table_path
+from lendmill.sources.workspace import Scratch, pin
 
 REPORT = StructType(
     [*LOAN_DATA, StructField("prediction_id", LongType()), PREDICTION_LOG["prediction"], PREDICTION_LOG["created_at"]]
@@ -24,6 +28,10 @@ REPORT = StructType(
 REPORT_FOLDER = "loans_with_predictions"
 REPORT_VIEW = "loan_data_with_predictions_mv"
 
+# The database is asked for loans by id while the ids are at most this many, and this share of their own range.
+MAX_FETCHED_IDS = 1_000_000
+MAX_FETCHED_SHARE = 0.1
+
 
 class LoanStore(Protocol):
     """What loading and scoring need of the place where the tables are kept."""
@@ -31,6 +39,9 @@ class LoanStore(Protocol):
     def loans(self) -> DataFrame:
         """The loan table, in its declared schema."""
 
+    def loans_with_ids(self, ids: DataFrame) -> DataFrame:
+        """The loans whose id occurs in the one column of ``ids``."""
+
     def predictions(self) -> DataFrame:
         """The prediction log, in its declared schema."""
 
@@ -45,7 +56,12 @@ class LoanStore(Protocol):
 
 
 class FolderStore:
-    """A ``LoanStore`` of Parquet folders, for one writer at a time."""
+    """A ``LoanStore`` of Parquet folders, for one writer at a time.
+
+    The report has a note of the size of the loan table and the next log id when it was last brought up to date.
+    While the loans stay the same, a refresh reads only the log rows from that id on and rewrites only the report
+    files that hold their loans.
+    """
 
     def __init__(self, spark: SparkSession, loans_path: str, log_path: str, report_path: str):
         self._spark = spark
@@ -64,6 +80,9 @@ class FolderStore:
     def loans(self) -> DataFrame:
         return self._spark.read.schema(LOAN_DATA).parquet(self._loans_path)
 
+    def loans_with_ids(self, ids: DataFrame) -> DataFrame:
+        return self.loans().transform(id_filter(ids))
+
     def predictions(self) -> DataFrame:
         return self._spark.read.schema(PREDICTION_LOG).parquet(self._log_path)
 
@@ -74,11 +93,32 @@ class FolderStore:
         conform(loans, LOAN_DATA).write.parquet(self._loans_path, mode="append")
 
     def append_predictions(self, entries: DataFrame) -> None:
-        numbered = number_rows(entries, "id", ["loan_data_id"], start=next_id(self.predictions()))
+        numbered = number_rows(entries, "id", ["loan_data_id"], start=self.next_prediction_id())
         conform(numbered, PREDICTION_LOG).write.parquet(self._log_path, mode="append")
 
-    def refresh_report(self) -> None:
-        self._report.replace(with_latest_prediction(self.loans(), self.predictions()))
+    def next_prediction_id(self) -> int:
+        """One above the log's highest id. Parquet's statistics skip the rows that the report has already."""
+        _, first_new = self._reported()
+        if first_new is None:
+            return next_id(self.predictions())
+        return max(first_new, next_id(self.predictions().where(F.col("id") >= first_new)))
+
+    def refresh_report(self, whole: bool = False) -> None:
+        loan_bytes, following = Folder(self._spark, self._loans_path).size(), self.next_prediction_id()
+        reported_bytes, first_new = self._reported()
+        if whole or loan_bytes != reported_bytes:
+            self._report.replace(with_latest_prediction(self.loans(), self.predictions()))
+        elif following > first_new:
+            new = self.predictions().where(F.col("id") >= first_new)
+            with Scratch():
+                self._report.update(
+                    id_filter(new.select("loan_data_id")), lambda rows: merge_latest_predictions(rows, new)
+                )
+        self._report.set_note(f"{loan_bytes}_{following}")
+
+    def _reported(self) -> tuple[int | None, int | None]:
+        note = self._report.note()
+        return tuple(map(int, note.split("_"))) if note else (None, None)
 
 
 def refresh_view_statement(view: str = REPORT_VIEW) -> str:
@@ -116,6 +156,19 @@ class DatabaseStore:
     def loans(self) -> DataFrame:
         return self._read("loan_data", LOAN_DATA)
 
+    def loans_with_ids(self, ids: DataFrame) -> DataFrame:
+        """Scattered ids are looked up in the table's index, a list at a time. Dense ones are read as a range."""
+        wanted = pin(ids.toDF("id").dropna().distinct())
+        count, lowest, highest = wanted.agg(F.count("*"), F.min("id"), F.max("id")).first()
+        if count <= MAX_LISTED_IDS or count > min(MAX_FETCHED_IDS, MAX_FETCHED_SHARE * (highest - lowest)):
+            return self.loans().transform(id_filter(wanted))
+        listed = [f"{loan_id:d}" for loan_id in sorted(wanted.toArrow()["id"].to_pylist())]
+        lists = [
+            f"id IN ({', '.join(listed[first : first + MAX_LISTED_IDS])})" for first in range(0, count, MAX_LISTED_IDS)
+        ]
+        found = self._spark.read.jdbc(self._url, "loan_data", predicates=lists, properties=self._properties)
+        return conform(found, LOAN_DATA).coalesce(self._connections)
+
     def predictions(self) -> DataFrame:
         return self._read("pred_loan_data", PREDICTION_LOG)
 

@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lendmill.sources.workspace import is_local
+from lendmill.sources.workspace import Scratch, is_local
 
 # Used unless the session has its own values: state lives off the heap, and a commit uploads only changes.
 STATE_SETTINGS = {
@@ -76,7 +76,8 @@ class StreamJob:
             # The stream's state advances only when the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            self.table.write(self.per_batch(rows), batch)
+            with Scratch():
+                self.table.write(self.per_batch(rows), batch)
 
 
 def start_writer(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

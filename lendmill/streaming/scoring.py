@@ -56,7 +56,7 @@ class RunLog:
         """Append a batch's predictions, unless an earlier attempt did, and merge them into the report."""
         if not self._log.holds(batch):
             # Empty batches are not written, so the last batch has the highest id.
-            first_id = next_id(self._log.read(self._log.batches()[-1:]))
+            first_id = next_id(self._log.read(self._log.last_before(batch)))
             entries = number_rows(rows, "id", ["run_start", "loan_data_id"], start=first_id)
             if entries.isEmpty():
                 return

@@ -14,9 +14,8 @@ from lendmill.functions.numeric import sum_or_zero
 from lendmill.models.scorecard import Scorecard
 from lendmill.operators.messages import requests_with_id
 from lendmill.operators.predictions import logged_text
-from lendmill.operators.scoring import requested_loans
 from lendmill.sources.stores import LoanStore
-from lendmill.sources.workspace import pin
+from lendmill.sources.workspace import Scratch, pin
 from lendmill.streaming.job import start_writer
 from lendmill.streaming.requests import RUN_LENGTH
 
@@ -38,7 +37,7 @@ def run_scoring(requests: DataFrame, store: LoanStore, scorecard: Scorecard, run
     ``run_at`` identifies the run: repeating it after a failure logs only what is still missing.
     """
     per_loan = pin(requests.groupBy("loan_id").count())
-    scored = scorecard.score(requested_loans(per_loan, store.loans()).where(is_scorable()))
+    scored = scorecard.score(store.loans_with_ids(per_loan.select("loan_id")).where(is_scorable()))
     scores = pin(scored.select(F.col("id").alias("loan_data_id"), "probability", "prediction"))
     run = ScoringRun(scores, per_loan.agg(sum_or_zero("count")).first()[0], scores.count())
     if run.loans_scored:
@@ -68,7 +67,8 @@ def start_service(
     def run(requests: DataFrame, _batch: int) -> None:
         first = requests.select(F.unix_millis("run_at")).first()
         if first is not None:
-            run_scoring(requests, store, load_scorecard(), datetime.fromtimestamp(first[0] / 1000, UTC))
+            with Scratch():
+                run_scoring(requests, store, load_scorecard(), datetime.fromtimestamp(first[0] / 1000, UTC))
 
     # In a stream this is the time of the batch, which Spark saves and uses again if the batch is repeated.
     requests = requests_with_id(messages).select("loan_id", F.current_timestamp().alias("run_at"))

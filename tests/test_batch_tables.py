@@ -1,6 +1,8 @@
 """Tables that change batch by batch show whole batches only, and remove nothing but their own drafts."""
 
+import contextlib
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from lendmill.sources import batches
-from lendmill.sources.batches import BatchTable, KeyedTable, SnapshotTable
-from lendmill.sources.folders import write_parts
+from lendmill.sources.batches import BatchTable, KeyedTable
+from lendmill.sources.folders import Folder, write_parts
+from lendmill.sources.snapshots import SnapshotTable
+from lendmill.sources.workspace import Scratch, pin, pin_columnar, shared_folder
 from tests.support import rows_of
 
 IDS = StructType().add("id", LongType())
@@ -51,12 +55,68 @@ def test_a_failed_refresh_keeps_the_previous_snapshot(spark, tmp_path):
     assert rows_of(table.read()) == [(0,)]
 
 
+def stored_files(folder):
+    return {path.name: path.stat().st_ino for path in folder.rglob("*.parquet")}
+
+
+def test_a_plain_read_gives_the_newest_snapshot_alone(spark, tmp_path):
+    for start in range(4):
+        SnapshotTable(spark, str(tmp_path / "table"), IDS).replace(spark.range(start, start + 2))
+    assert rows_of(spark.read.parquet(str(tmp_path / "table"))) == [(3,), (4,)]
+
+
 def test_only_snapshots_of_the_same_run_are_discarded(spark, tmp_path):
-    SnapshotTable(spark, str(tmp_path), IDS).replace(spark.range(1))
-    later_run = SnapshotTable(spark, str(tmp_path), IDS)
+    SnapshotTable(spark, str(tmp_path / "table"), IDS).replace(spark.range(1))
+    of_earlier_run = stored_files(tmp_path)
+    later_run = SnapshotTable(spark, str(tmp_path / "table"), IDS)
     for start in range(4):
         later_run.replace(spark.range(start, start + 1))
-    assert (names_in(tmp_path), rows_of(later_run.read())) == (["batch=0", "batch=3", "batch=4"], [(3,)])
+        later_run.update(lambda rows: rows, lambda rows: rows.withColumn("id", -F.col("id")))
+    assert (stored_files(tmp_path / "_table_versions"), rows_of(later_run.read())) == (of_earlier_run, [(-3,)])
+
+
+@pytest.mark.parametrize("moves_before_crash", [0, 1, 2, 3, 4])
+@pytest.mark.parametrize("whole", [True, False], ids=["replace", "update"])
+def test_a_change_that_stops_between_renames_is_undone_or_completed(
+    spark, tmp_path, monkeypatch, whole, moves_before_crash
+):
+    def table():
+        return SnapshotTable(spark, str(tmp_path / "table"), VALUES)
+
+    def changed(rows):
+        return rows.withColumn("value", F.when(F.col("id").isin(0, 5), 1).otherwise(0).cast("bigint"))
+
+    def move_or_crash(folder, path):
+        if next(moves, None) is None:
+            raise OSError("crashed")
+        move(folder, path)
+
+    before = spark.range(6, numPartitions=3).withColumn("value", F.lit(0).cast("bigint"))
+    table().replace(before)
+    files, move, moves = stored_files(tmp_path / "table"), Folder.move_to, iter(range(moves_before_crash))
+    with monkeypatch.context() as patch, contextlib.suppress(OSError):
+        patch.setattr(Folder, "move_to", move_or_crash)
+        if whole:
+            table().replace(changed(before))
+        else:
+            table().update(lambda rows: rows.where("id IN (0, 5)"), changed)
+    assert rows_of(table().read()) == rows_of(changed(before) if moves_before_crash else before)
+    untouched = files.items() & stored_files(tmp_path / "table").items()
+    assert len(untouched) == (3 if not moves_before_crash else 0 if whole else 1)
+
+
+def test_a_scratch_block_removes_what_it_pinned_and_nothing_else(spark):
+    def stored():
+        return {path for path in Path(shared_folder(spark).removeprefix("file:")).rglob("part-*")}
+
+    outside = pin(spark.range(1)), pin_columnar(spark.range(1))
+    before = stored()
+    with Scratch() as outer:
+        with Scratch() as inner:
+            passed_on = inner.keep(pin(pin_columnar(spark.range(2))))
+        result = outer.keep(passed_on.coalesce(1))
+    assert len(stored() - before) == 1
+    assert [table.count() for table in (*outside, result)] == [1, 1, 2]
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):

@@ -4,20 +4,25 @@ import json
 import logging
 import uuid
 from contextlib import closing
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
+from lendmill import cli
 from lendmill.models.scorecard import current_scorecard
+from lendmill.operators.predictions import with_latest_prediction
 from lendmill.operators.scoring import requested_loans
 from lendmill.plans import scoring, streams
 from lendmill.plans.loading import load_delivery
 from lendmill.plans.scoring_sql import SCORE_REQUEST_BATCH
 from lendmill.plans.working_copy import working_store
-from lendmill.schema import LOAN_DATA
+from lendmill.sources import snapshots, stores
+from lendmill.sources.definitions import TABLES, create_table_statement
 from lendmill.sources.stores import DatabaseStore, FolderStore, refresh_view_statement
-from lendmill.sources.topics import FolderTopic
+from lendmill.sources.topics import FolderTopic, KafkaTopic
+from lendmill.sources.workspace import shared_folder
 from lendmill.streaming.service import start_service
 from tests.support import (
     add_file,
@@ -44,15 +49,13 @@ def database(spark, tmp_path):
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    columns = LOAN_DATA[1:].toDDL().replace("STRING", "CLOB")
     with closing(java.sql.DriverManager.getConnection(url)) as connection:
-        for table in [
-            f"loan_data (id INTEGER PRIMARY KEY, {columns})",
-            "pred_loan_data (id INTEGER GENERATED ALWAYS AS IDENTITY, loan_data_id FLOAT,"
-            " prediction VARCHAR(255), created_at TIMESTAMP)",
-            "report (id INTEGER)",
-        ]:
-            connection.createStatement().execute(f"CREATE TABLE {table}")
+        for statement in [*map(create_table_statement, TABLES), "CREATE TABLE report (id INTEGER)"]:
+            # Spark binds a null text for Derby as a CLOB, which that accepts for no other type of column.
+            is_loan_table = statement.startswith("CREATE TABLE loan_data")
+            connection.createStatement().execute(
+                statement.replace("VARCHAR(255)", "CLOB") if is_loan_table else statement
+            )
     return url
 
 
@@ -120,6 +123,60 @@ def test_the_database_is_asked_only_for_the_requested_loans(spark, database):
     assert rows_of(found) == rows_of(frame(spark, "loan_data", LOANS[1:]))
 
 
+def test_many_scattered_ids_are_fetched_from_the_database_in_lists(spark, database):
+    store = DatabaseStore(spark, database)
+    store.append_loans(frame(spark, "loan_data", [loan(number * 25) for number in range(400)]))
+    found = store.loans_with_ids(spark.range(0, 250_000, 100))
+    assert "numPartitions=3" in physical_plan(found) and "Join" not in physical_plan(found)
+    assert rows_of(found.select("id")) == [(number,) for number in range(0, 10_000, 100)]
+
+
+def test_a_small_run_rewrites_only_its_report_files_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    def serve(*loan_ids):
+        store = FolderStore.open(spark, str(tmp_path / "store"))
+        messages = request_loans(tmp_path, *loan_ids).stream(spark)
+        start_service(messages, store, lambda: model(spark), str(tmp_path), every=None).awaitTermination()
+        assert_same_rows(spark.read.parquet(str(report)), with_latest_prediction(store.loans(), store.predictions()))
+        return {path.stat().st_ino for path in report.glob("*.parquet")}
+
+    def load(loan_ids):
+        FolderStore.open(spark, str(tmp_path / "store")).append_loans(
+            frame(spark, "loan_data", list(map(loan, loan_ids)))
+        )
+
+    monkeypatch.setattr(snapshots, "ROWS_PER_FILE", 10)
+    report, scratch = tmp_path / "store" / "loans_with_predictions", Path(shared_folder(spark).removeprefix("file:"))
+    load(range(200))
+    before, in_scratch = serve(1, 2, 150), set(scratch.rglob("part-*"))
+    with monkeypatch.context() as patch:
+        patch.delattr(stores, "with_latest_prediction")
+        assert len(before - serve(150)) == 1 < len(before) / 10
+    assert set(scratch.rglob("part-*")) <= in_scratch
+    load([500])
+    serve(500, 1)
+
+
+def test_kafka_is_read_as_a_named_group_and_not_rewound_unless_asked():
+    def options(*more):
+        command = ["serve", "--kafka", "broker:9092", "--store", "s", "--registry", "r", "--progress", "p", *more]
+        return cli._topic(cli._parser().parse_args(command)).read_options()
+
+    usual = {"kafka.bootstrap.servers": "broker:9092", "subscribe": "loan_requests", "maxOffsetsPerTrigger": 10**8}
+    assert options() == usual | {"startingOffsets": "latest"}
+    assert options("--group", "scoring", "--start", "earliest", "--kafka-option", "maxOffsetsPerTrigger=5") == usual | {
+        "startingOffsets": "earliest",
+        "kafka.group.id": "scoring",
+        "maxOffsetsPerTrigger": "5",
+    }
+    assert options("--start", "1970-01-02") == usual | {
+        "startingTimestamp": 86_400_000,
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
+    assert KafkaTopic("broker:9092", "asks").write_options() == {
+        "kafka.bootstrap.servers": "broker:9092", "topic": "asks"
+    }
+
+
 def test_a_failed_refresh_is_rolled_back(spark, database):
     DatabaseStore(spark, database, refresh_statements=["INSERT INTO report VALUES 7"]).refresh_report()
     with pytest.raises(Py4JJavaError):
