@@ -3,23 +3,29 @@
 To run one against a live topic, build it from ``lendmill.streaming`` and start it with an interval.
 """
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill.operators.loading import next_id
 from lendmill.plans.scoring import current_model
 from lendmill.plans.working_copy import working_store
+from lendmill.schema import PREDICTION_LOG
 from lendmill.sources.tables import read_table, table_path
-from lendmill.sources.topics import FolderTopic
+from lendmill.sources.topics import FolderTopic, stream_parquet
 from lendmill.sources.workspace import new_folder
+from lendmill.streaming.groups import group_job
 from lendmill.streaming.replay import replay
 from lendmill.streaming.report import report_job
 from lendmill.streaming.requests import demand_job, parsing_job, progress_job, requested_loans_job
 from lendmill.streaming.scoring import approvals_job, outcomes_job, scoring_job
 from lendmill.streaming.service import start_service
 
+# The group and the start that ``score_as_consumer_group`` uses unless it is given others.
+DEFAULT_GROUP = "scoring"
+DEFAULT_START = datetime(2025, 11, 2, tzinfo=UTC)
+
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return FolderTopic(table_path(data_dir, "loan_requests")).stream(spark)
@@ -43,7 +49,7 @@ def stream_requested_loans(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_consumer_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How far each topic partition has been read and what came twice or never, kept across a restart."""
     folder = output_dir or new_folder(spark, "consumer-progress")
-    return replay(read_table(spark, data_dir, "loan_requests"), partial(progress_job, folder=folder), folder)
+    return replay(_messages(spark, data_dir), partial(progress_job, folder=folder), folder)
 
 
 def stream_approvals_by_region(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,14 +72,27 @@ def resume_scoring_stream(spark: SparkSession, data_dir: str, output_dir: str |
     loans = read_table(spark, data_dir, "loan_data")
     folder = output_dir or new_folder(spark, "resumed-scoring")
     build_job = partial(outcomes_job, loans=loans, scorecard=current_model(spark, data_dir), folder=folder)
-    return replay(read_table(spark, data_dir, "loan_requests"), build_job, folder)
+    return replay(_messages(spark, data_dir), build_job, folder)
+
+
+def score_as_consumer_group(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    group: str = DEFAULT_GROUP,
+    start: datetime | None = DEFAULT_START,
+) -> DataFrame:
+    """Score the requests as a named group, from its committed positions or else from ``start``; return them."""
+    loans = read_table(spark, data_dir, "loan_data")
+    folder = output_dir or new_folder(spark, "consumer-groups")
+    return group_job(_messages(spark, data_dir), loans, current_model(spark, data_dir), folder, group, start).catch_up()
 
 
 def upsert_prediction_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the loans-with-predictions ``report`` by merging in the log batch by batch, across a restart."""
     folder = output_dir or new_folder(spark, "running-report")
     build_job = partial(report_job, loans=read_table(spark, data_dir, "loan_data"), folder=folder)
-    return replay(read_table(spark, data_dir, "pred_loan_data"), build_job, folder)
+    return replay(stream_parquet(spark, table_path(data_dir, "pred_loan_data"), PREDICTION_LOG), build_job, folder)
 
 
 def serve_live_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,7 +103,7 @@ def serve_live_requests(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     folder = output_dir or new_folder(spark, "service")
     store = working_store(spark, data_dir, folder, changing="pred_loan_data")
-    first_id = next_id(store.predictions())
+    first_id = store.next_prediction_id()
     load_model = partial(current_model, spark, data_dir)
     start_service(_messages(spark, data_dir), store, load_model, folder, every=None).awaitTermination()
     return store.predictions().where(F.col("id") >= first_id).drop("created_at")

@@ -41,6 +41,16 @@ RESUME_SCORING_STREAM = f"""
             WHEN margin IS NULL THEN 'unscorable' ELSE 'scored' END AS outcome, prediction
     FROM {MESSAGES} LEFT JOIN {SCORES} ON id = loan_id"""
 
+SCORE_AS_CONSUMER_GROUP = f"""
+    WITH bounds AS (
+        SELECT msg_partition, max(msg_offset) + 1 AS next_offset,
+            coalesce(min(msg_offset) FILTER (epoch(sent_at) >= epoch(DATE '2025-11-02')), next_offset) AS start_offset
+        FROM loan_requests GROUP BY msg_partition)
+    SELECT b.msg_partition, start_offset, next_offset, count(msg_offset) AS n_consumed, count(margin) AS n_scored,
+        count(*) FILTER (prediction = 1) AS approved
+    FROM bounds b LEFT JOIN {MESSAGES} m ON m.msg_partition = b.msg_partition AND msg_offset >= start_offset
+    LEFT JOIN {SCORES} ON id = loan_id GROUP BY b.msg_partition, start_offset, next_offset"""
+
 UPSERT_PREDICTION_VIEW = f"""
     SELECT id, region, purpose, term, loan_amnt, prediction_id, prediction, created_at
     FROM loan_data JOIN {LATEST_PREDICTIONS} USING (id)"""

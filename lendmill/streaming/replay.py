@@ -1,31 +1,35 @@
-"""Replaying an archived table through a stream job in several sittings, with a restart before each."""
+"""Running a stream job over a growing source in several sittings, with a stop and a restart between them."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.operators.sampling import SEED
-from lendmill.sources.folders import Folder, write_parts
+from lendmill.sources.folders import Folder, write_atomically
 from lendmill.sources.topics import stream_parquet
-from lendmill.streaming.job import StreamJob
+from lendmill.streaming.job import StreamJob, start_writer
 
 
-def replay(
-    archive: DataFrame, build_job: Callable[[DataFrame], StreamJob], folder: str, sittings: int = 2
-) -> DataFrame:
-    """Deliver all of ``archive`` in ``sittings`` parts, in no particular order, and return the job's result.
+def replay(source: DataFrame, build_job: Callable[[DataFrame], StreamJob], folder: str, sittings: int = 2) -> DataFrame:
+    """Deliver whatever is new in the ``source`` stream in ``sittings`` parts, and return the job's result.
 
-    The job is built anew for each part, so it has only its saved progress and its tables to go on. A second
-    call with the same ``folder`` delivers only the parts that are still waiting.
+    A file stream cannot stop inside a file. So a first stream, with saved progress of its own, divides each new
+    batch by a hash of its rows and stages the parts atomically under the batch's number. The job is built anew for
+    each sitting, and has only its saved progress and its tables to go on. Wherever a call is stopped, the next one
+    with the same ``folder`` goes on from there, and takes in the files that have arrived meanwhile.
     """
-    spark = archive.sparkSession
-    waiting = {str(sitting): f"{folder}/waiting/{sitting}" for sitting in range(sittings)}
-    if not Folder(spark, f"{folder}/delivered").exists():
-        write_parts(archive, F.floor(F.rand(SEED) * sittings), waiting)
-    for sitting, path in waiting.items():
-        if (part := Folder(spark, path)).exists():
-            part.move_to(f"{folder}/delivered/{sitting}")
-        job = build_job(stream_parquet(spark, f"{folder}/delivered/*", archive.schema))
+    spark = source.sparkSession
+    waiting = Folder(spark, f"{folder}/waiting")
+
+    def stage(rows: DataFrame, batch: int) -> None:
+        if not Folder(spark, f"{waiting.path}/{batch}").exists():
+            divided = rows.withColumn("sitting", F.pmod(F.xxhash64(*rows.columns), sittings))
+            write_atomically(divided, f"{waiting.path}/{batch}", partitionBy="sitting")
+
+    start_writer(source.writeStream.foreachBatch(stage), f"{folder}/staging", every=None).awaitTermination()
+    for sitting in range(sittings):
+        for part in waiting.matches(f"[0-9]*/sitting={sitting}"):
+            Folder(spark, part).move_to(f"{folder}/delivered/{part.split('/')[-2]}-{sitting}")
+        job = build_job(stream_parquet(spark, f"{folder}/delivered/*", source.schema))
         job.start().awaitTermination()
     return job.result()

@@ -16,12 +16,14 @@ from lendmill.plans.scoring import current_model
 from lendmill.schema import conform
 from lendmill.sources.tables import SCHEMAS, read_table
 from lendmill.sources.topics import FolderTopic, stream_parquet
+from lendmill.streaming import replay
+from lendmill.streaming.groups import group_job
 from lendmill.streaming.job import Sink
 from lendmill.streaming.report import report_job
 from lendmill.streaming.requests import demand_job, parsing_job, progress_job, requested_loans_job
 from lendmill.streaming.scoring import approvals_job, outcomes_job, scoring_job
 from tests.odd_tables import HOT_LOAN, odd_tables
-from tests.support import add_file, assert_same_rows, at, message, rows_of, run_sql
+from tests.support import add_file, assert_same_rows, at, loan, message, rows_of, run_sql, saved_model, write_tables
 
 REQUEST = json.dumps({"id": HOT_LOAN, "loan_amnt": 10, "purpose": "car"})
 
@@ -60,6 +62,9 @@ def builders(spark, odd_dir):
         "SCORE_REQUEST_STREAM": partial(scoring_job, loans=loans, scorecard=scorecard),
         "RESUME_SCORING_STREAM": partial(outcomes_job, loans=loans, scorecard=scorecard),
         "UPSERT_PREDICTION_VIEW": partial(report_job, loans=loans),
+        "SCORE_AS_CONSUMER_GROUP": partial(
+            group_job, loans=loans, scorecard=scorecard, group="ours", start=streams.DEFAULT_START
+        ),
     }
 
 
@@ -74,6 +79,7 @@ def builders(spark, odd_dir):
         ("SCORE_REQUEST_STREAM", "loan_requests"),
         ("RESUME_SCORING_STREAM", "loan_requests"),
         ("UPSERT_PREDICTION_VIEW", "pred_loan_data"),
+        ("SCORE_AS_CONSUMER_GROUP", "loan_requests"),
     ],
 )
 def test_restarts_crashes_and_late_rows_change_nothing(spark, odd_dir, tmp_path, builders, result, table):
@@ -119,6 +125,51 @@ def test_replaying_again_adds_nothing(spark, odd_dir, tmp_path):
     assert sorted(path.name for path in (tmp_path / "table").iterdir()) == ["batch=0", "batch=1"]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (streams.resume_scoring_stream, "loan_requests"),
+        (streams.upsert_prediction_view, "pred_loan_data"),
+        (streams.stream_consumer_progress, "loan_requests"),
+    ],
+)
+def test_a_resumed_job_takes_in_new_source_files_even_after_a_stop_in_staging(
+    spark, odd_dir, tmp_path, monkeypatch, job, table
+):
+    def stage_and_crash(*arguments, **options):
+        stage(*arguments, **options)
+        raise OSError("crashed")
+
+    tables, output, stage = odd_tables(), str(tmp_path / "job"), replay.write_atomically
+    data = write_tables(tmp_path / "data", **tables | {table: tables[table][0::2]})
+    job(spark, data, output)
+    add_file(data, table, tables[table][1::2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(replay, "write_atomically", stage_and_crash)
+        job(spark, data, output)
+    assert_same_rows(job(spark, data, output), run_sql(odd_dir, getattr(streams_sql, job.__name__.upper())))
+
+
+def test_each_consumer_group_keeps_its_own_positions_and_never_rewinds(spark, tmp_path):
+    def consume(group, start):
+        return rows_of(streams.score_as_consumer_group(spark, data, str(tmp_path / "groups"), group, start))
+
+    messages = [message(0, REQUEST, at(0)), message(2, REQUEST, at(10)), message(3, "{}", at(-5))]
+    data = write_tables(
+        tmp_path / "data", loan_requests=messages, loan_data=[loan(HOT_LOAN)], saved_models=[saved_model(1)]
+    )
+    with pytest.raises(LookupError, match="no committed positions"):
+        consume("early", None)
+    assert consume("early", at(10)) == [(0, 2, 4, 2, 1, 1)]
+    assert consume("late", at(60)) == [(0, 4, 4, 0, 0, 0)]
+    add_file(data, "loan_requests", [message(2, REQUEST, at(10)), message(7, REQUEST, at(70))])
+    assert consume("early", at(-100)) == consume("early", None) == [(0, 2, 8, 3, 2, 2)]
+    assert consume("late", None) == [(0, 7, 8, 1, 1, 1)]
+    assert rows_of(
+        spark.read.parquet(f"{tmp_path}/groups/groups/early/predictions").select("msg_offset")
+    ) == [(2,), (7,)]
+
+
 def test_a_restored_file_is_read_however_old_it_is(spark, tmp_path):
     topic = FolderTopic(add_file(tmp_path, "loan_requests", [message(0, REQUEST)]))
     progress_job(topic.stream(spark), str(tmp_path / "job")).catch_up()
