@@ -21,6 +21,12 @@ def truncate_to_bigint(value: Column) -> Column:
     return F.when((value >= -(2.0**63)) & (value < 2.0**63), value.try_cast("bigint"))
 
 
+def widen_by_decimals(value: Column) -> Column:
+    """A float as the double of its shortest decimal text, so that 15.44 does not become 15.4399995803833."""
+    texts = [F.format_string(f"%.{decimals}e", value.cast("double")) for decimals in range(5, 9)]
+    return F.coalesce(*[F.when(text.try_cast("float") == value, text.try_cast("double")) for text in texts])
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of a group's values, 0 if it has none."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -32,6 +32,11 @@ def validate_records(records: DataFrame) -> DataFrame:
     return without_nan.withColumn("problem", problem)
 
 
+def delivery_checksum(checked: DataFrame) -> tuple[int, int | None]:
+    """What tells one validated delivery from another, whichever ids its records have been given since."""
+    return tuple(checked.agg(F.count("*"), F.bit_xor(F.xxhash64("row_no", *LOAN_DATA.names[1:]))).first())
+
+
 def decide_inserts(records: DataFrame, loans: DataFrame) -> DataFrame:
     """The records with their ``outcome``: their problem, "duplicate_id" or "inserted".
 

@@ -1,31 +1,53 @@
 """Getting delivered records into the loan table. Records that do not fit are set aside in ``rejected``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.functions.loans import in_training_period
+from lendmill.functions.numeric import widen_by_decimals
 from lendmill.functions.parsing import parse_month
-from lendmill.operators.loading import decide_inserts, merge_records, next_id, validate_records
+from lendmill.operators.loading import decide_inserts, delivery_checksum, merge_records, next_id, validate_records
 from lendmill.operators.ordering import number_rows
 from lendmill.plans.cleaning import export_cleaning
 from lendmill.plans.working_copy import working_store
-from lendmill.schema import CLEANED_COLUMNS
-from lendmill.sources.folders import require_absent, write_parts, write_table
+from lendmill.schema import CLEANED_COLUMNS, LOAN_DATA, MAX_TEXT_LENGTH, conform, one_row
+from lendmill.sources.definitions import TABLES, column_definitions, create_table_statement
+from lendmill.sources.folders import Folder, require_absent, write_atomically, write_parts, write_table
 from lendmill.sources.stores import LoanStore
 from lendmill.sources.tables import read_table, table_path
-from lendmill.sources.workspace import new_folder, pin_columnar
+from lendmill.sources.workspace import new_folder, pin, pin_columnar
+
+_DEFINITIONS = (
+    "table_name string, column_name string, sql_type string, primary_key boolean, nullable boolean, "
+    "default_value string, next_id bigint, n_values bigint, longest_text int, n_too_long bigint"
+)
 
 
 def load_delivery(records: DataFrame, store: LoanStore, output_dir: str) -> DataFrame:
     """Append the acceptable ``records`` to a store's loan table; return ``row_no``, ``id`` and ``outcome``.
 
-    All outcomes are written, to ``inserted`` and ``rejected``, before the table that they depend on changes.
+    All outcomes are written, to ``inserted`` and ``rejected``, before the table that they depend on changes. A
+    second call with the same records and ``output_dir`` finishes what the first left undone, and nothing else.
     """
+    spark = records.sparkSession
     paths = {name: f"{output_dir}/{name}" for name in ("inserted", "rejected")}
+    missing = {name: path for name, path in paths.items() if not Folder(spark, path).exists()}
     part = F.when(F.col("outcome") == "inserted", "inserted").otherwise("rejected")
-    inserted, rejected = write_parts(decide_inserts(records, store.loans()), part, paths).values()
+    written = {}
+    if missing:
+        written = write_parts(decide_inserts(records, store.loans()).where(part.isin(*missing)), part, missing)
+    inserted, rejected = (written[name] if name in written else spark.read.parquet(paths[name]) for name in paths)
+    outcomes = inserted.union(rejected)
+    if missing != paths:
+        if delivery_checksum(outcomes) != delivery_checksum(validate_records(records)):
+            raise FileExistsError(f"{output_dir} holds the outcomes of another delivery")
+        inserted = _not_yet_stored(inserted, store)
     store.append_loans(inserted)
-    return inserted.union(rejected).select("row_no", "id", "outcome")
+    return outcomes.select("row_no", "id", "outcome")
+
+
+def _not_yet_stored(loans: DataFrame, store: LoanStore) -> DataFrame:
+    return pin(loans.join(store.loans().select("id"), "id", "left_anti"))
 
 
 def load_loan_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,15 +71,46 @@ def merge_loan_corrections(spark: SparkSession, data_dir: str, output_dir: str |
 def load_cleaned_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the export's cleaned later-period loans to a copy of the loan table, so that they can be requested.
 
-    They are numbered above the table's highest id, by date of issue and then by their other values. The
-    result is the added loans as read back.
+    They are numbered above the table's highest id, by date of issue and then by their other values, and recorded in
+    ``added`` first, so a second run with the same ``output_dir`` adds none twice. The result is those loans as read
+    back from the table.
     """
-    store = working_store(spark, data_dir, output_dir or new_folder(spark, "cleaned-load"), changing="loan_data")
-    cleaned = export_cleaning(spark, data_dir).cleaned().select(*CLEANED_COLUMNS)
-    later = cleaned.withColumn("issue_d", parse_month(F.col("issue_d"))).where(~in_training_period())
-    # The serial number sets copies of one row apart, so that they need not be numbered by one task.
-    distinct = pin_columnar(later.withColumn("serial", F.monotonically_increasing_id()))
-    order = ["issue_d", *[name for name in distinct.columns if name != "issue_d"]]
-    first_id = next_id(store.loans())
-    store.append_loans(number_rows(distinct, "id", order, start=first_id))
-    return store.loans().where(F.col("id") >= first_id)
+    output_dir = output_dir or new_folder(spark, "cleaned-load")
+    store, path = working_store(spark, data_dir, output_dir, changing="loan_data"), f"{output_dir}/added"
+    if not Folder(spark, path).exists():
+        cleaned = export_cleaning(spark, data_dir).cleaned().select(*CLEANED_COLUMNS)
+        decimals = {name: widen_by_decimals(F.col(name)) for name, kind in cleaned.dtypes if kind == "float"}
+        later = cleaned.withColumns({"issue_d": parse_month(F.col("issue_d")), **decimals}).where(~in_training_period())
+        # The serial number sets copies of one row apart, so that they need not be numbered by one task.
+        distinct = pin_columnar(later.withColumn("serial", F.monotonically_increasing_id()))
+        order = ["issue_d", *[name for name in distinct.columns if name != "issue_d"]]
+        write_atomically(conform(number_rows(distinct, "id", order, start=next_id(store.loans())), LOAN_DATA), path)
+    added = spark.read.schema(LOAN_DATA).parquet(path)
+    store.append_loans(_not_yet_stored(added, store))
+    return store.loans().where(F.col("id").between(*added.agg(F.min("id"), F.max("id")).first()))
+
+
+def define_database_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the statements that create the database's tables to ``create_tables``, and check that all rows would fit.
+
+    The result has each column's definition, its number of values, and for texts how many are too long.
+    """
+    lines, statements = [], []
+    for table in TABLES:
+        rows = read_table(spark, data_dir, table)
+        lengths = [F.length(name) if kind == "string" else None for name, kind in rows.dtypes]
+        *measures, highest = rows.agg(*map(_fit_measures, rows.columns, lengths), F.max("id")).first()
+        following = 1 if highest is None else highest + 1
+        statements.append(create_table_statement(table, following) + ";")
+        for column, measured in zip(column_definitions(table), measures, strict=True):
+            lines.append((table, *column, following if column.primary_key else None, *measured))
+    path = f"{output_dir or new_folder(spark, 'table-definitions')}/create_tables"
+    require_absent(spark, path)
+    one_row(spark).select(F.lit("\n\n".join(statements))).write.text(path)
+    return spark.createDataFrame(lines, _DEFINITIONS).coalesce(1)
+
+
+def _fit_measures(name: str, length: Column | None) -> Column:
+    if length is None:
+        return F.struct(F.count(name), F.lit(None).cast("int"), F.lit(None).cast("bigint"))
+    return F.struct(F.count(name), F.max(length), F.count_if(length > MAX_TEXT_LENGTH))

@@ -1,6 +1,6 @@
 """The results of the jobs in ``loading``, stated in DuckDB SQL."""
 
-from lendmill.plans.common_sql import CLEANED_TABLE, CLEANING, each, month
+from lendmill.plans.common_sql import CLEANED_TABLE, CLEANING, cells, each, month
 from lendmill.schema import ATTRIBUTES, CLEANED_COLUMNS, FEATURES, INT_COLUMNS, LABEL
 
 _INTEGERS = [LABEL, *[name for name in FEATURES if name in INT_COLUMNS]]
@@ -42,5 +42,24 @@ LOAD_CLEANED_LOANS = f"""
     SELECT (SELECT coalesce(max(id), 0) FROM loan_data)
         + row_number() OVER (ORDER BY issue_d, {", ".join(CLEANED_COLUMNS)}) AS id, *
     FROM (
-        SELECT * REPLACE ({month("issue_d")} AS issue_d, {each("{0}::double AS {0}", _DOUBLES)}) FROM {CLEANED_TABLE})
+        SELECT * REPLACE ({month("issue_d")} AS issue_d, {each("{0}::varchar::double AS {0}", _DOUBLES)})
+        FROM {CLEANED_TABLE})
     WHERE issue_d > DATE '2017-12-01'"""
+
+
+def _table_definition(table: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, column_name,
+            CASE column_type WHEN 'DOUBLE' THEN 'DOUBLE PRECISION' WHEN 'VARCHAR' THEN 'VARCHAR(255)'
+                ELSE split_part(column_type, ' ', 1) END AS sql_type,
+            column_name = 'id' AS primary_key, column_name <> 'id' AS nullable,
+            CASE column_name WHEN 'id' THEN 'generated' WHEN 'created_at' THEN 'now' END AS default_value,
+            CASE WHEN column_name = 'id' THEN (SELECT coalesce(max(id), 0) + 1 FROM {table}) END AS next_id,
+            count(value) AS n_values,
+            CASE WHEN column_type = 'VARCHAR' THEN max(length(value))::int END AS longest_text,
+            CASE WHEN column_type = 'VARCHAR' THEN count(*) FILTER (length(value) > 255) END AS n_too_long
+        FROM (DESCRIBE {table}) LEFT JOIN {cells(f"(SELECT COLUMNS(*)::varchar FROM {table})")} USING (column_name)
+        GROUP BY column_name, column_type"""
+
+
+DEFINE_DATABASE_TABLES = f"{_table_definition('loan_data')} UNION ALL {_table_definition('pred_loan_data')}"

@@ -10,6 +10,7 @@ import pytest
 from lendmill.operators.cleaning import plan_cleaning
 from lendmill.plans import cleaning, features, loading, reporting, scoring, training
 from lendmill.schema import CLEANED_COLUMNS, LABEL
+from lendmill.sources.stores import FolderStore
 from lendmill.sources.workspace import new_folder, shared_folder
 from tests.support import (
     ARROW_SCHEMAS,
@@ -155,8 +156,37 @@ def test_appending_predictions_again_adds_and_rewrites_nothing(spark, odd_dir, t
 
 
 def test_refreshing_the_report_again_replaces_it(spark, odd_dir, tmp_path):
-    first = reporting.refresh_prediction_view(spark, odd_dir, str(tmp_path))
-    assert_same_rows(reporting.refresh_prediction_view(spark, odd_dir, str(tmp_path)), first)
+    first = reporting.refresh_prediction_view(spark, odd_dir, str(tmp_path)).toArrow()
+    for _ in range(3):
+        assert_same_rows(reporting.refresh_prediction_view(spark, odd_dir, str(tmp_path)), first)
+    assert_same_rows(pq.read_table(tmp_path / "loans_with_predictions"), first)
+
+
+@pytest.mark.parametrize("job", [loading.load_loan_data, loading.load_cleaned_loans])
+def test_a_load_that_is_retried_equals_one_clean_run(spark, sample_dir, tmp_path, monkeypatch, job):
+    def append_half_and_crash(store, loans):
+        append(store, loans.where("id % 2 = 0"))
+        raise OSError("crashed")
+
+    expected, append = job(spark, sample_dir, str(tmp_path / "clean")).toArrow(), FolderStore.append_loans
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crashed"):
+        patch.setattr(FolderStore, "append_loans", append_half_and_crash)
+        job(spark, sample_dir, str(tmp_path / "retried"))
+    for _ in range(2):
+        assert_same_rows(job(spark, sample_dir, str(tmp_path / "retried")), expected)
+        assert_same_rows(*(pq.read_table(tmp_path / run / "loan_data.parquet") for run in ("retried", "clean")))
+
+
+def test_the_outcomes_of_another_delivery_are_not_taken_for_a_retry(spark, odd_dir, sample_dir, tmp_path):
+    loading.load_loan_data(spark, odd_dir, str(tmp_path))
+    with pytest.raises(FileExistsError, match="another delivery"):
+        loading.load_loan_data(spark, sample_dir, str(tmp_path))
+
+
+def test_cleaned_loans_are_stored_with_the_decimals_of_the_export(spark, tmp_path):
+    export = [export_row(issue_d="Mar-2018", int_rate="15.44")]
+    data = write_tables(tmp_path, accepted_loans=export, state_regions=STATES, loan_data=[])
+    assert rows_of(loading.load_cleaned_loans(spark, data).select("id", "int_rate")) == [(1, 15.44)]
 
 
 def session_stub(master, settings):
