@@ -72,6 +72,21 @@ def sum_before(
     return _join_pieces(placed, shifts, within).select(*rows.columns, total.alias(name))
 
 
+def exact_quantiles(rows: DataFrame, value: str, within: Sequence[str], parts: int) -> DataFrame:
+    """For each group and ``k`` from 1 to below ``parts``: the first ``value`` that ``k / parts`` of its values reach.
+
+    ``n_at_most`` of its ``n_values`` are no greater. Neither the value nor the ``within`` columns may be null.
+    """
+    counts = pin(rows.groupBy(*within, value).count())
+    totals = broadcast_if_small(pin(counts.groupBy(*within).agg(F.sum("count").alias("n_values"))))
+    placed = sum_before(counts, "_below", "count", [value], within).join(totals, list(within))
+    at_most = F.col("_below") + F.col("count")
+    first = F.expr(f"{parts} * _below DIV n_values + 1")
+    last = F.expr(f"least({parts} * (_below + count) DIV n_values, {parts - 1})")
+    quantile = F.explode(F.sequence(first, last)).alias("k")
+    return placed.where(first <= last).select(*within, quantile, value, at_most.alias("n_at_most"), "n_values")
+
+
 def lower_medians(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
     """The exact lower ``median`` of the non-null values of each group that has some.
 

@@ -11,6 +11,7 @@ from lendmill.plans import (
     exploration,
     features,
     loading,
+    monitoring,
     profiling,
     reporting,
     scoring,
@@ -18,7 +19,19 @@ from lendmill.plans import (
     training,
 )
 
-_MODULES = (profiling, cleaning, exploration, features, training, evaluation, loading, scoring, reporting, streams)
+_MODULES = (
+    profiling,
+    cleaning,
+    exploration,
+    features,
+    training,
+    evaluation,
+    loading,
+    scoring,
+    reporting,
+    monitoring,
+    streams,
+)
 
 
 def _is_job(candidate: object) -> bool:

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from lendmill.plans import cleaning, evaluation, exploration, features, reporting, scoring
+from lendmill.plans import cleaning, evaluation, exploration, features, monitoring, reporting, scoring, training
 from lendmill.schema import CLEANED_COLUMNS
+from lendmill.sources.tables import read_table
 from tests.support import physical_plan, session_with
 
 # The JVM does not compile a method of more bytes than this.
@@ -35,6 +36,9 @@ def session(spark):
         (exploration.feature_correlation_matrix, 1),
         (evaluation.compare_model_versions, 1),
         (exploration.leakage_plot_sample, 1),
+        (training.train_scoring_model, 0),
+        (monitoring.explain_declined_loans, 0),
+        (reporting.prediction_flips, 2),
     ],
 )
 def test_jobs_shuffle_no_more_than_they_must(session, sample_dir, job, expected):
@@ -57,6 +61,23 @@ def test_the_regional_report_reads_four_columns_of_finished_loans(session, sampl
     assert "Not(In(loan_status, [Current,Oct-2015]))" in plan
 
 
+@pytest.mark.parametrize(("job", "most_scans"), [(training.compare_classifiers, 1), (training.train_scoring_model, 3)])
+def test_training_jobs_scan_the_loans_no_more_than_they_must(spark, sample_dir, monkeypatch, job, most_scans):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    loans = read_table(spark, sample_dir, "loan_data")
+    monkeypatch.setattr(training, "read_table", lambda *_: loans.mapInArrow(counting, loans.schema))
+    # On real tables this check stops at the first rows; behind a Python function it would count as two scans.
+    monkeypatch.setattr("lendmill.models.training.has_both_labels", lambda _: True)
+    job(spark, sample_dir).collect()
+    assert 0 < n_read.value <= most_scans * loans.count()
+
+
 def test_the_log_is_reduced_per_loan_before_it_is_shuffled(session, sample_dir):
     plan = physical_plan(reporting.logged_prediction_quality(session, sample_dir))
     assert "partial_max" in plan and "Window" not in plan
