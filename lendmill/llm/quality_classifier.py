@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.llm import columns
-from lendmill.llm.quality_views import METADATA_SLOTS, as_matrix, content_view, metadata_view, telling_words
+from lendmill.llm.quality_views import METADATA_SLOTS, VIEW_TYPE, as_matrix, content_view, metadata_view, telling_words
 from lendmill.sources.workspace import Scratch
 
 VIEWS = ("content", "metadata")
 HELD_OUT_ONE_IN = 4
 PSEUDO_LABEL_WEIGHT = 0.25
 
+_ROWS_AT_ONCE = 2_048
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -143,22 +145,26 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def fit_logistic(examples: Examples, ridge: float = 1.0) -> Linear:
     """Weighted logistic regression with a ridge on all but the bias, by Newton's method with step halving."""
-    rows = np.hstack([examples.rows, np.ones((len(examples.rows), 1))], dtype=np.float32)
-    penalty = np.append(np.full(rows.shape[1] - 1, ridge), 1e-3)
+    rows = examples.rows.astype(np.float32, copy=False)
+    penalty = np.append(np.full(rows.shape[1], ridge), 1e-3)
 
     def margins(coefficients: np.ndarray) -> np.ndarray:
-        return (rows @ coefficients.astype(np.float32)).astype(np.float64)
+        return rows @ coefficients[:-1].astype(np.float32) + coefficients[-1]
 
     def loss(coefficients: np.ndarray) -> float:
         margin = margins(coefficients)
         return examples.weights @ (np.logaddexp(0, margin) - examples.outcomes * margin) + penalty @ coefficients**2 / 2
 
-    fitted = np.zeros(rows.shape[1])
+    fitted = np.zeros(len(penalty))
     while True:
         probability = (1 + np.tanh(margins(fitted) / 2)) / 2
-        gradient = (examples.weights * (probability - examples.outcomes)).astype(np.float32) @ rows + penalty * fitted
-        scaled = rows * np.sqrt(examples.weights * probability * (1 - probability)).astype(np.float32)[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalty), gradient)
+        residuals = (examples.weights * (probability - examples.outcomes)).astype(np.float32)
+        roots = np.sqrt(examples.weights * probability * (1 - probability)).astype(np.float32)[:, None]
+        gradient, hessian = np.append(residuals @ rows, residuals.sum()) + penalty * fitted, np.diag(penalty)
+        for part in (slice(first, first + _ROWS_AT_ONCE) for first in range(0, len(rows), _ROWS_AT_ONCE)):
+            scaled = np.hstack([rows[part] * roots[part], roots[part]])
+            hessian += scaled.T @ scaled
+        step = np.linalg.solve(hessian, gradient)
         enough = loss(fitted) - 1e-4
         better = next((trial for halvings in range(12) if loss(trial := fitted - step / 2**halvings) < enough), None)
         if better is None:
@@ -172,28 +178,32 @@ class _Pupil:
     def __init__(self, known: pa.Table, label: str, view: str, n_slots: int):
         self.view, self.n_slots, self.n_pseudo_labels = view, n_slots, 0
         labelled = known.filter(pc.field(label).is_valid())
-        self.held_out = self._examples(labelled.filter(pc.field("held_out")), label, 1.0)
-        self._lessons = [(labelled.filter(~pc.field("held_out")), label, 1.0)]
+        self.held_out = self._examples(self._lessons(labelled.filter(pc.field("held_out")), label, 1.0))
+        self._learned = self._lessons(labelled.filter(~pc.field("held_out")), label, 1.0)
         self.classifier = self._fit()
 
     def learn(self, offers: pa.Table) -> None:
         if len(offers):
             self.n_pseudo_labels += len(offers)
-            self._lessons.append((offers, "outcome", PSEUDO_LABEL_WEIGHT))
+            self._learned = pa.concat_tables([self._learned, self._lessons(offers, "outcome", PSEUDO_LABEL_WEIGHT)])
             self.classifier = self._fit()
 
-    def _examples(self, table: pa.Table, outcome: str, weight: float) -> Examples:
-        rows = as_matrix(table[self.view].combine_chunks(), self.n_slots)
-        return Examples(rows, table[outcome].to_numpy().astype(float), np.full(len(rows), weight))
+    def _lessons(self, rows: pa.Table, outcome: str, weight: float) -> pa.Table:
+        view, outcomes = rows[self.view].cast(VIEW_TYPE), rows[outcome].cast(pa.float64())
+        return pa.table({"view": view, "outcome": outcomes, "weight": np.full(len(rows), weight)})
+
+    def _examples(self, lessons: pa.Table) -> Examples:
+        rows = as_matrix(lessons["view"].combine_chunks(), self.n_slots)
+        return Examples(rows, lessons["outcome"].to_numpy(), lessons["weight"].to_numpy())
 
     def _fit(self) -> Linear:
         """Fit on standardised numbers, calibrate on the held-out rows, and fold both steps into the weights."""
-        examples = Examples(
-            *map(np.concatenate, zip(*(self._examples(*lesson) for lesson in self._lessons), strict=True))
-        )
-        centre, spread = examples.rows.mean(axis=0), np.maximum(examples.rows.std(axis=0), 1e-3)
-        centre[: self.n_slots], spread[: self.n_slots] = 0, 1
-        weights, bias = fit_logistic(examples._replace(rows=(examples.rows - centre) / spread))
+        examples = self._examples(self._learned)
+        numbers = examples.rows[:, self.n_slots :]
+        centre = np.pad(numbers.mean(axis=0), (self.n_slots, 0))
+        spread = np.pad(np.maximum(numbers.std(axis=0), 1e-3), (self.n_slots, 0), constant_values=1)
+        numbers[:] = (numbers - centre[self.n_slots :]) / spread[self.n_slots :]
+        weights, bias = fit_logistic(examples)
         raw = Linear(weights / spread, bias - float(weights / spread @ centre))
         (slope,), shift = _calibration(raw.of_rows(self.held_out.rows)[:, None], self.held_out.outcomes)
         return Linear(slope * raw.weights, float(slope * raw.bias + shift))

@@ -15,6 +15,7 @@ from lendmill.llm import columns
 from lendmill.llm.columns import PLAIN_WORD, share
 from lendmill.llm.texts import Texts, count_between, lists_by_owner, owners_of, run_starts, struct_array, text_udf
 
+VIEW_TYPE = pa.struct({"slots": pa.list_(pa.int32()), "numbers": pa.list_(pa.float32())})
 METADATA_SLOTS = 128
 # A word must reach this G statistic, which chance gives about one in 100,000 words.
 MIN_ASSOCIATION = 20
@@ -84,9 +85,11 @@ def telling_words(labelled: DataFrame, labels: Sequence[str], words_per_label: i
 def as_matrix(view: pa.Array, n_slots: int) -> np.ndarray:
     """Some rows of a view as a matrix: the slots, and then the numbers."""
     slots, numbers = view.flatten()
-    flags = np.zeros((len(view), n_slots), np.float32)
-    np.add.at(flags, (pc.list_parent_indices(slots).to_numpy(), slots.flatten().to_numpy()), 1)
-    return np.hstack([flags, numbers.flatten().to_numpy().reshape(len(view), -1)])
+    numbers = numbers.flatten().to_numpy().reshape(len(view), -1)
+    matrix = np.zeros((len(view), n_slots + numbers.shape[1]), np.float32)
+    np.add.at(matrix, (pc.list_parent_indices(slots).to_numpy(), slots.flatten().to_numpy()), 1)
+    matrix[:, n_slots:] = numbers
+    return matrix
 
 
 def _g_statistic(with_word: Sequence[Column], totals: Sequence[int]) -> Column:
