@@ -87,8 +87,10 @@ class WordEncoder(TextEncoder):
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
-        ids, offsets = super().encode(distinct.take(new))
         self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        # Arrow's allocator would hold on to the hash tables and to every shorter copy of the memo.
+        pa.default_memory_pool().release_unused()
+        ids, offsets = super().encode(distinct.take(new))
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
         return entries
