@@ -1,9 +1,24 @@
 import os
+import re
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 
 @pytest.fixture(scope="session")
 def small_sample_dir():
     """Two hundred documents, few enough for any brute force."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(autouse=True)
+def tasks_need_no_installed_package(monkeypatch):
+    """Only this subpackage travels with tasks, so nothing that they are sent may refer to the rest of the library."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked_dumps(serializer, value):
+        payload = dumps(serializer, value)
+        assert not re.search(rb"lendmill\.(?!llm)[a-z]", payload)
+        return payload
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)
