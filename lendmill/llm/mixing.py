@@ -198,7 +198,8 @@ def _each_index(runs: DataFrame) -> DataFrame:
     parts = runs.where(first <= last).withColumn("first", F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_ROW))))
     indexes = F.sequence(first, F.least(first + _NUMBERS_PER_ROW - 1, last))
     n_tasks = runs.sparkSession.sparkContext.defaultParallelism
-    return parts.repartition(n_tasks).withColumn("index", F.explode(indexes)).drop("first", "stop")
+    # Spark would judge the result by the few rows that it is made from, and broadcast it.
+    return parts.repartition(n_tasks).withColumn("index", F.explode(indexes)).drop("first", "stop").hint("merge")
 
 
 def _cut_texts(uses: DataFrame, documents: DataFrame) -> DataFrame:
