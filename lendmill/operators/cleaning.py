@@ -9,11 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.loans import is_finished, label, label_text, whole_employment_years
+from lendmill.functions.loans import EMPLOYMENT_YEARS, is_finished, label, label_text, whole_employment_years
 from lendmill.functions.numeric import sum_or_zero
 from lendmill.functions.parsing import all_numbers, known_number, parse_number
 from lendmill.functions.sqltext import quoted
-from lendmill.operators.imputation import fill_from_group, group_medians, group_modes
+from lendmill.operators.imputation import fill_from_group, group_medians_and_modes
 from lendmill.operators.joins import join_dimension
 from lendmill.operators.profiling import null_profile
 from lendmill.schema import (
@@ -149,7 +149,6 @@ def plan_cleaning(
 
     narrowed = finished.withColumn("emp_length_int", whole_employment_years()).drop(*sparse, *unwanted)
     loans = with_region(narrowed, state_regions)
-    typical = group_medians(loans, "region", "emp_length_int").join(
-        group_modes(loans, "region", "last_pymnt_d"), "region"
-    )
+    whole_years = range(int(max(EMPLOYMENT_YEARS.values())) + 1)
+    typical = group_medians_and_modes(loans, "region", "emp_length_int", whole_years, "last_pymnt_d")
     return Cleaning(export, fill_from_group(loans, "region", typical), sparse, limits)

@@ -26,8 +26,21 @@ def group_modes(rows: DataFrame, group: str, column: str, ignore_nulls: bool = F
     Null competes unless ``ignore_nulls`` is set: where a value is usually missing, none is typical.
     """
     counts = (rows.dropna(subset=[column]) if ignore_nulls else rows).groupBy(group, column).count()
-    preference = F.struct(-F.col("count"), F.col(column).isNull(), column)
-    return counts.groupBy(group).agg(F.min_by(column, preference).alias(column))
+    return counts.groupBy(group).agg(_commonest(column))
+
+
+def group_medians_and_modes(rows: DataFrame, group: str, median_of: str, scale: range, mode_of: str) -> DataFrame:
+    """``group_medians`` of a column whose values lie on ``scale``, and ``group_modes`` of another, from one scan."""
+    at_most = [F.count_if(F.col(median_of) <= value).alias(f"_at_most_{i}") for i, value in enumerate(scale)]
+    counts = rows.groupBy(group, mode_of).agg(F.count("*").alias("count"), *at_most)
+    reached = [F.sum(name) for name in counts.columns[-len(scale) :]]
+    halfway = F.greatest(reached[-1], F.lit(1)) / 2
+    median = F.coalesce(*[F.when(count >= halfway, value) for count, value in zip(reached, scale, strict=True)])
+    return counts.groupBy(group).agg(median.alias(median_of), _commonest(mode_of))
+
+
+def _commonest(column: str) -> Column:
+    return F.min_by(column, F.struct(-F.col("count"), F.col(column).isNull(), column)).alias(column)
 
 
 def fill_from_group(rows: DataFrame, group: str, typical: DataFrame) -> DataFrame:
