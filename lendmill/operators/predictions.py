@@ -1,5 +1,6 @@
 """Writing and reading the append-only prediction log, in which one loan may hold any share of the rows."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,16 +23,15 @@ def logged_text() -> Column:
     return F.when(F.col("prediction") == 1, APPROVED).when(F.col("prediction") == 0, DECLINED)
 
 
-def latest_predictions(log: DataFrame) -> DataFrame:
-    """Per loan (``id``): the ``prediction_id``, ``prediction`` and ``created_at`` of its latest log row.
+def latest_predictions(log: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Per loan (``id``): ``prediction_id``, ``prediction``, ``created_at`` and ``further`` of its latest log row.
 
     The latest has the greatest time, null counting as oldest, and among those the highest id.
     """
-    latest = F.max(F.struct("created_at", F.col("id").alias("prediction_id"), "prediction")).alias("latest")
+    latest = F.max(F.struct("created_at", F.col("id").alias("prediction_id"), "prediction", *further)).alias("latest")
     per_loan = log.dropna(subset=["loan_data_id"]).groupBy("loan_data_id").agg(latest)
-    return per_loan.select(
-        F.col("loan_data_id").alias("id"), "latest.prediction_id", "latest.prediction", "latest.created_at"
-    )
+    shown = [f"latest.{name}" for name in ("prediction_id", "prediction", "created_at", *further)]
+    return per_loan.select(F.col("loan_data_id").alias("id"), *shown)
 
 
 def with_latest_prediction(loans: DataFrame, log: DataFrame) -> DataFrame:

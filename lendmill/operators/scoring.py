@@ -1,5 +1,7 @@
 """Matching requests with stored loans. Each loan is fetched and scored once, however often it is named."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,14 @@ def with_loan_columns(requests: DataFrame, loans: DataFrame) -> DataFrame:
     return join_lookup(requests, pin(found), "loan_id")
 
 
-def answer_requests(requests: DataFrame, loans: DataFrame, scorecard: Scorecard) -> DataFrame:
-    """Add to each request its ``outcome`` and its loan's ``region``, ``probability`` and ``prediction``.
+def answer_requests(
+    requests: DataFrame, loans: DataFrame, scorecard: Scorecard, columns: Sequence[str] = ("region",)
+) -> DataFrame:
+    """Add to each request its ``outcome`` and its loan's ``probability``, ``prediction`` and ``columns``.
 
     The outcome is the first that applies of "no_id", "unknown_loan", "unscorable" and "scored".
     """
     if_found = F.when(F.col("prediction").isNull(), "unscorable").otherwise("scored")
     if_not_found = F.when(F.col("loan_id").isNull(), "no_id").otherwise("unknown_loan")
-    answers = scorecard.score(loans).select("id", "region", "probability", "prediction", if_found.alias("outcome"))
+    answers = scorecard.score(loans).select("id", *columns, "probability", "prediction", if_found.alias("outcome"))
     return with_loan_columns(requests, answers).withColumn("outcome", F.coalesce("outcome", if_not_found))

@@ -45,7 +45,7 @@ from lendmill.plans.features import candidate_loans, chosen_inputs
 from lendmill.schema import FEATURES, LABEL, empty_table, one_row
 from lendmill.sources.folders import require_absent, write_table
 from lendmill.sources.tables import read_table, table_path
-from lendmill.sources.workspace import Scratch, new_folder, pin_columnar
+from lendmill.sources.workspace import Scratch, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,12 @@ def _modelling_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_by_id(loans.where(in_training_period() & is_labelled() & is_scorable()))
 
 
+def _model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a model needs of those loans, in an order in which a scan of one side skips the pages of the other."""
+    narrow = _modelling_loans(spark, data_dir).select("id", "data_split", LABEL, *FEATURES, "term")
+    return narrow.sortWithinPartitions("data_split")
+
+
 def _later_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_data").where(~in_training_period() & is_scorable())
 
@@ -81,10 +87,12 @@ def train_scoring_model(spark: SparkSession, data_dir: str, output_dir: str | No
     The job fails if that copy scores any loan differently from the model that was fitted.
     """
     path = _model_path(spark, output_dir)
-    loans = _modelling_loans(spark, data_dir)
-    fitted = train(loans.where(is_train()))
-    as_fitted = predict(fitted, loans).withColumnRenamed("probability", "as_fitted").drop("prediction")
-    scores = pin_columnar(predict(save_and_reload(spark, fitted, path), as_fitted).select(*_SPLIT_SCORES, "as_fitted"))
+    with Scratch() as scratch:
+        loans = scratch.pin(_model_columns(spark, data_dir))
+        fitted = train(loans.where(is_train()))
+        as_fitted = predict(fitted, loans).withColumnRenamed("probability", "as_fitted").drop("prediction")
+        reloaded = save_and_reload(spark, fitted, path)
+        scores = scratch.keep(predict(reloaded, as_fitted).select(*_SPLIT_SCORES, "as_fitted"))
     if not scores.where(F.abs(F.col("probability") - F.col("as_fitted")) > 1e-12).isEmpty():
         raise RuntimeError(f"the model in {path} does not score like the one that was fitted")
     test_auc = exact_auc(scores.where(~is_train()), "probability").first().auc
@@ -136,9 +144,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     The loan table is read once, and one pass scores the test loans with all the models.
     """
     with Scratch() as scratch:
-        # In this order, a scan of one side skips the pages of the other.
-        inputs = _modelling_loans(spark, data_dir).select("data_split", LABEL, *FEATURES, "term")
-        loans = scratch.pin(inputs.sortWithinPartitions("data_split"))
+        loans = scratch.pin(_model_columns(spark, data_dir))
         models = train_classifiers(loans.where(is_train()), list(CLASSIFIERS))
         train_rows, test_rows = loans.agg(F.count_if(is_train()), F.count_if(~is_train())).first()
         scored = loans.where(~is_train())

@@ -10,28 +10,32 @@ from lendmill.sources.batches import KeyedTable
 from lendmill.sources.stores import REPORT
 from lendmill.streaming.job import StreamJob
 
-_LOAN_COLUMNS = ("id", "region", "purpose", "term", "loan_amnt")
-_SCHEMA = StructType([REPORT[name] for name in (*_LOAN_COLUMNS, "prediction_id", "prediction", "created_at")])
+LOAN_COLUMNS = ("region", "purpose", "term", "loan_amnt")
+_SCHEMA = StructType([REPORT[name] for name in ("id", *LOAN_COLUMNS, "prediction_id", "prediction", "created_at")])
 
 
 class RunningReport:
     """A table of the loans that have a prediction, each with its latest one. Its input is log rows."""
 
     def __init__(self, loans: DataFrame, path: str):
-        self._loans = loans.select(*_LOAN_COLUMNS)
+        self._loans = loans.select("id", *LOAN_COLUMNS)
         self._table = KeyedTable(loans.sparkSession, path, _SCHEMA, ["id"])
 
     def holds(self, batch: int) -> bool:
         return self._table.holds(batch)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Insert or update the loans for which ``rows`` have a later prediction than the table."""
+        """Insert or update the loans for which ``rows`` have a later prediction than the table.
+
+        If the rows bring the ``LOAN_COLUMNS`` along, the loan table is not read.
+        """
+        brought = LOAN_COLUMNS if set(LOAN_COLUMNS) <= set(rows.columns) else ()
         affected = id_filter(rows.select("loan_data_id"))
         recency = F.struct("created_at", "prediction_id")
         shown = affected(self._table.read()).select("id", recency.alias("shown"))
-        candidates = latest_predictions(rows).join(shown, "id", "left")
+        candidates = latest_predictions(rows, brought).join(shown, "id", "left")
         newer = candidates.where(F.col("shown").isNull() | (recency > F.col("shown")))
-        self._table.write(affected(self._loans).join(newer, "id"), batch)
+        self._table.write(newer if brought else affected(self._loans).join(newer, "id"), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -17,7 +17,7 @@ from lendmill.operators.scoring import answer_requests
 from lendmill.schema import MESSAGE_KEY, PREDICTION_LOG
 from lendmill.sources.batches import BatchTable
 from lendmill.streaming.job import StreamJob
-from lendmill.streaming.report import RunningReport
+from lendmill.streaming.report import LOAN_COLUMNS, RunningReport
 from lendmill.streaming.requests import RUN_LENGTH, once_per_message
 
 _RUN_LOG = StructType([*PREDICTION_LOG, StructField("run_start", TimestampType())])
@@ -54,14 +54,16 @@ class RunLog:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Append a batch's predictions, unless an earlier attempt did, and merge them into the report."""
-        if not self._log.holds(batch):
+        if self._log.holds(batch):
+            entries = self._log.read([batch])
+        else:
             # Empty batches are not written, so the last batch has the highest id.
             first_id = next_id(self._log.read(self._log.last_before(batch)))
             entries = number_rows(rows, "id", ["run_start", "loan_data_id"], start=first_id)
             if entries.isEmpty():
                 return
             self._log.write(entries, batch)
-        self.report.write(self._log.read([batch]), batch)
+        self.report.write(entries, batch)
 
     def read(self) -> DataFrame:
         return self._log.read()
@@ -73,10 +75,9 @@ def scoring_job(
     """Log one prediction per requested loan and five minutes of ``sent_at``, and keep the report current."""
 
     def predictions(requests: DataFrame) -> DataFrame:
-        scored = answer_requests(requests, loans, scorecard).where(F.col("outcome") == "scored")
-        return scored.select(
-            "run_start", F.col("loan_id").alias("loan_data_id"), logged_text().alias("prediction"), "created_at"
-        )
+        scored = answer_requests(requests, loans, scorecard, LOAN_COLUMNS).where(F.col("outcome") == "scored")
+        entry = F.col("loan_id").alias("loan_data_id"), logged_text().alias("prediction"), "created_at"
+        return scored.select("run_start", *entry, *LOAN_COLUMNS)
 
     requests = _first_request_per_run(messages, max_lateness)
     return StreamJob(requests, RunLog(loans, folder), folder, "update", per_batch=predictions)

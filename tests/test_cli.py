@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendmill import cli
+from lendmill.models.inputs import ModelInputs
 from lendmill.models.training import fit
 from lendmill.plans.catalog import jobs
 from lendmill.schema import LABEL
@@ -46,7 +47,7 @@ def model_options(spark, tmp_path_factory):
     """Three ways to name a model that declines loans with a high debt ratio."""
     folder = tmp_path_factory.mktemp("models")
     examples = [loan(dti, dti=dti, **{LABEL: int(dti + dti % 2 * 9 < 30)}) for dti in range(60)]
-    fit(frame(spark, "loan_data", examples), [SHORT_TERM]).save(spark, str(folder / "model"))
+    fit(frame(spark, "loan_data", examples), ModelInputs.of_terms([SHORT_TERM])).save(spark, str(folder / "model"))
     return {
         "registry": ["--registry", add_file(folder, "saved_models", [saved_model(1)])],
         "folder": ["--model", folder / "model"],

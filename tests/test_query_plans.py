@@ -61,8 +61,8 @@ def test_the_regional_report_reads_four_columns_of_finished_loans(session, sampl
     assert "Not(In(loan_status, [Current,Oct-2015]))" in plan
 
 
-@pytest.mark.parametrize(("job", "most_scans"), [(training.compare_classifiers, 1), (training.train_scoring_model, 3)])
-def test_training_jobs_scan_the_loans_no_more_than_they_must(spark, sample_dir, monkeypatch, job, most_scans):
+@pytest.mark.parametrize("job", [training.compare_classifiers, training.train_scoring_model])
+def test_training_jobs_scan_the_loans_once(spark, sample_dir, monkeypatch, job):
     n_read = spark.sparkContext.accumulator(0)
 
     def counting(batches):
@@ -72,10 +72,8 @@ def test_training_jobs_scan_the_loans_no_more_than_they_must(spark, sample_dir,
 
     loans = read_table(spark, sample_dir, "loan_data")
     monkeypatch.setattr(training, "read_table", lambda *_: loans.mapInArrow(counting, loans.schema))
-    # On real tables this check stops at the first rows; behind a Python function it would count as two scans.
-    monkeypatch.setattr("lendmill.models.training.has_both_labels", lambda _: True)
     job(spark, sample_dir).collect()
-    assert 0 < n_read.value <= most_scans * loans.count()
+    assert n_read.value == loans.count()
 
 
 def test_the_log_is_reduced_per_loan_before_it_is_shuffled(session, sample_dir):
