@@ -35,7 +35,6 @@ class SnapshotTable:
         self._schema = schema
         parent, name = posixpath.split(self._path)
         self._versions = posixpath.join(parent, f"_{name}_versions")
-        self._written_here: Draft | None = None
         self._files_written_here: set[str] = set()
 
     def read(self) -> DataFrame:
@@ -52,7 +51,7 @@ class SnapshotTable:
             rows.select(self._schema.names), f"{self._versions}/whole", maxRecordsPerFile=ROWS_PER_FILE
         )
         self._publish(draft)
-        self._written_here = draft
+        self._files_written_here = set(draft.names("*.parquet"))
 
     def update(self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the files in which ``affected`` finds rows. ``change`` must keep all of their rows and columns."""
@@ -89,13 +88,12 @@ class SnapshotTable:
             files.move_to(self._retired())
 
     def _publish(self, version: Folder) -> None:
-        previous = self._written_here or self._folder(self._path)
+        previous, spent = self._folder(self._path), Draft(self._spark, f"{self._versions}/spent")
         if previous.exists():
-            previous.move_to(self._retired())
+            is_own = self._files_written_here and self._files_written_here == set(previous.names("[^_.]*"))
+            previous.move_to(spent.path if is_own else self._retired())
         version.move_to(self._path)
-        if self._written_here:
-            self._written_here.remove()
-        self._written_here, self._files_written_here = None, set()
+        spent.remove()
 
     def _swap_files(self, prepared: Folder) -> None:
         """Move each prepared file to the place of the one that it replaces. Any step may be repeated."""
@@ -103,7 +101,7 @@ class SnapshotTable:
         for part in prepared.names(f"{_FILE}=*"):
             name = part.partition("=")[2]
             for new in self._folder(f"{prepared.path}/{part}").names("*.parquet"):
-                is_own = self._written_here or name in self._files_written_here
+                is_own = name in self._files_written_here
                 if (old := self._folder(f"{self._path}/{name}")).exists():
                     old.move_to(f"{spent.path if is_own else retired}/{name}")
                 self._folder(f"{prepared.path}/{part}/{new}").move_to(f"{self._path}/{name}")
