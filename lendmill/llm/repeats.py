@@ -15,9 +15,12 @@ from lendmill.llm import columns
 from lendmill.llm.hashing import Minimizers
 from lendmill.llm.texts import map_chunks, run_starts
 
+_KEPT_BITS = 2**31 - 1
+
 
 def text_digest() -> Column:
-    return F.unhex(F.sha2(columns.text_or_empty(), 256))
+    """The first 128 bits of the text's SHA-256, by which copies are recognised."""
+    return F.unhex(F.sha2(columns.text_or_empty(), 256).substr(1, 32))
 
 
 def in_order(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
@@ -37,7 +40,7 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
 
 
 def shared_marks(documents: DataFrame, minimizers: Callable[[pa.Array], Minimizers], within_text: bool) -> DataFrame:
-    """By the ``text_hash`` of each text that has some, the ``marks`` that other texts have too.
+    """By the ``text_hash`` of each text that has some, the ``marks`` that other texts have too, for ``is_among``.
 
     With ``within_text``, marks that the text itself has twice count as well. Only hashes are shuffled. A mark that
     is shared within a chunk is settled there, and just one of its rows goes on to meet those of other chunks.
@@ -64,7 +67,14 @@ def shared_marks(documents: DataFrame, minimizers: Callable[[pa.Array], Minimize
     same_mark = Window.partitionBy("mark", "salt")
     is_shared = F.col("settled") | (F.min("text_hash").over(same_mark) < F.max("text_hash").over(same_mark))
     shared = marks.select("text_hash", "mark", is_shared.alias("shared")).where("shared")
-    return shared.groupBy("text_hash").agg(F.collect_set("mark").alias("marks"))
+    return shared.groupBy("text_hash").agg(
+        F.collect_set(F.shiftright("mark", 16).bitwiseAND(_KEPT_BITS).cast("int")).alias("marks")
+    )
+
+
+def is_among(marks: np.ndarray, shared: pa.Array) -> np.ndarray:
+    """Which marks are in any of some lists of ``shared_marks``. These keep 31 bits of each, so a few more may pass."""
+    return np.isin(marks >> 16 & _KEPT_BITS, shared.flatten().to_numpy())
 
 
 def marked_texts(documents: DataFrame, catalog: DataFrame, marks: DataFrame) -> DataFrame:

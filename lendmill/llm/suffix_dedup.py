@@ -8,8 +8,8 @@ so the doubling is given only the segments of text whose fate is open:
    equal minimizers, so a segment whose minimizer is nowhere else has no window that repeats or is repeated.
 2. Identical segments are combined: the earliest stands for all, and the others are repeats as a whole.
 
-Both steps are exact, and are applied again with shorter segments. Hashes only choose where to cut; whether bytes
-are equal is always decided by comparing them.
+Both steps are exact, and are applied again with shorter segments. Copies of a whole text are recognised by a
+digest. Otherwise hashes only choose where to cut, and whether bytes are equal is decided by comparing them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lendmill.llm import columns, repeats
 from lendmill.llm.hashing import Minimizers, winnow
+from lendmill.llm.repeats import is_among
 from lendmill.llm.texts import Texts, map_chunks, offsets_of, ranges, run_starts
 from lendmill.sources.workspace import Scratch
 
@@ -180,7 +181,7 @@ def _segments(pieces: DataFrame, k: int, min_bytes: int) -> DataFrame:
         batch = Texts(texts)
         cuts = _cut(batch, k, min_bytes)
         if marks is not None:
-            wanted = np.isin(cuts.marks, marks.flatten().to_numpy())
+            wanted = is_among(cuts.marks, marks)
             cuts = Minimizers(*(values[wanted] for values in cuts))
         contents = _slices(batch.data, cuts.starts, cuts.stops - cuts.starts)
         fresh = run_starts(cuts.owners, contents)
