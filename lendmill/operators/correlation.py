@@ -4,6 +4,7 @@ The columns must be free of nulls. A constant column has no correlation, which i
 """
 
 from collections.abc import Sequence
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,10 +69,13 @@ def label_correlations(histogram: DataFrame) -> DataFrame:
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` and ``correlation`` for each cell (``column_a``, ``column_b``) of the symmetric matrix.
 
-    One pass updates means and co-moments row by row, so no outlier or order of rows makes sums cancel.
+    One pass updates means and co-moments row by row, so no outlier or order of rows makes sums cancel. Values are
+    measured from a middling one among the first few, so that a large common offset costs no digits either.
     """
     slots = range(len(columns))
-    numbers = rows.selectExpr(*[f"double({quoted(columns[i])}) AS x{i}" for i in slots])
+    first_rows = rows.select(*map(quoted, columns)).take(9) or [[0] * len(columns)]
+    origin = [float(median_low(values)) for values in zip(*first_rows, strict=True)]
+    numbers = rows.selectExpr(*[f"double({quoted(columns[i])}) - {origin[i]!r}D AS x{i}" for i in slots])
     # Spark computes identical aggregates once, so mirrored pairs are spelled alike.
     covariances = ", ".join(f"covar_pop(x{min(i, j)}, x{max(i, j)})" for i in slots for j in slots)
     varying = ", ".join(f"min(x{i}) < max(x{i})" for i in slots)
