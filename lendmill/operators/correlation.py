@@ -75,27 +75,23 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     slots = range(len(columns))
     first_rows = rows.select(*map(quoted, columns)).take(9) or [[0] * len(columns)]
     origin = [float(median_low(values)) for values in zip(*first_rows, strict=True)]
-    numbers = rows.selectExpr(*[f"double({quoted(columns[i])}) - {origin[i]!r}D AS x{i}" for i in slots])
-    # Spark computes identical aggregates once, so mirrored pairs are spelled alike.
-    covariances = ", ".join(f"covar_pop(x{min(i, j)}, x{max(i, j)})" for i in slots for j in slots)
-    varying = ", ".join(f"min(x{i}) < max(x{i})" for i in slots)
-    totals = numbers.agg(
-        F.count("*").alias("n_rows"),
-        F.expr(f"array({covariances})").cast("array<double>").alias("covariances"),
-        F.expr(f"array({varying})").cast("array<boolean>").alias("varies"),
-    )
-
-    def covariance(i: Column, j: Column) -> Column:
-        return F.get("covariances", i * len(columns) + j)
-
-    a, b = F.col("a"), F.col("b")
-    scale = F.when(a == b, covariance(a, a)).otherwise(F.sqrt(covariance(a, a)) * F.sqrt(covariance(b, b)))
-    correlation = F.when(F.get("varies", a) & F.get("varies", b), F.try_divide(covariance(a, b), scale))
-    return (
-        totals.select("*", F.posexplode(text_array(columns)).alias("a", "column_a"))
-        .select("*", F.posexplode(text_array(columns)).alias("b", "column_b"))
-        .select("column_a", "column_b", "n_rows", correlation.alias("correlation"))
+    shifted = ", ".join(f"double({quoted(columns[i])}) - {origin[i]!r}D" for i in slots)
+    numbers = rows.select(F.expr(f"array({shifted})").cast("array<double>").alias("values"))
+    # A row without values counts nowhere, but gives every pair its cell even if there are no others.
+    numbers = numbers.unionByName(one_row(rows.sparkSession), allowMissingColumns=True)
+    width = max(len(columns), 1)
+    pairs = F.expr(f"array({', '.join(str(i * width + j) for i in slots for j in slots[i:])})").cast("array<int>")
+    a, b = (F.col("pair") / width).cast("int"), F.col("pair") % width
+    upper = (
+        numbers.withColumn("pair", F.explode(pairs))
+        .select("pair", F.get("values", a).alias("x"), F.get("values", b).alias("y"))
+        .groupBy("pair")
+        .agg(F.count("x").alias("n_rows"), pearson("x", "y").alias("correlation"))
     )
+    names = text_array(columns)
+    cells = [F.struct(names[i].alias("column_a"), names[j].alias("column_b")) for i, j in ((a, b), (b, a))]
+    correlation = F.when(a == b, F.round("correlation")).otherwise(F.col("correlation"))
+    return upper.select(F.inline(F.array_distinct(F.array(*cells))), "n_rows", correlation.alias("correlation"))
 
 
 def select_strongest(correlations: DataFrame, top: int, excluded: Sequence[str] = ()) -> DataFrame:
