@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.llm import columns
-from lendmill.llm.quality_views import METADATA_SLOTS, VIEW_TYPE, as_matrix, content_view, metadata_view, telling_words
+from lendmill.llm.quality_views import (
+    METADATA_SLOTS,
+    VIEW_TYPE,
+    Vocabulary,
+    as_matrix,
+    content_view,
+    metadata_view,
+    telling_terms,
+)
 from lendmill.sources.workspace import Scratch
 
 VIEWS = ("content", "metadata")
@@ -38,7 +46,7 @@ class Settings:
     wanted: Mapping[str, int] = field(default_factory=lambda: {"quality": 1, "toxic": 0})
     categories: Sequence[str] = ("source", "lang")
     max_labelled: int = 20_000
-    words_per_label: int = 256
+    terms_per_label: int = 256
     exchanges: int = 2
     confidence: float = 0.95
     # About this many documents per exchange, view, label and value; never more than twice that on average.
@@ -77,7 +85,7 @@ class QualityModel:
     """
 
     settings: Settings
-    vocabulary: Sequence[str]
+    vocabulary: Vocabulary
     classifiers: Mapping[tuple[str, str], Linear]
     combiners: Mapping[str, Linear]
     pseudo_labels: Mapping[tuple[str, str], int]
@@ -92,7 +100,7 @@ def co_train(documents: DataFrame, labels: DataFrame, settings: Settings = Setti
     """
     with Scratch() as scratch:
         sample = scratch.pin(_labelled_sample(documents, labels, settings))
-        vocabulary = telling_words(sample.where(~F.col("held_out")), list(settings.wanted), settings.words_per_label)
+        vocabulary = telling_terms(sample.where(~F.col("held_out")), list(settings.wanted), settings.terms_per_label)
         views = content_view(vocabulary).alias("content"), metadata_view(settings.categories).alias("metadata")
         known = sample.select("text_hash", "held_out", *settings.wanted, *views).toArrow().sort_by("text_hash")
         learned = [label for label in settings.wanted if _is_learnable(known, label)]
@@ -221,7 +229,7 @@ def _combiner(pupils: Sequence[_Pupil]) -> Linear:
     return _calibration(log_odds, pupils[0].held_out.outcomes)
 
 
-def _n_slots(view: str, vocabulary: Sequence[str]) -> int:
+def _n_slots(view: str, vocabulary: Vocabulary) -> int:
     return len(vocabulary) if view == "content" else METADATA_SLOTS
 
 

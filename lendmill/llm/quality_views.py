@@ -1,51 +1,87 @@
 """The two views from which the quality classifier sees a document: what it says, and what kind of page it is.
 
 A view is a struct of ``slots``, the numbers of the yes-or-no features that hold, and further ``numbers``.
+A text's terms are its words, and the stems that recur in it. By a stem, forms of a word that are each too rare to
+be learned from the labels are learned together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.llm import columns
 from lendmill.llm.columns import PLAIN_WORD, share
-from lendmill.llm.texts import Texts, count_between, lists_by_owner, owners_of, run_starts, struct_array, text_udf
+from lendmill.llm.texts import Texts, Words, count_between, lists_by_owner, owners_of, struct_array, text_udf
 
 VIEW_TYPE = pa.struct({"slots": pa.list_(pa.int32()), "numbers": pa.list_(pa.float32())})
 METADATA_SLOTS = 128
-# A word must reach this G statistic, which chance gives about one in 100,000 words.
+STEM_CHARS = 5
+# A term must reach this G statistic, which chance gives about one in 100,000 terms.
 MIN_ASSOCIATION = 20
 
 _CHARACTER_CLASSES = (r"[A-Z]", r"[0-9]", r"[.,;:]", r"[!?]", r"[#*$%&|<>]")
 
+# Each telling term, with the labels and values that it speaks for.
+Vocabulary = Mapping[str, Collection[tuple[str, int]]]
 
-def content_view(vocabulary: Sequence[str]) -> Column:
-    """From the ``text``: its words of the vocabulary, how varied its words are, and its kinds of characters."""
-    known = pa.array(vocabulary, pa.large_string())
+
+class _Terms(NamedTuple):
+    """How often the texts of a batch have each of their terms, text by text. ``codes`` point into ``spelled``."""
+
+    owners: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+    is_word: np.ndarray
+    spelled: pa.Array
+
+
+def content_view(vocabulary: Vocabulary) -> Column:
+    """From the ``text``: its terms of the vocabulary, how varied its words are, and its kinds of characters.
+
+    The terms that speak for the same value of a label are also counted together, and held against the text's length.
+    """
+    known = pa.array(list(vocabulary), pa.large_string())
+    classes = sorted({one for favoured in vocabulary.values() for one in favoured})
+    speak_for = [np.array([one in favoured for favoured in vocabulary.values()]) for one in classes]
 
     def describe_content(texts: pa.Array) -> pa.Array:
         cased, batch = Texts(texts), Texts(texts, lower_ascii=True)
         words = batch.words(PLAIN_WORD)
-        coded = words.spelled(batch.data).dictionary_encode()
-        pairs = np.sort(owners_of(words.offsets) << 32 | coded.indices.to_numpy())
-        owners, distinct = np.divmod(pairs[run_starts(pairs)], 2**32)
-        slots = pc.index_in(coded.dictionary, known).fill_null(-1).to_numpy()[distinct]
-        n_words, n_distinct = np.maximum(np.diff(words.offsets), 1), np.bincount(owners, minlength=len(texts))
-        kinds = [words.is_word_byte, *map(cased.matching, _CHARACTER_CLASSES)]
-        per_word = [np.log1p(count_between(is_kind, batch.offsets) / n_words) for is_kind in kinds]
-        numbers = np.column_stack([n_distinct / n_words, np.log1p(n_distinct) / np.log1p(n_words), *per_word])
+        terms = _count_terms(batch, words)
+        slots = pc.index_in(terms.spelled, known).fill_null(-1).to_numpy()[terms.codes]
+        owners, counts, slots = (values[slots >= 0] for values in (terms.owners, terms.counts, slots))
+        n_words = np.maximum(np.diff(words.offsets), 1)
+        n_distinct = np.bincount(terms.owners[terms.is_word], minlength=len(texts))
+        numbers = [n_distinct / n_words, np.log1p(n_distinct) / np.log1p(n_words)]
+        for is_kind in (words.is_word_byte, *map(cased.matching, _CHARACTER_CLASSES)):
+            numbers.append(np.log1p(count_between(is_kind, batch.offsets) / n_words))
+        for speaks in speak_for:
+            numbers.append(np.log1p(np.bincount(owners, speaks[slots], len(texts))))
+            numbers.append(np.sqrt(np.bincount(owners, speaks[slots] * counts, len(texts)) / n_words))
         return struct_array(
-            slots=lists_by_owner(slots[slots >= 0], owners[slots >= 0], len(texts)),
-            numbers=pa.array(numbers.tolist(), pa.list_(pa.float32())),
+            slots=lists_by_owner(slots, owners, len(texts)),
+            numbers=pa.array(np.column_stack(numbers).tolist(), pa.list_(pa.float32())),
         )
 
     return text_udf(describe_content, "slots array<int>, numbers array<float>")(F.col("text"))
 
 
+def terms_of(text: Column) -> Column:
+    """The distinct terms of a text; a null text has none. Stems end in a hyphen, which no word does."""
+
+    def list_terms(texts: pa.Array) -> pa.Array:
+        batch = Texts(texts, lower_ascii=True)
+        terms = _count_terms(batch, batch.words(PLAIN_WORD))
+        return lists_by_owner(terms.spelled.cast(pa.string()).take(terms.codes), terms.owners, len(texts))
+
+    return text_udf(list_terms, "array<string>")(text)
+
+
 def metadata_view(categories: Sequence[str]) -> Column:
     """A page's ``categories``, such as its source, and its size and layout; nothing that depends on its words."""
 
@@ -63,23 +99,27 @@ def metadata_view(categories: Sequence[str]) -> Column:
     return F.struct(slots.cast("array<int>").alias("slots"), numbers.cast("array<float>").alias("numbers"))
 
 
-def telling_words(labelled: DataFrame, labels: Sequence[str], words_per_label: int) -> list[str]:
-    """The words whose presence in a ``text`` says most about each of some 0/1 columns, by the G statistic."""
+def telling_terms(labelled: DataFrame, labels: Sequence[str], terms_per_label: int) -> Vocabulary:
+    """The terms whose presence in a ``text`` says most about each of some 0/1 columns, by the G statistic."""
     classes = [(label, value) for label in labels for value in (0, 1)]
     counts = [F.count_if(F.col(label) == value).alias(f"{label}_{value}") for label, value in classes]
     totals = labelled.agg(*counts).first()
-    words = F.array_distinct(columns.words_of(columns.lower_ascii(columns.text_or_empty()), PLAIN_WORD))
-    by_word = labelled.select(*labels, F.explode(words).alias("word")).groupBy("word").agg(*counts).persist()
-    try:
-        chosen = set()
-        for label in labels:
-            names = f"{label}_0", f"{label}_1"
-            association = _g_statistic([F.col(name) for name in names], [totals[name] for name in names])
-            best = by_word.where(association >= MIN_ASSOCIATION).orderBy(F.desc(association), "word")
-            chosen.update(row.word for row in best.limit(words_per_label).collect())
-        return sorted(chosen)
-    finally:
-        by_word.unpersist()
+    listed = labelled.select(*labels, terms_of(F.col("text")).alias("terms"))
+    by_term = listed.select(*labels, F.explode("terms").alias("term")).groupBy("term").agg(*counts)
+    measures = []
+    for label in labels:
+        names = f"{label}_0", f"{label}_1"
+        seen, sizes = [F.col(name) for name in names], [totals[name] for name in names]
+        value = (seen[1] * sizes[0] > seen[0] * sizes[1]).cast("int").alias("value")
+        measures.append(F.struct(F.lit(label).alias("label"), value, _g_statistic(seen, sizes).alias("association")))
+    telling = by_term.select("term", F.inline(F.array(*measures))).where(F.col("association") >= MIN_ASSOCIATION)
+    # Spark applies a limit on a rank in every task, before it shuffles.
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("association"), "term"))
+    best = telling.withColumn("rank", rank).where(F.col("rank") <= terms_per_label)
+    vocabulary = {}
+    for term, label, value in sorted(best.select("term", "label", "value").collect()):
+        vocabulary.setdefault(term, []).append((label, value))
+    return vocabulary
 
 
 def as_matrix(view: pa.Array, n_slots: int) -> np.ndarray:
@@ -92,8 +132,20 @@ def as_matrix(view: pa.Array, n_slots: int) -> np.ndarray:
     return matrix
 
 
-def _g_statistic(with_word: Sequence[Column], totals: Sequence[int]) -> Column:
-    rate = (with_word[0] + with_word[1]) / max(sum(totals), 1)
-    cells = [(count, rate * total) for count, total in zip(with_word, totals, strict=True)]
-    cells += [(total - count, (1 - rate) * total) for count, total in zip(with_word, totals, strict=True)]
+def _count_terms(batch: Texts, words: Words) -> _Terms:
+    coded = words.spelled(batch.data).dictionary_encode()
+    stems = pc.utf8_replace_slice(coded.dictionary, STEM_CHARS, len(batch.data) + STEM_CHARS, "-").dictionary_encode()
+    word_codes, first_stem = coded.indices.to_numpy(), len(coded.dictionary)
+    both_codes = np.stack([word_codes, first_stem + stems.indices.to_numpy()[word_codes]])
+    pairs, counts = np.unique(owners_of(words.offsets) << 32 | both_codes, return_counts=True)
+    owners, codes = pairs >> 32, pairs & (2**32 - 1)
+    held = (codes < first_stem) | (counts > 1)
+    spelled = pa.concat_arrays([coded.dictionary, stems.dictionary])
+    return _Terms(owners[held], codes[held], counts[held], codes[held] < first_stem, spelled)
+
+
+def _g_statistic(with_term: Sequence[Column], totals: Sequence[int]) -> Column:
+    rate = (with_term[0] + with_term[1]) / max(sum(totals), 1)
+    cells = [(count, rate * total) for count, total in zip(with_term, totals, strict=True)]
+    cells += [(total - count, (1 - rate) * total) for count, total in zip(with_term, totals, strict=True)]
     return 2 * sum(F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0)) for seen, expected in cells)

@@ -1,11 +1,13 @@
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lendmill.llm.quality_classifier import Examples, Settings, co_train, fit_logistic, score_quality
+from lendmill.llm.quality_views import STEM_CHARS, telling_terms, terms_of
 from lendmill.llm.tables import read_corpus_table
 from tests.llm import corpus
 from tests.llm.corpus import document, documents_frame, prose, text_of
@@ -20,9 +22,9 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark):
     model = co_train(documents, labels.where(~is_hidden))
     scores = score_quality(documents.join(labels.where(is_hidden), "doc_id"), model).drop("text").toArrow().to_pandas()
     assert ((scores.quality_score > 0.5) == scores.quality).mean() >= 0.99
-    assert ((scores.toxic_score > 0.5) == scores.toxic).mean() >= 0.97
+    assert ((scores.toxic_score > 0.5) == scores.toxic).mean() >= 0.99
     assert scores.query("quality == 1 and toxic == 0").kept.mean() >= 0.99
-    assert scores.query("toxic == 1").kept.mean() <= 0.2
+    assert scores.query("toxic == 1").kept.mean() <= 0.03
     for label in ("quality", "toxic"):
         assert scores[f"{label}_score"].mean() == pytest.approx(scores[label].mean(), abs=0.02)
     # Layout says much about quality and nothing about toxicity, so there it has nothing to teach.
@@ -30,6 +32,22 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark):
     assert model.pseudo_labels["toxic", "content"] == 0
 
 
+def test_terms_are_the_words_and_the_stems_that_recur(spark):
+    texts = [*corpus.ODD_TEXTS, "Insulting insults, an Insult", "éééééa éééééb ééééa", "one one"]
+    documents = documents_frame(spark, [document(number, text) for number, text in enumerate(texts)])
+    for text, terms in documents.select("text", terms_of(F.col("text"))).collect():
+        words = corpus.plain_words(text)
+        stems = Counter(f"{word[:STEM_CHARS]}-" for word in words)
+        assert sorted(terms) == sorted({*words, *(stem for stem in stems if stems[stem] > 1)})
+
+
+def test_forms_that_never_come_twice_tell_by_their_stem(spark):
+    rows = [(f"plain insult{number}a insult{number}b", 1) for number in range(30)] + [("plain kind", 0)] * 20
+    labelled = spark.createDataFrame([*rows, ("plain", 0), (None, 0), ("kind", None)], "text string, toxic int")
+    assert telling_terms(labelled, ["toxic"], 5) == {"insul-": [("toxic", 1)], "kind": [("toxic", 0)]}
+    assert list(telling_terms(labelled, ["toxic"], 1)) == ["insul-"]
+
+
 def made_up_corpus():
     """Poor pages come from one source and use words of their own; otherwise all pages look alike."""
     chance = random.Random(3)
