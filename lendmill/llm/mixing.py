@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from lendmill.llm import columns
 from lendmill.llm.columns import quotient
 from lendmill.llm.texts import locate_words, word_count
-from lendmill.operators.joins import join_lookup
+from lendmill.operators.joins import broadcast_if_small, join_lookup
 from lendmill.operators.ordering import number_rows, sum_before
-from lendmill.sources.workspace import Scratch, pin
+from lendmill.sources.workspace import Scratch, pin, pin_columnar
 
 BLOCK_WORDS = 2_048
 SHARD_BLOCKS = 65_536
@@ -34,8 +34,9 @@ class Mixture:
 
     ``sized`` has a row for each document: ``doc_id``, ``source``, ``size``, ``source_size`` and ``target``.
     ``excerpts`` has one for each part of a document in a slot: ``shard``, ``slot``, ``epoch``, ``block``, the
-    part's ``offset`` in the block, and the ``start`` and ``stop`` of its words in the document. Both have ``row``,
-    which tells apart even identical documents, and ``key``, by which a document's text is found again.
+    part's ``offset`` in the block, and the ``start`` and ``stop`` of its words in the document, and that one's
+    ``size``. Both have ``row``, which tells apart even identical documents, and ``key``, by which a document's text
+    is found again.
     """
 
     sized: DataFrame
@@ -48,11 +49,14 @@ class Mixture:
         return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self, documents: DataFrame) -> DataFrame:
-        """The planned documents, once for each epoch that takes from them, with the text cut to the words taken."""
+        """The planned documents, once for each epoch that takes from them, with the text cut to the words taken.
+
+        Texts stay where they are while the plan measures small enough to broadcast; beyond that they move once.
+        """
         spans = columns.merged(F.collect_list(columns.span(F.col("start"), F.col("stop"))))
-        uses = self.excerpts.groupBy("key", "row", "epoch").agg(spans.alias("spans"))
+        uses = self.excerpts.groupBy("key", "size", "row", "epoch").agg(spans.alias("spans")).drop("row", "epoch")
         cut = F.col("document").withField("text", F.col("text"))
-        return _cut_texts(uses, documents).select(cut.alias("cut")).select("cut.*")
+        return _cut_texts(pin_columnar(uses), self._by_key(documents)).select(cut.alias("cut")).select("cut.*")
 
     def blocks(self, documents: DataFrame) -> DataFrame:
         """The mix as text: ``shard``, ``slot`` (by which to order a shard), ``source``, ``n_words`` and ``text``.
@@ -60,12 +64,22 @@ class Mixture:
         An empty line divides the documents in a block.
         """
         uses = self.excerpts.withColumn("spans", F.array(columns.span(F.col("start"), F.col("stop"))))
-        parts = _cut_texts(uses, documents.select("doc_id", "source", "text"))
+        parts = _cut_texts(uses, self._by_key(documents.select("doc_id", "source", "text")))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))["text"]
         return parts.groupBy("shard", "slot", F.col("document.source").alias("source")).agg(
             F.sum(F.col("stop") - F.col("start")).alias("n_words"), F.array_join(in_order, "\n\n").alias("text")
         )
 
+    def _by_key(self, documents: DataFrame) -> DataFrame:
+        """One ``document`` for each ``key``. Only the rows that the plan knows to be repeated have to be combined."""
+        keyed = documents.select(_key().alias("key"), F.struct("*").alias("document"))
+        repeated = pin_columnar(self.sized.groupBy("key").count().where(F.col("count") > 1).select("key"))
+        if repeated.isEmpty():
+            return keyed
+        repeated = broadcast_if_small(repeated)
+        combined = keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        return keyed.join(repeated, "key", "left_anti").unionByName(combined)
+
 
 def plan_mixture(
     documents: DataFrame,
@@ -97,7 +111,8 @@ def plan_mixture(
         start, stop = F.greatest(block_start, F.lit(0)), F.least(block_start + F.col("wanted"), F.col("size"))
         excerpts = slots.join(_pack(sized, block_words, seed), ["number", "block"]).where(start < stop)
         place = (start - block_start).alias("offset"), start.alias("start"), stop.alias("stop")
-        return Mixture(sized, scratch.keep(excerpts.select("shard", "slot", "epoch", "block", "row", "key", *place)))
+        excerpts = excerpts.select("shard", "slot", "epoch", "block", "row", "key", "size", *place)
+        return Mixture(sized, scratch.keep(excerpts))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -202,15 +217,18 @@ def _each_index(runs: DataFrame) -> DataFrame:
     return parts.repartition(n_tasks).withColumn("index", F.explode(indexes)).drop("first", "stop").hint("merge")
 
 
-def _cut_texts(uses: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add to rows of ``key`` and ``spans`` their ``document`` and the ``text`` of the spans, a line for each."""
-    keyed = documents.select(_key().alias("key"), F.struct("*").alias("document")).dropDuplicates(["key"])
+def _cut_texts(uses: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Add to rows of ``key``, ``size`` and ``spans`` their ``document`` and the ``text`` of the spans, a line for each.
+
+    Words are looked for only in the texts that are not taken whole.
+    """
     text = F.col("document.text")
-    is_whole = columns.covered(F.col("spans")) == F.col("located.n_words")
+    is_whole = columns.covered(F.col("spans")) == F.col("size")
+    to_cut = F.when(~is_whole, text), F.when(is_whole, columns.no_spans()).otherwise(F.col("spans"))
 
     def excerpt(data: Column) -> Column:
         parts = F.transform("located.spans", lambda at: data.substr(at["start"] + 1, at["stop"] - at["start"]))
         return F.array_join(parts.cast("array<string>"), "\n")
 
-    located = uses.join(keyed, "key").withColumn("located", locate_words(text, F.col("spans")))
+    located = keyed.join(broadcast_if_small(uses), "key").withColumn("located", locate_words(*to_cut))
     return located.withColumn("text", F.when(is_whole, text).otherwise(columns.bind(text.cast("binary"), excerpt)))

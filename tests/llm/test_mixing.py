@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lendmill.llm import jobs
 from lendmill.llm.mixing import permuted, plan_mixture
+from lendmill.operators import joins
 from tests.llm import corpus
 from tests.llm.corpus import document, documents_frame, same_bag, spaced_words
+from tests.support import session_with
 
 
 def source_sizes(rows):
@@ -74,6 +76,19 @@ def test_odd_rows_and_sources_that_reach_their_limit(spark):
     corpus.assert_clashing_columns_survive(mixed)
 
 
+def test_texts_move_once_at_most_and_not_at_all_under_a_small_plan(spark, small_sample_dir, monkeypatch, capsys):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    documents = session.read.parquet(f"{small_sample_dir}/documents.parquet")
+    mixture = plan_mixture(documents, jobs.SOURCE_WEIGHTS)
+    in_place = mixture.documents(documents)
+    monkeypatch.setattr(joins, "size_in_bytes", lambda rows: 2**40)
+    moved = mixture.documents(documents)
+    for mixed, shuffled_sides in ((in_place, 0), (moved, 2)):
+        mixed.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffled_sides
+    same_bag(in_place.collect(), moved.collect())
+
+
 def test_blocks_are_full_never_repeat_early_and_shards_are_multinomial(spark):
     rows = [
         document(number, numbered_text(number, 30 + number % 50), source="abc"[number % 3]) for number in range(900)
