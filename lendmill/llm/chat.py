@@ -13,11 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lendmill.llm import columns
+from lendmill.llm.offset_codecs import Codec, codec_per_worker
 from lendmill.llm.texts import struct_array, text_udf
-from lendmill.llm.tokenizing import per_worker
 from lendmill.operators.joins import broadcast_if_small
 from lendmill.operators.ordering import sum_before
 from lendmill.sources.workspace import pin
@@ -71,20 +70,20 @@ def format_conversations(
     Returns ``conv_id``, ``part``, ``is_whole``, ``text``, ``token_ids`` and ``loss_mask``, which is set for the
     tokens of what the learned roles say. A conversation of over ``max_part_chars`` is divided between turns and
     comes in rising parts, so it needs no single task; end to end, the parts are exactly the whole.
+    ``tokenizer_file`` is a JSON definition or, for speed, a ``.tiktoken`` file of ranks.
 
     A null role or text is empty. Null turn numbers come last, and ties go by role and text; a repeated row is one
     more turn. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
-    tokenizer = per_worker(turns.sparkSession, tokenizer_file, _with_markers)
+    codec = codec_per_worker(turns.sparkSession, tokenizer_file, MARKERS)
 
     def encode_once(texts: pa.Array, layouts: pa.Array) -> pa.Array:
         ids, masks = [], []
         for text, layout in zip(texts.to_pylist(), layouts, strict=True):
             n_chars, n_learned = (field.to_numpy().astype(np.int64) for field in layout.values.flatten())
             stops = np.cumsum(n_chars) - (0 if learn_end_marker else len(END))
-            encoding = tokenizer().encode(text, add_special_tokens=False)
-            token_spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
-            ids.append(np.array(encoding.ids, np.int32))
+            token_ids, token_spans = codec().encode(text)
+            ids.append(token_ids)
             masks.append(overlaps(token_spans, stops - n_learned, stops))
         return struct_array(token_ids=pa.array(ids), loss_mask=pa.array(masks))
 
@@ -113,13 +112,13 @@ def audit_conversations(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars`` and ``n_tokens``.
     Only divided conversations are shuffled, and these are digested part by part. The rows are read twice.
     """
-    tokenizer = per_worker(formatted.sparkSession, tokenizer_file, _with_markers)
+    codec = codec_per_worker(formatted.sparkSession, tokenizer_file, MARKERS)
 
     def digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(batch[0].to_pylist(), batch[1], batch[2], strict=True) for batch in batches)
         digests = []
         for conv_id, parts in groupby(rows, key=lambda row: row[0]):
-            digests.append({"conv_id": conv_id} | _digest(parts, tokenizer()))
+            digests.append({"conv_id": conv_id} | _digest(parts, codec()))
             if len(digests) == 1_000:
                 yield pa.RecordBatch.from_pylist(digests, _DIGESTS)
                 digests = []
@@ -134,11 +133,6 @@ def audit_conversations(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
     return whole.unionByName(divided)
 
 
-def _with_markers(tokenizer: Tokenizer) -> Tokenizer:
-    tokenizer.add_special_tokens(list(MARKERS))
-    return tokenizer
-
-
 def _in_parts(pieces: DataFrame, max_part_chars: int) -> DataFrame:
     """Add ``part`` and ``is_whole``. Only the turns of overlong conversations have to be counted off."""
     sizes = pieces.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("n_chars").alias("size"))
@@ -154,13 +148,12 @@ def _in_parts(pieces: DataFrame, max_part_chars: int) -> DataFrame:
     return others.unionByName(divided.drop("conversation", "before"))
 
 
-def _digest(parts: Iterable[tuple], tokenizer: Tokenizer) -> dict:
+def _digest(parts: Iterable[tuple], codec: Codec) -> dict:
     turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens"], 0)
     for _, token_ids, loss_mask in parts:
         ids = token_ids.values.to_numpy()
-        text = tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-        learned = unescape(tokenizer.decode(ids[np.asarray(loss_mask.values)].tolist(), skip_special_tokens=False))
+        text, learned = codec.decode(ids), unescape(codec.decode(ids[np.asarray(loss_mask.values)]))
         turns = parse_turns(text)
         turns_hash.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
         loss_hash.update(learned.encode())

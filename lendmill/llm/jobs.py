@@ -21,7 +21,7 @@ from lendmill.sources.workspace import new_folder, pin_columnar
 SOURCE_WEIGHTS = (5, 2, 1)
 DOCUMENT_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lendmill.llm import elias_fano
 from lendmill.llm.texts import chunks, offsets_of, run_starts
-from lendmill.llm.tokenizing import TextEncoder, WordEncoder, per_worker
+from lendmill.llm.tokenizing import TextEncoder, WordEncoder, load_tokenizer, per_worker
 from lendmill.operators.ordering import sum_before
 from lendmill.sources.folders import Folder, require_absent
 
@@ -100,7 +100,8 @@ def write_tokens(
     spark = documents.sparkSession
     require_absent(spark, path)
     folder = Folder(spark, path).uri()
-    encoder = per_worker(spark, tokenizer_file, WordEncoder if word_by_word else TextEncoder)
+    kind = WordEncoder if word_by_word else TextEncoder
+    encoder = per_worker(spark, tokenizer_file, lambda definition: kind(load_tokenizer(definition)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[_Encoded]:
         for batch in batches:

@@ -19,24 +19,29 @@ _BYTES_PER_CALL = 2**17
 Built = TypeVar("Built")
 
 
-def per_worker(spark: SparkSession, tokenizer_file: str, build: Callable[[Tokenizer], Built]) -> Callable[[], Built]:
-    """A function for tasks that gives ``build(tokenizer)``, which each Python worker makes once per job.
+def per_worker(spark: SparkSession, vocabulary_file: str, build: Callable[[str], Built]) -> Callable[[], Built]:
+    """A function for tasks that gives ``build`` of the file's text, which each Python worker makes once per job.
 
     The vocabulary is broadcast, so its file need not be on the executors.
     """
-    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+    shared = spark.sparkContext.broadcast({"definition": Path(vocabulary_file).read_text(encoding="utf-8")})
 
     def get() -> Built:
         if "built" not in shared.value:
-            tokenizer = Tokenizer.from_str(shared.value["definition"])
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            shared.value["built"] = build(tokenizer)
+            shared.value["built"] = build(shared.value["definition"])
         return shared.value["built"]
 
     return get
 
 
+def load_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a JSON definition, set to neither cut nor pad a text."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class TextEncoder:
     """Encodes texts with any tokenizer, without adding special tokens."""
 

@@ -1,19 +1,22 @@
 import hashlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lendmill.llm import jobs
 from lendmill.llm.chat import END, MARKERS, audit_conversations, format_conversations, overlaps, parse_turns
+from lendmill.llm.offset_codecs import DefinitionCodec, RankCodec
 from lendmill.llm.tables import read_corpus_table, tokenizer_path
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, prose, same_bag, text_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
+SAME_VOCABULARY_AS_JSON = "byte_bpe_50k.json"
 # These chat turns are made up for the tests, and some pose as control strings.
 TRICKY = [
     *MARKERS, "".join(MARKERS), "<", "|>", "\\", "<\\|", "\\\\|", "<<||", "\n\n  leading", "trailing \n ", *ODD_TEXTS
@@ -54,6 +57,12 @@ def vocabulary():
     return tokenizer_path(jobs.CHAT_TOKENIZER)
 
 
+@pytest.fixture(scope="module")
+def codecs(vocabulary):
+    files = {RankCodec: vocabulary, DefinitionCodec: tokenizer_path(SAME_VOCABULARY_AS_JSON)}
+    return [kind(Path(path).read_text(encoding="utf-8"), MARKERS) for kind, path in files.items()]
+
+
 @pytest.fixture(scope="module")
 def odd_turns(spark):
     return corpus.with_clashing_columns(spark.createDataFrame(ODD_TURNS, TURNS))
@@ -69,6 +78,29 @@ def test_binary_search_finds_the_overlaps_of_trying_every_span(borders, tokens):
     assert overlaps(spans, starts, stops).tolist() == [not inside.isdisjoint(range(*span)) for span in spans]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text() | st.text(" \n\t'sa1é") | st.sampled_from(MARKERS)).map("".join))
+def test_running_sums_give_the_offsets_that_a_tokenizer_tracks(codecs, text):
+    by_ranks, by_definition = (codec.encode(text + END) for codec in codecs)
+    assert [part.tolist() for part in by_ranks] == [part.tolist() for part in by_definition]
+    assert [codec.decode(by_ranks[0]) for codec in codecs] == [text + END] * 2
+
+
+@pytest.mark.parametrize("character", " \na7-é")
+def test_a_very_long_run_of_one_character_is_encoded_whole(codecs, character):
+    text = character * 1_100_000 + "x" + END
+    ids, spans = codecs[0].encode(text)
+    assert (codecs[0].decode(ids) == text, spans[-1, 1]) == (True, len(text))
+
+
+def test_both_kinds_of_vocabulary_file_give_the_same_sequences(odd_turns, vocabulary):
+    by_ranks, by_definition = (
+        format_conversations(odd_turns, path).toArrow().sort_by("conv_id")
+        for path in (vocabulary, tokenizer_path(SAME_VOCABULARY_AS_JSON))
+    )
+    assert by_ranks.equals(by_definition)
+
+
 def test_the_sample_is_read_back_exactly(spark, sample_dir):
     turns = read_corpus_table(spark, sample_dir, "conversations")
     same_bag([row[:5] for row in jobs.chat_round_trip(turns).collect()], expected_digests(turns.collect()))
@@ -76,7 +108,7 @@ def test_the_sample_is_read_back_exactly(spark, sample_dir):
 
 def test_odd_turns_are_read_back_exactly_and_forge_no_marker(odd_turns, vocabulary):
     same_bag([row[:5] for row in jobs.chat_round_trip(odd_turns).collect()], expected_digests(ODD_TURNS))
-    first_special = Tokenizer.from_file(vocabulary).token_to_id("<|endoftext|>")
+    first_special = Tokenizer.from_file(tokenizer_path(SAME_VOCABULARY_AS_JSON)).token_to_id("<|endoftext|>")
     for row in format_conversations(odd_turns, vocabulary).collect():
         turns = conversations(ODD_TURNS)[row.conv_id]
         assert parse_turns(row.text) == turns

@@ -56,7 +56,7 @@ def test_word_by_word_gives_the_ids_of_whole_texts(tokenizer, texts):
 
 def test_a_tokenizer_that_keeps_white_space_is_not_used_word_by_word():
     with pytest.raises(ValueError, match="white space"):
-        WordEncoder(Tokenizer.from_file(tokenizer_path(jobs.CHAT_TOKENIZER)))
+        WordEncoder(Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")))
 
 
 def test_job_equals_plain_encoding_of_the_sample(spark, small_sample_dir, tokenizer):
@@ -70,7 +70,7 @@ def test_job_equals_plain_encoding_of_the_sample(spark, small_sample_dir, tokeni
 
 
 @pytest.mark.parametrize(
-    ("name", "word_by_word", "end_id"), [(jobs.DOCUMENT_TOKENIZER, True, 2), (jobs.CHAT_TOKENIZER, False, 70_000)]
+    ("name", "word_by_word", "end_id"), [(jobs.DOCUMENT_TOKENIZER, True, 2), ("byte_bpe_50k.json", False, 70_000)]
 )
 def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, name, word_by_word, end_id):
     rows = [*corpus.odd_documents(), document(5, text_of(prose(5, 50_000)))]
