@@ -48,8 +48,7 @@ def stream_requested_loans(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_consumer_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How far each topic partition has been read and what came twice or never, kept across a restart."""
-    folder = output_dir or new_folder(spark, "consumer-progress")
-    return replay(_messages(spark, data_dir), partial(progress_job, folder=folder), folder)
+    return progress_job(_messages(spark, data_dir), output_dir or new_folder(spark, "consumer-progress")).catch_up()
 
 
 def stream_approvals_by_region(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -130,7 +130,6 @@ def test_replaying_again_adds_nothing(spark, odd_dir, tmp_path):
     [
         (streams.resume_scoring_stream, "loan_requests"),
         (streams.upsert_prediction_view, "pred_loan_data"),
-        (streams.stream_consumer_progress, "loan_requests"),
     ],
 )
 def test_a_resumed_job_takes_in_new_source_files_even_after_a_stop_in_staging(
@@ -150,6 +149,26 @@ def test_a_resumed_job_takes_in_new_source_files_even_after_a_stop_in_staging(
     assert_same_rows(job(spark, data, output), run_sql(odd_dir, getattr(streams_sql, job.__name__.upper())))
 
 
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_consumer_progress_survives_a_crash_without_a_copy_of_the_topic(
+    spark, odd_dir, tmp_path, monkeypatch, after_writing
+):
+    def crashing_job(messages, folder):
+        job = progress_job(messages, folder)
+        return replace(job, table=Crashing(job.table, after_writing))
+
+    rows, output = odd_tables()["loan_requests"], tmp_path / "job"
+    data = write_tables(tmp_path / "data", loan_requests=rows[0::2])
+    streams.stream_consumer_progress(spark, data, str(output))
+    add_file(data, "loan_requests", rows[1::2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(streams, "progress_job", crashing_job)
+        streams.stream_consumer_progress(spark, data, str(output))
+    resumed = streams.stream_consumer_progress(spark, data, str(output))
+    assert_same_rows(resumed, run_sql(odd_dir, streams_sql.STREAM_CONSUMER_PROGRESS))
+    assert sorted(path.name for path in output.iterdir()) == ["progress", "table"]
+
+
 def test_each_consumer_group_keeps_its_own_positions_and_never_rewinds(spark, tmp_path):
     def consume(group, start):
         return rows_of(streams.score_as_consumer_group(spark, data, str(tmp_path / "groups"), group, start))
