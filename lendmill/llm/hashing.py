@@ -4,12 +4,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lendmill.llm.texts import ranges, run_starts
+from lendmill.llm.texts import owners_of
 
 # An odd number, 2**64 divided by the golden ratio, and its inverse modulo 2**64.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 2**64))
-_LOW_HALF = np.uint64(2**32 - 1)
+_SHORT_MULTIPLIER = np.uint32(MULTIPLIER >> np.uint64(32))
+# Few enough for all intermediate arrays to stay in the processor's cache.
+_WINDOWS_AT_ONCE = 2**15
 
 
 class Minimizers(NamedTuple):
@@ -50,23 +52,60 @@ def kmer_hashes(symbols: np.ndarray, k: int) -> np.ndarray:
     return hashes
 
 
-def winnow(symbols: np.ndarray, offsets: np.ndarray, k: int, window: int) -> Minimizers:
-    """Let every ``window`` consecutive symbols of a text choose the first of their k-mers with the smallest hash.
+def winnow(data: np.ndarray, offsets: np.ndarray, k: int, window: int) -> Minimizers:
+    """Let every ``window`` consecutive bytes of a text choose the first of their k-mers with the smallest short hash.
 
-    Equal windows choose equal k-mers at the same place in them, and neighbours mostly choose the same one.
+    Equal windows choose equal k-mers at the same place in them, and neighbours mostly choose the same one. Only the
+    chosen k-mers get a full hash, their mark.
     """
-    hashes = kmer_hashes(symbols, k)
-    chosen, length = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64), k
-    while length < window:
-        step = min(length - k + 1, window - length)
-        chosen, length = np.minimum(chosen[:-step], chosen[step:]), length + step
-    positions = np.full(len(symbols), -1, np.int32)
-    positions[: len(chosen)] = chosen.astype(np.uint32)
+    positions = np.full(len(data), -1, np.int32)
+    for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
+        chosen = _choices(data[first : first + _WINDOWS_AT_ONCE + window - 1], k, window)
+        positions[first : first + len(chosen)] = chosen + first
     overhang = np.minimum(np.diff(offsets), window - 1)
-    positions[ranges(offsets[1:] - overhang, overhang)] = -1
-    starts = np.flatnonzero(run_starts(positions))
-    stops = starts + np.diff(starts, append=len(symbols)) + window - 1
+    lengths = np.column_stack([np.diff(offsets) - overhang, overhang]).ravel()
+    positions[np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)] = -1
+    changes = np.ones(len(data), bool)
+    np.not_equal(positions[1:], positions[:-1], out=changes[1:])
+    starts = np.flatnonzero(changes)
+    stops = starts + np.diff(starts, append=len(data)) + window - 1
     real = positions[starts] >= 0
     starts, stops = starts[real], stops[real]
-    owners = np.searchsorted(offsets, starts, side="right") - 1
-    return Minimizers(owners, starts, stops, positions[starts], hashes[positions[starts]].view(np.int64))
+    owners = owners_of(np.searchsorted(starts, offsets))
+    chosen = positions[starts].astype(np.int64)
+    return Minimizers(owners, starts, stops, chosen, _hashes_at(data, chosen, k).view(np.int64))
+
+
+def _numbers(data: np.ndarray, most_bytes: int) -> np.ndarray:
+    """A view of the bytes from each position on as one number, as wide as it can be within ``most_bytes``."""
+    width = 1 << most_bytes.bit_length() - 1
+    return np.ndarray(max(len(data) - width + 1, 0), f"<u{width}", data, strides=1)
+
+
+def _choices(data: np.ndarray, k: int, window: int) -> np.ndarray:
+    """The position of the k-mer that each window chooses, found as the least of hashes that end in their position."""
+    numbers = _numbers(data, min(k, 4))
+    hashes, length = numbers.astype(np.uint32) * _SHORT_MULTIPLIER, numbers.itemsize
+    while length < k:
+        step = min(length, k - length)
+        longer = hashes[:-step] >> 15
+        longer ^= hashes[:-step]
+        longer *= _SHORT_MULTIPLIER
+        longer += hashes[step:]
+        hashes, length = longer, length + step
+    # Only very wide windows need more than 16 bits to tell their hashes and their positions apart.
+    kind, half = (np.uint32, 16) if window - k < 2**10 else (np.uint64, 32)
+    chosen, length = (hashes >> 32 - half).astype(kind, copy=False) << half | np.arange(len(hashes), dtype=kind), k
+    while length < window:
+        step = min(length - k + 1, window - length)
+        chosen, length = np.minimum(chosen[:-step], chosen[step:]), length + step
+    return chosen & 2**half - 1
+
+
+def _hashes_at(data: np.ndarray, positions: np.ndarray, k: int) -> np.ndarray:
+    """A hash of the ``k`` bytes from each of some positions on."""
+    numbers = _numbers(data, min(k, 8))
+    hashes, last = np.zeros(len(positions), np.uint64), k - numbers.itemsize
+    for shift in [*range(0, last, numbers.itemsize), last]:
+        hashes = scramble(hashes + numbers[shift:][positions])
+    return hashes

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.llm import columns
+from lendmill.llm.buckets import bucket_count, map_buckets, salted, to_buckets
 from lendmill.llm.hashing import Minimizers
-from lendmill.llm.texts import map_chunks, run_starts
+from lendmill.llm.texts import run_starts
 
 _KEPT_BITS = 2**31 - 1
+_MARKS = "mark bigint, text_hash bigint, settled boolean"
+_MARK_BYTES = 17
 
 
 def text_digest() -> Column:
@@ -39,11 +42,14 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     return in_order(catalog, "place", F.col("first_id").asc_nulls_last(), "digest")
 
 
-def shared_marks(documents: DataFrame, minimizers: Callable[[pa.Array], Minimizers], within_text: bool) -> DataFrame:
+def shared_marks(
+    documents: DataFrame, minimizers: Callable[[pa.Array], Minimizers], within_text: bool, expected_marks: int
+) -> DataFrame:
     """By the ``text_hash`` of each text that has some, the ``marks`` that other texts have too, for ``is_among``.
 
-    With ``within_text``, marks that the text itself has twice count as well. Only hashes are shuffled. A mark that
-    is shared within a chunk is settled there, and just one of its rows goes on to meet those of other chunks.
+    With ``within_text``, marks that the text itself has twice count as well. Only hashes are shuffled, in as many
+    buckets as about ``expected_marks`` of them need. A mark that is shared within a chunk is settled there, and just
+    one of its records goes on to meet those of other chunks.
     """
 
     def list_marks(texts: pa.Array, text_hashes: pa.Array) -> tuple:
@@ -53,23 +59,27 @@ def shared_marks(documents: DataFrame, minimizers: Callable[[pa.Array], Minimize
         firsts = np.flatnonzero(run_starts(marks, owners))
         twice = np.diff(firsts, append=len(marks)) > 1
         marks, holders = marks[firsts], text_hashes.to_numpy()[owners[firsts]]
-        leads = run_starts(marks)
-        group = np.cumsum(leads) - 1
-        settled = np.bincount(group, (twice & within_text) | (holders != holders[leads][group]))[group] > 0
+        leads, settled = run_starts(marks), _is_shared(marks, holders, twice & within_text)
         wanted = leads | settled
-        return marks[wanted], holders[wanted], leads[wanted], settled[wanted]
-
-    marks = map_chunks(
-        documents.select("text", F.xxhash64("text")),
-        list_marks,
-        "mark bigint, text_hash bigint, leads boolean, settled boolean",
-    ).withColumn("salt", F.when(F.col("leads"), 0).otherwise(F.col("text_hash")))
-    same_mark = Window.partitionBy("mark", "salt")
-    is_shared = F.col("settled") | (F.min("text_hash").over(same_mark) < F.max("text_hash").over(same_mark))
-    shared = marks.select("text_hash", "mark", is_shared.alias("shared")).where("shared")
-    return shared.groupBy("text_hash").agg(
-        F.collect_set(F.shiftright("mark", 16).bitwiseAND(_KEPT_BITS).cast("int")).alias("marks")
-    )
+        return salted(marks, ~leads)[wanted], marks[wanted], holders[wanted], settled[wanted]
+
+    def keep_shared(*fields: pa.Array) -> tuple:
+        order = np.argsort(fields[0].to_numpy())
+        marks, holders, settled = (np.asarray(field)[order] for field in fields)
+        shared = _is_shared(marks, holders, settled)
+        return holders[shared], (marks[shared] >> 16 & _KEPT_BITS).astype(np.int32)
+
+    count = bucket_count(documents.sparkSession, expected_marks * _MARK_BYTES)
+    buckets = to_buckets(documents.select("text", F.xxhash64("text")), list_marks, _MARKS, count)
+    shared = map_buckets(buckets, keep_shared, "text_hash bigint, mark int")
+    return shared.groupBy("text_hash").agg(F.collect_set("mark").alias("marks"))
+
+
+def _is_shared(marks: np.ndarray, holders: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    """For records in the order of their marks: whether the mark has different holders or a settled record."""
+    leads = run_starts(marks)
+    group = np.cumsum(leads) - 1
+    return np.bincount(group, settled | (holders != holders[leads][group]))[group] > 0
 
 
 def is_among(marks: np.ndarray, shared: pa.Array) -> np.ndarray:

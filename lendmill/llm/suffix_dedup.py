@@ -18,13 +18,15 @@ from itertools import pairwise, zip_longest
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.llm import columns, repeats
-from lendmill.llm.hashing import Minimizers, winnow
+from lendmill.llm.buckets import bucket_count, map_buckets, salted, to_buckets
+from lendmill.llm.hashing import Minimizers, span_hashes, winnow
 from lendmill.llm.repeats import is_among
-from lendmill.llm.texts import Texts, map_chunks, offsets_of, ranges, run_starts
+from lendmill.llm.texts import Texts, offsets_of, run_starts
 from lendmill.sources.workspace import Scratch
 
 MIN_BYTES = 100
@@ -33,8 +35,13 @@ SEGMENT_WINDOWS = (64, 16, 4)
 # Prefixes up to this length are sorted by their bytes; longer ones by the ranks of their halves.
 PLAIN_PREFIX_BYTES = 32
 
-_SEGMENTS = "content binary, place bigint, start int, stop int, mark bigint"
-_CUTTING_CHUNK_BYTES = 2**18
+_PIECES = "content binary, place bigint, start int, stop int"
+_SEGMENTS = f"{_PIECES}, mark bigint, shared boolean"
+_SEGMENT_FIELD_BYTES = 29
+# Shorter segments overlap more, so the text that is cut at once is measured by the windows in a segment.
+_CUTTING_BYTES_PER_WINDOW = 2**15
+# So many of a chunk's different segments with one mark go to its bucket; the others go by their content.
+_SEGMENTS_BY_MARK = 4
 _SEGMENTS_AT_ONCE = 2**14
 
 
@@ -58,12 +65,17 @@ def remove_repeated_bytes(
     kmers = [max(1, min_bytes - windows + 1) for windows in segment_windows]
     with Scratch() as scratch:
         catalog = scratch.pin(repeats.distinct_texts(documents))
-        marks = repeats.shared_marks(documents, lambda texts: _cut(Texts(texts), kmers[0], min_bytes), within_text=True)
+        expected = _expected_segments(documents.select("text"), kmers[0], min_bytes)
+        marks = repeats.shared_marks(
+            documents, lambda texts: _cut(Texts(texts), kmers[0], min_bytes), within_text=True, expected_marks=expected
+        )
         marked = repeats.marked_texts(documents, catalog, scratch.pin(marks))
         undecided, tables = marked.select("text", "place", F.lit(0), "marks"), []
         for k in kmers:
-            tables.append(scratch.pin(_segments(undecided, k, min_bytes)))
-            tables.append(scratch.pin(_combine_identical(tables[-1].where(F.col("content").isNotNull()))))
+            if tables:
+                expected = _expected_segments(undecided, k, min_bytes)
+            segments = _segments(undecided, k, min_bytes, expected)
+            tables.append(scratch.pin(map_buckets(segments, _combine_bucket, _PIECES), "snappy"))
             undecided = tables[-1].where(F.col("content").isNotNull()).select("content", "place", "start")
         spans = [table.where(F.col("content").isNull()).select("place", "start", "stop") for table in tables]
         spans.append(_repeated_windows(undecided, min_bytes, plain_prefix_bytes, scratch))
@@ -118,7 +130,8 @@ def rank_suffixes(segments: DataFrame, depth: int, plain_prefix_bytes: int = PLA
             if next_step:
                 partner = F.coalesce(_at("head", next_step), _at("head", -next_step))
                 pairs = pairs.withColumn("partner", partner).dropna().drop("partner")
-            ranked = _rerank(pairs, scratch)
+            # A sort reads its input twice, first for a sample.
+            ranked = _rerank(scratch.pin(pairs), scratch)
         return scratch.keep(ranked)
 
 
@@ -171,10 +184,19 @@ def _cut(batch: Texts, k: int, min_bytes: int) -> Minimizers:
     return winnow(batch.data, batch.offsets, k, min_bytes)
 
 
-def _segments(pieces: DataFrame, k: int, min_bytes: int) -> DataFrame:
-    """Cut pieces of text (content, place, start and optionally the marks that matter) into segments.
+def _expected_segments(pieces: DataFrame, k: int, min_bytes: int) -> int:
+    """About how many segments the first column's texts have: two in ``w + 1`` windows of ``w`` k-mers begin one."""
+    lengths = pieces.select(F.octet_length(pieces[0]).alias("length")).where(F.col("length") >= min_bytes)
+    count, further_windows = lengths.agg(F.count("*"), F.sum(F.col("length") - min_bytes)).first()
+    return count + 2 * (further_windows or 0) // (min_bytes - k + 2)
+
+
+def _segments(pieces: DataFrame, k: int, min_bytes: int, expected: int) -> DataFrame:
+    """Cut pieces of text (content, place, start and optionally the marks that matter) into buckets of segments.
 
     Segments with null content are repeats. Periodic text has long rows of identical segments, which become one.
+    Segments of one mark meet in its bucket. A chunk combines its own first and sends only a few there, so a very
+    common mark does not crowd it: the others are known to share their mark, and need only meet their copies.
     """
 
     def cut_segments(texts: pa.Array, places: pa.Array, bases: pa.Array, marks: pa.Array | None = None) -> tuple:
@@ -185,40 +207,69 @@ def _segments(pieces: DataFrame, k: int, min_bytes: int) -> DataFrame:
             cuts = Minimizers(*(values[wanted] for values in cuts))
         contents = _slices(batch.data, cuts.starts, cuts.stops - cuts.starts)
         fresh = run_starts(cuts.owners, contents)
+        fresh[1:] |= cuts.starts[1:] != cuts.stops[:-1] - min_bytes + 1
         firsts = np.flatnonzero(fresh | run_starts(fresh))
         lasts = firsts + np.diff(firsts, append=len(fresh)) - 1
         owners = cuts.owners[firsts]
         shift = bases.to_numpy()[owners] - batch.offsets[owners]
         kept = contents.take(pa.array(firsts, mask=~fresh[firsts]))
-        return kept, places.take(owners), cuts.starts[firsts] + shift, cuts.stops[lasts] + shift, cuts.marks[firsts]
+        starts, stops = cuts.starts[firsts] + shift, cuts.stops[lasts] + shift
+        return _combine_chunk(kept, places.to_numpy()[owners], starts, stops, cuts.marks[firsts])
 
-    return map_chunks(pieces, cut_segments, _SEGMENTS, _CUTTING_CHUNK_BYTES)
+    count = bucket_count(pieces.sparkSession, expected * (2 * min_bytes - k + _SEGMENT_FIELD_BYTES))
+    return to_buckets(pieces, cut_segments, _SEGMENTS, count, _CUTTING_BYTES_PER_WINDOW * (min_bytes - k + 1))
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    longest = lengths.max(initial=1)
+    rows = sliding_window_view(np.pad(data, (0, longest)), longest)
+    masks = sliding_window_view(np.arange(2 * longest) < longest, longest)
     parts = (slice(first, first + _SEGMENTS_AT_ONCE) for first in range(0, len(starts), _SEGMENTS_AT_ONCE))
-    joined = b"".join(data[ranges(starts[part], lengths[part])] for part in parts)
+    joined = b"".join(rows[starts[part]][masks[longest - lengths[part]]] for part in parts)
     buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(joined)]
     return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
 
 
-def _combine_identical(segments: DataFrame) -> DataFrame:
-    """Blank the content of segments that equal an earlier one, and drop the first if no other content has its mark.
+def _combine_identical(
+    contents: pa.Array, places: np.ndarray, starts: np.ndarray, marks: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Blank the content of segments that equal an earlier one.
 
-    Batches of the sorted segments are handled one by one. What a batch cannot tell about the marks at its two
-    ends stays undecided, so a very common segment may spread over any number of tasks.
+    For the others, also tell their number among the different contents with their mark, and whether there are several.
     """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fresh = run_starts(batch["content"])
-            mark = np.cumsum(run_starts(batch["mark"])) - 1
-            undecided = (mark == 0) | (mark == mark[-1]) | (np.bincount(mark, fresh)[mark] > 1)
-            contents = batch["content"].take(pa.array(np.arange(len(batch)), mask=~fresh))
-            yield batch.set_column(0, "content", contents).filter(undecided | ~fresh)
-
-    order = "mark", "content", "place", "start"
-    return segments.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(combine, _SEGMENTS)
+    kinds = contents.dictionary_encode().indices.fill_null(-1).to_numpy()
+    earliest = np.flatnonzero(kinds >= 0)
+    for position in places, starts:
+        least = np.full(len(kinds), np.iinfo(position.dtype).max, position.dtype)
+        np.minimum.at(least, kinds[earliest], position[earliest])
+        earliest = earliest[position[earliest] == least[kinds[earliest]]]
+    earliest = earliest[np.argsort(marks[earliest], kind="stable")]
+    leads = run_starts(marks[earliest])
+    mark = np.cumsum(leads) - 1
+    numbers, shared = np.full(len(kinds), -1), np.zeros(len(kinds), bool)
+    numbers[earliest] = np.arange(len(earliest)) - np.flatnonzero(leads)[mark]
+    shared[earliest] = np.bincount(mark)[mark] > 1
+    return contents.take(pa.array(np.arange(len(kinds)), mask=numbers < 0)), numbers, shared
+
+
+def _combine_chunk(
+    contents: pa.Array, places: np.ndarray, starts: np.ndarray, stops: np.ndarray, marks: np.ndarray
+) -> tuple:
+    """Combine the segments of a chunk, and give each the hash that chooses its bucket."""
+    contents, numbers, shared = _combine_identical(contents, places, starts, marks)
+    hashes, crowding = salted(marks, numbers < 0), numbers >= _SEGMENTS_BY_MARK
+    crowd = Texts(contents.filter(crowding))
+    hashes[crowding] = span_hashes(crowd.data, crowd.offsets[:-1], crowd.offsets[1:]).view(np.int64)
+    return hashes, contents, places, starts, stops, marks, shared
+
+
+def _combine_bucket(
+    contents: pa.Array, places: pa.Array, starts: pa.Array, stops: pa.Array, marks: pa.Array, known_shared: pa.Array
+) -> tuple:
+    """Combine the segments of a bucket, and drop the first of a content if no other content has its mark."""
+    contents, numbers, shared = _combine_identical(contents, places.to_numpy(), starts.to_numpy(), marks.to_numpy())
+    wanted = pa.array((numbers < 0) | shared | np.asarray(known_shared))
+    return tuple(field.filter(wanted) for field in (contents, places, starts, stops))
 
 
 def _whole_characters(text: Column, spans: Column) -> Column:

@@ -1,11 +1,15 @@
 import hashlib
 import random
+import tracemalloc
 from itertools import groupby
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lendmill.llm import jobs
-from lendmill.llm.suffix_dedup import rank_suffixes, remove_repeated_bytes
+from lendmill.llm.hashing import winnow
+from lendmill.llm.suffix_dedup import _segments, rank_suffixes, remove_repeated_bytes
 from tests.llm import corpus
 from tests.llm.corpus import document, documents_frame, prose, same_bag, text_of
 from tests.support import session_with
@@ -89,3 +93,47 @@ def test_ranks_follow_the_order_of_the_suffixes(spark):
     assert len(distinct) > 50
     assert [window for _, window in distinct] == sorted({window for _, window in windows})
     assert len({rank for rank, _ in distinct}) == len(distinct) == sum(not row.later for row in ranked)
+
+
+def test_winnowing_needs_little_memory_beside_the_text():
+    data = np.random.default_rng(0).integers(256, size=2**21, dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        winnow(data, np.array([0, len(data)]), 37, 100)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 * len(data)
+
+
+@pytest.mark.parametrize(("k", "window"), [(1, 7), (3, 3), (6, 11), (37, 100), (97, 100), (9, 40_000)])
+def test_equal_windows_choose_alike_wherever_they_lie(k, window):
+    text = np.random.default_rng(k).integers(3, size=70_001, dtype=np.uint8)
+    offsets = np.array([0, len(text), len(text), len(text) + 2, 2 * len(text) + 2])
+    cuts = winnow(np.concatenate([text, text[:2], text]), offsets, k, window)
+    placed = np.column_stack([*(at - offsets[cuts.owners] for at in cuts[1:4]), cuts.marks])
+    assert set(cuts.owners) == {0, 3}
+    assert np.array_equal(placed[cuts.owners == 0], placed[cuts.owners == 3])
+    starts, stops, positions, _ = placed[cuts.owners == 0].T
+    assert [0, *(stops - window + 1)] == [*starts, len(text) - window + 1]
+    assert np.all((stops - window <= positions) & (positions + k <= starts + window))
+
+
+def test_segments_travel_as_lists_and_a_common_line_crowds_no_bucket(spark):
+    chance = random.Random(1)
+    line = chance.randbytes(45).hex()
+    texts = [chance.randbytes(20).hex() + line + chance.randbytes(20).hex() for _ in range(1_500)]
+    pieces = spark.createDataFrame(enumerate(texts), "place bigint, text string").coalesce(2)
+    buckets = _segments(pieces.select("text", "place", F.lit(0)), 37, 100, 5_000).groupBy("bucket")
+    lists, records = zip(*buckets.agg(F.count("*"), F.sum(F.size("records"))).drop("bucket").collect(), strict=True)
+    assert 50 * sum(lists) < sum(records)
+    assert 8 * max(records) < sum(records)
+
+    rows = [document(number, text) for number, text in enumerate([*texts, *(text[9:-9] for text in texts[::7])])]
+    same_bag(outcome(remove_repeated_bytes(documents_frame(spark, rows)).collect()), by_brute_force(rows, 100))
+
+
+def test_text_between_equal_segments_stays(spark):
+    rows = [document(1, "abcd12abcd34abcd")]
+    [result] = remove_repeated_bytes(documents_frame(spark, rows), 4, (1,)).collect()
+    assert result.clean_text == "abcd1234"
